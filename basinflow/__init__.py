@@ -18,3 +18,11 @@ Layout:
 """
 
 __all__ = ["layers", "session"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Executor-side Python (pandas UDFs, grouped maps) is pickled by value so that
+# workers need not have this package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
