@@ -71,3 +71,24 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     to a shuffle join chosen by the optimizer.
     """
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def artifact_dir(spark: SparkSession, root: str, *parts) -> str:
+    """Folder for artifacts (selections, model banks) derived from the tables at ``root``.
+
+    Artifacts are keyed by the input folder and by the parts given (for
+    example a dataset version), so jobs that need a fitted model reuse the
+    one already trained from the same inputs instead of refitting it.
+    """
+    import hashlib
+
+    key = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16]
+    return "/".join([shared_dir(spark), "basinflow", "artifacts", key, *[str(p) for p in parts]])
