@@ -75,7 +75,7 @@ def basin_boundary(spark: SparkSession, root: str) -> DataFrame:
 
 def tile_request_keys(spark: SparkSession, root: str) -> DataFrame:
     """Distinct (huc, idx_0, idx_1) named by well-formed tile requests."""
-    reqs = parsed_requests(spark, root).where(F.col("kind") == "tile")
+    reqs = parsed_requests(spark, root).where((F.col("kind") == "tile") & F.col("reason").isNull())
     return reqs.select("huc", F.col("row").alias("idx_0"), F.col("column").alias("idx_1")).distinct()
 
 
