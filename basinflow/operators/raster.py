@@ -27,7 +27,9 @@ from basinflow.functions.nodata import finite
 from basinflow.layers import ALL_LAYERS, FLASH_LAYERS
 from basinflow.session import small_side
 
-ORIGIN = (F.col("idx_0") == 0) & (F.col("idx_1") == 0)
+def _origin() -> F.Column:
+    """True on tile (0,0)."""
+    return (F.col("idx_0") == 0) & (F.col("idx_1") == 0)
 
 
 def basin_grid(tiles: DataFrame) -> DataFrame:
@@ -38,11 +40,11 @@ def basin_grid(tiles: DataFrame) -> DataFrame:
     grid is assumed complete.
     """
     return tiles.groupBy("huc").agg(
-        F.max(F.when(ORIGIN, F.col("dims")[0])).alias("tile_rows"),
-        F.max(F.when(ORIGIN, F.col("dims")[1])).alias("tile_cols"),
+        F.max(F.when(_origin(), F.col("dims")[0])).alias("tile_rows"),
+        F.max(F.when(_origin(), F.col("dims")[1])).alias("tile_cols"),
         F.sum(F.when(F.col("idx_1") == 0, F.col("dims")[0].cast("bigint"))).alias("rows"),
         F.sum(F.when(F.col("idx_0") == 0, F.col("dims")[1].cast("bigint"))).alias("cols"),
-        F.max(ORIGIN).alias("has_origin"),
+        F.max(_origin()).alias("has_origin"),
     )
 
 
@@ -53,7 +55,7 @@ def basin_dims(tiles: DataFrame) -> DataFrame:
 
 def tile_sizes(tiles: DataFrame) -> DataFrame:
     """``huc, tile_rows, tile_cols`` for basins that have tile (0,0)."""
-    return tiles.where(ORIGIN).select(
+    return tiles.where(_origin()).select(
         "huc", F.col("dims")[0].alias("tile_rows"), F.col("dims")[1].alias("tile_cols")
     )
 
@@ -308,7 +310,7 @@ def column_extent(tiles: DataFrame) -> DataFrame:
 
 def list_basins(tiles: DataFrame) -> DataFrame:
     """Basins whose tiles include tile (0,0), each once."""
-    return tiles.where(ORIGIN).select("huc").distinct()
+    return tiles.where(_origin()).select("huc").distinct()
 
 
 def basin_catalogue(tiles: DataFrame) -> DataFrame:
@@ -320,7 +322,7 @@ def basin_catalogue(tiles: DataFrame) -> DataFrame:
     in_col = F.col("idx_1") == 0
     in_row = F.col("idx_0") == 0
     return tiles.groupBy("huc").agg(
-        F.max(ORIGIN).alias("has_origin"),
+        F.max(_origin()).alias("has_origin"),
         F.array_sort(F.collect_set(F.when(in_col, F.col("idx_0")))).alias("row_choices"),
         F.array(F.min(F.when(in_col, F.col("lat")[0])), F.max(F.when(in_col, F.col("lat")[1]))).alias("lat_range"),
         F.sum(F.when(in_col, F.col("dims")[0].cast("bigint"))).alias("lat_dim"),

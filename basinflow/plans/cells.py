@@ -177,3 +177,63 @@ def layer_quantiles_approx(spark: SparkSession, root: str, qs=(0.01, 0.25, 0.5,
         "huc", "layer", F.posexplode("vals").alias("i", "value"), "n"
     ).select("huc", "layer", F.element_at(F.array(*[F.lit(float(q)) for q in qs]), F.col("i") + 1).alias("q"),
              "value", "n")
+
+
+# DuckDB reference SQL over the input tables (registered as views by name).
+
+_CELLS_CTE = """
+current_tiles AS (
+    SELECT * FROM tiles t
+    WHERE t.version = (SELECT max(t2.version) FROM tiles t2 WHERE t2.huc = t.huc)
+    QUALIFY row_number() OVER (PARTITION BY huc, idx_0, idx_1 ORDER BY version) = 1
+),
+elements AS (
+    SELECT *, unnest(generate_series(1, dims[1] * dims[2])) AS p FROM current_tiles
+),
+cells AS (
+    SELECT huc, p, twi[p] AS twi, heatmap_pluvial[p] AS heatmap_pluvial, threshold_runoff[p] AS threshold_runoff,
+           (twi[p] IS NULL OR isnan(twi[p]))
+           AND (geofloodindex_local[p] IS NULL OR isnan(geofloodindex_local[p]))
+           AND (geofloodindex_nonlocal[p] IS NULL OR isnan(geofloodindex_nonlocal[p]))
+           AND (finalelevationstream_local[p] IS NULL OR isnan(finalelevationstream_local[p]))
+           AND (finalelevationstream_nonlocal[p] IS NULL OR isnan(finalelevationstream_nonlocal[p]))
+           AND (distancestream_local[p] IS NULL OR isnan(distancestream_local[p]))
+           AND (distancestream_nonlocal[p] IS NULL OR isnan(distancestream_nonlocal[p]))
+           AND (finalcontribarea_local[p] IS NULL OR isnan(finalcontribarea_local[p]))
+           AND (finalcontribarea_nonlocal[p] IS NULL OR isnan(finalcontribarea_nonlocal[p]))
+           AND (riverinefloodindex_local[p] IS NULL OR isnan(riverinefloodindex_local[p]))
+           AND (riverinefloodindex_nonlocal[p] IS NULL OR isnan(riverinefloodindex_nonlocal[p]))
+           AND (heatmap_pluvial[p] IS NULL OR isnan(heatmap_pluvial[p]))
+           AND (heatmap_riverine[p] IS NULL OR isnan(heatmap_riverine[p]))
+           AND (threshold_runoff[p] IS NULL OR isnan(threshold_runoff[p])) AS is_buffer
+    FROM elements
+)"""
+
+FLOOD_CELLS_AT_TEN_YEARS_SQL = f"""
+WITH {_CELLS_CTE},
+kept AS (
+    SELECT *, coalesce(NOT isnan(heatmap_pluvial) AND CAST(heatmap_pluvial AS DOUBLE) > 0.1, false) AS flooded
+    FROM cells WHERE NOT is_buffer
+)
+SELECT huc,
+       CAST(count(*) AS BIGINT) AS n_cells,
+       CAST(count(*) FILTER (WHERE flooded) AS BIGINT) AS n_flooded,
+       avg(CAST(twi AS DOUBLE)) FILTER (WHERE flooded AND twi IS NOT NULL AND NOT isnan(twi)) AS mean_twi
+FROM kept GROUP BY huc
+"""
+
+FLOODED_SHARE_BY_DEPTH_SQL = f"""
+WITH {_CELLS_CTE},
+valid AS (
+    SELECT huc, threshold_runoff, NOT (threshold_runoff IS NULL OR isnan(threshold_runoff)) AS ok
+    FROM cells WHERE NOT is_buffer
+),
+depths AS (SELECT unnest(generate_series(1, 10)) AS d)
+SELECT huc, CAST(d AS INTEGER) AS runoff_depth,
+       CAST(count(*) FILTER (WHERE ok) AS BIGINT) AS n_valid,
+       CAST(count(*) FILTER (WHERE ok AND CAST(threshold_runoff AS DOUBLE) < d) AS BIGINT) AS n_flooded,
+       CASE WHEN count(*) FILTER (WHERE ok) > 0
+            THEN count(*) FILTER (WHERE ok AND CAST(threshold_runoff AS DOUBLE) < d) / count(*) FILTER (WHERE ok)
+       END AS share
+FROM valid, depths GROUP BY huc, d
+"""

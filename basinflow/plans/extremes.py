@@ -99,3 +99,57 @@ def runoff_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of observed runoff per basin."""
     obs, bounds = _tables(spark, root, "observations", "boundaries")
     return observations.runoff_quantiles(observations.valid_observations(obs, bounds))
+
+
+# DuckDB reference SQL over the input tables (registered as views by name).
+# G is the untruncated GEV distribution function with the shape sign of the atlas.
+
+_GEV_CDF = """
+CASE WHEN {c} = 0 THEN exp(-exp(-(({r}) - {loc}) / {scale}))
+     WHEN 1 - {c} * ((({r}) - {loc}) / {scale}) > 0
+          THEN exp(-pow(1 - {c} * ((({r}) - {loc}) / {scale}), 1 / {c}))
+     WHEN {c} < 0 THEN 0.0 ELSE 1.0 END"""
+
+TRUNCATION_CONSTANT_SQL = f"""
+SELECT huc,
+       CASE WHEN pmp IS NULL THEN 1.0
+            WHEN {_GEV_CDF.format(r="pmp", loc="loc", scale="scale", c="shape")} > 0
+                 THEN 1.0 / ({_GEV_CDF.format(r="pmp", loc="loc", scale="scale", c="shape")})
+       END AS k
+FROM atlas
+"""
+
+RETURN_PERIOD_AT_DEPTH_SQL = f"""
+WITH freq AS (
+    SELECT DISTINCT ON (huc, return_interval) huc, return_interval, depth
+    FROM frequency WHERE depth IS NOT NULL
+),
+params AS ({TRUNCATION_CONSTANT_SQL.replace("SELECT huc,", "SELECT huc, loc, scale, shape, atom_prob,")}),
+prob AS (
+    SELECT f.huc, f.return_interval, f.depth, p.atom_prob,
+           p.k * ({_GEV_CDF.format(r="f.depth", loc="p.loc", scale="p.scale", c="p.shape")}) AS f
+    FROM freq f JOIN params p USING (huc)
+)
+SELECT huc, return_interval, depth,
+       CASE WHEN abs(1 - f) >= 1e-12 THEN 1.0 / ((1 - atom_prob) * (1 - f)) END AS return_period
+FROM prob
+"""
+
+WEIGHTED_DEPTH_SQL = """
+WITH freq AS (
+    SELECT DISTINCT ON (huc, return_interval) huc, return_interval, depth
+    FROM frequency WHERE depth IS NOT NULL
+),
+w AS (
+    SELECT huc, depth,
+           CASE WHEN lead(return_interval) OVER (PARTITION BY huc ORDER BY return_interval) IS NULL
+                THEN 1.0 / return_interval
+                ELSE 1.0 / return_interval - 1.0 / lead(return_interval) OVER (PARTITION BY huc ORDER BY return_interval)
+           END AS weight
+    FROM freq
+),
+a AS (SELECT huc, CAST(count(*) AS INTEGER) AS n_intervals, sum(weight * depth) AS a FROM w GROUP BY huc)
+SELECT huc, n_intervals, a, 0.8 * a AS loc0, 0.5 AS scale0, -0.4 AS shape0, 0.1 * a AS loc_lo, a AS loc_hi,
+       0.01 AS scale_lo, 3.1 AS scale_hi, -0.5 AS shape_lo, 0.0 AS shape_hi
+FROM a
+"""

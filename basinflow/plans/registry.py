@@ -50,3 +50,12 @@ def register_best_models(
         registry.write.mode("append").parquet(registry_dir)
     new_rows.write.mode("append").parquet(registry_dir)
     return decisions
+
+
+# DuckDB reference SQL over the input tables (registered as views by name).
+
+DEPLOYABLE_MODELS_SQL = """
+SELECT name, max(version) AS version, arg_max(run_id, version) AS run_id,
+       arg_max(registered_at, version) AS registered_at
+FROM registry WHERE NOT contains(name, 'Riverine') GROUP BY name
+"""

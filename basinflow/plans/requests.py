@@ -84,3 +84,19 @@ def select_tile(spark: SparkSession, root: str) -> DataFrame:
     keys = small_side(tile_request_keys(spark, root))
     tiles = current_tiles(spark, root).select("huc", "idx_0", "idx_1", "version", "dims")
     return tiles.join(keys, ["huc", "idx_0", "idx_1"], "left_semi")
+
+
+# DuckDB reference SQL over the input tables (registered as views by name).
+
+TOP_REQUESTED_BASINS_SQL = """
+WITH named AS (
+    SELECT trim(json_extract_string(body, '$.huc')) AS huc
+    FROM requests
+    WHERE try(json_valid(body)) AND json_type(body) = 'OBJECT' AND json_type(body, '$.huc') = 'VARCHAR'
+),
+counts AS (SELECT huc, count(*) AS n FROM named WHERE huc <> '' GROUP BY huc)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, huc) AS INTEGER) AS rank, huc, CAST(n AS BIGINT) AS n_requests,
+       n / sum(n) OVER () AS share
+FROM counts
+QUALIFY rank <= 10
+"""

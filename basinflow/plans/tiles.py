@@ -176,3 +176,60 @@ def render_layer_map(spark: SparkSession, root: str, layer: str = "twi", step: i
 def reproject_raster(spark: SparkSession, root: str, layer: str = "elevation", cell_deg: float = 1 / 3600):
     """A layer resampled onto a regular EPSG:4326 grid by nearest containing cell."""
     return raster.reproject_raster(current(spark, root), layer, cell_deg)
+
+
+# DuckDB reference SQL over the input tables (registered as views by name).
+# Lists are 1-based in DuckDB, so dims[1] is the row count of a tile.
+
+CURRENT_TILES_CTE = """
+current_tiles AS (
+    SELECT * FROM tiles t
+    WHERE t.version = (SELECT max(t2.version) FROM tiles t2 WHERE t2.huc = t.huc)
+    QUALIFY row_number() OVER (PARTITION BY huc, idx_0, idx_1 ORDER BY version) = 1
+)"""
+
+BASINS_WITH_ORIGIN_SQL = f"""
+WITH {CURRENT_TILES_CTE}
+SELECT DISTINCT huc FROM current_tiles WHERE idx_0 = 0 AND idx_1 = 0
+"""
+
+BASIN_DIMS_SQL = f"""
+WITH {CURRENT_TILES_CTE}
+SELECT huc,
+       CAST(sum(CASE WHEN idx_1 = 0 THEN dims[1] END) AS BIGINT) AS rows,
+       CAST(sum(CASE WHEN idx_0 = 0 THEN dims[2] END) AS BIGINT) AS cols
+FROM current_tiles GROUP BY huc
+"""
+
+NOMINAL_TILE_SIZE_SQL = f"""
+WITH {CURRENT_TILES_CTE}
+SELECT huc, dims[1] AS tile_rows, dims[2] AS tile_cols FROM current_tiles WHERE idx_0 = 0 AND idx_1 = 0
+"""
+
+ROW_EXTENT_SQL = f"""
+WITH {CURRENT_TILES_CTE}
+SELECT huc,
+       list_sort(list_distinct(list(idx_0))) AS row_choices,
+       [min(lat[1]), max(lat[2])] AS lat_range,
+       CAST(sum(dims[1]) AS BIGINT) AS lat_dim,
+       arg_min(crs, idx_0) AS crs
+FROM current_tiles WHERE idx_1 = 0 GROUP BY huc
+"""
+
+COLUMN_EXTENT_SQL = f"""
+WITH {CURRENT_TILES_CTE}
+SELECT huc,
+       list_sort(list_distinct(list(idx_1))) AS column_choices,
+       [min(long[1]), max(long[2])] AS long_range,
+       CAST(sum(dims[2]) AS BIGINT) AS long_dim,
+       arg_min(crs, idx_1) AS crs
+FROM current_tiles WHERE idx_0 = 0 GROUP BY huc
+"""
+
+BASIN_BOUNDS_SQL = f"""
+WITH {CURRENT_TILES_CTE}
+SELECT huc, min(long[1]) AS min_x, max(long[2]) AS max_x, min(lat[1]) AS min_y, max(lat[2]) AS max_y,
+       (min(long[1]) + max(long[2])) / 2 AS centre_x, (min(lat[1]) + max(lat[2])) / 2 AS centre_y,
+       min(crs) AS crs
+FROM current_tiles GROUP BY huc
+"""
