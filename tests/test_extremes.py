@@ -73,7 +73,7 @@ def test_quantile_golden_and_inverse(spark):
 def test_lognormal_truncation_golden(spark):
     from pyspark.sql import functions as F
 
-    df = spark.createDataFrame([((np.log(10.0) - 1.0) / 0.5,)], "z double")
+    df = spark.createDataFrame([(float((np.log(10.0) - 1.0) / 0.5),)], "z double")
     phi = df.select(extremes.normal_cdf(F.col("z")).alias("p")).first().p
     assert 1.0 / phi == pytest.approx(1.004612610, abs=1e-9)
 
