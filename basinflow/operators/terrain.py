@@ -54,8 +54,8 @@ def neighbourhoods(cells: DataFrame, h: float = DEFAULT_SPACING_M) -> DataFrame:
         "huc",
         F.col("t_row").alias("row"),
         F.col("t_col").alias("col"),
-        me[0]["pos"].alias("pos"),
-        me[0]["e"].alias("e"),
+        F.get(me, 0)["pos"].alias("pos"),
+        F.get(me, 0)["e"].alias("e"),
         F.filter("ns", lambda n: ~n["self"]).alias("nbrs"),
     )
 
