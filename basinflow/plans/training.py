@@ -38,13 +38,21 @@ def training_columns(layers) -> list[str]:
     return list(layers) + feat.crossed_names(layers)
 
 
-def training_set(spark: SparkSession, root: str, name: str = "flash_data") -> tuple[DataFrame, dict]:
-    """Cells of a named dataset with label, label source and crossed features (not written)."""
+def dataset_meta(spark: SparkSession, root: str, name: str = "flash_data") -> dict:
+    """A dataset's latest version with its layers, flood type, label source and feature names."""
     ds = resolve_dataset(spark, root, name)
     layers = dataset_layers(ds["tags"])
     flood_type = _flood_type(name, ds["tags"])
     source = ds["tags"].get("label") or ("heatmap_riverine" if flood_type == "riverine" else "threshold_runoff")
-    tiles, _ = snapshot_tiles(spark, root, ds["tile_version"])
+    return {**ds, "name": name, "layers": layers, "flood_type": flood_type, "label_source": source,
+            "features": training_columns(layers)}
+
+
+def training_set(spark: SparkSession, root: str, name: str = "flash_data") -> tuple[DataFrame, dict]:
+    """Cells of a named dataset with label, label source and crossed features (not written)."""
+    meta = dataset_meta(spark, root, name)
+    layers, flood_type, source = meta["layers"], meta["flood_type"], meta["label_source"]
+    tiles, _ = snapshot_tiles(spark, root, meta["tile_version"])
     cells = feat.drop_buffer_cells(expand_tiles(tiles, list(dict.fromkeys([*layers, source]))), layers)
     if flood_type == "riverine":
         v = F.col(source).cast("double")
@@ -60,7 +68,6 @@ def training_set(spark: SparkSession, root: str, name: str = "flash_data") -> tu
         *[F.col(c).cast("float").alias(c) for c in layers],
         *[e.alias(n) for n, e in derived.items()],
     )
-    meta = {**ds, "name": name, "layers": layers, "flood_type": flood_type, "features": training_columns(layers)}
     return out, meta
 
 
@@ -96,10 +103,10 @@ def build_training_set(spark: SparkSession, root: str, name: str = "flash_data",
 
 def training_table(spark: SparkSession, root: str, name: str = "flash_data") -> tuple[DataFrame, dict]:
     """The written training table of a dataset version, built once and reused."""
-    df, meta = training_set(spark, root, name)
+    meta = dataset_meta(spark, root, name)
     path = artifact_dir(spark, root, "training", name, f"v{meta['version']}")
     if not path_exists(spark, f"{path}/_SUCCESS"):
-        write_training_set(df, path)
+        write_training_set(training_set(spark, root, name)[0], path)
     return read_training_set(spark, path, meta["features"]), meta
 
 
@@ -252,14 +259,26 @@ def train_model_bank(
     return spark.read.schema(BANK_SUMMARY_SCHEMA).parquet(f"{bank}/summary")
 
 
+_LOADED_BANKS: dict[str, tuple[dict, list[str]]] = {}
+
+
 def load_bank(spark: SparkSession, root: str) -> tuple[dict[int, PipelineModel], list[str]]:
-    """The flash model bank (trained first if absent) and its feature list."""
-    train_model_bank(spark, root)
-    _, meta = training_table(spark, root, "flash_data")
+    """The flash model bank (trained first if absent) and its feature list.
+
+    A bank is loaded once per process and reused, like a scoring service
+    that loads its models at start-up.
+    """
+    meta = dataset_meta(spark, root, "flash_data")
     bank = bank_dir(spark, root, meta)
+    key = f"{spark.sparkContext.applicationId}:{bank}"
+    if key in _LOADED_BANKS:
+        return _LOADED_BANKS[key]
+    train_model_bank(spark, root)
     rows = spark.read.schema("position int, feature string").parquet(f"{bank}/features").orderBy("position").collect()
     features = [r["feature"] for r in rows]
-    return {d: PipelineModel.load(model_path(bank, d)) for d in BANK_DEPTHS}, features
+    loaded = ({d: PipelineModel.load(model_path(bank, d)) for d in BANK_DEPTHS}, features)
+    _LOADED_BANKS[key] = loaded
+    return loaded
 
 
 def tune_classifier(spark: SparkSession, root: str, seed: int = 1, out_dir: str | None = None) -> DataFrame:
