@@ -171,3 +171,81 @@ def wetness_index(acc: DataFrame, slope: DataFrame, h: float = DEFAULT_SPACING_M
     return joined.select(
         "huc", "pos", F.log(F.col("acc") * F.lit(h) / F.greatest(F.col("tan_slope"), F.lit(s_min))).alias("twi")
     )
+
+
+# Geomorphic flood index parameters: channel depth h_r = a * A_r^n with A_r the
+# contributing area of the nearest stream cell in km2 (Manfreda et al. 2015 use
+# exponents of about 0.3 to 0.5), Manning roughness of the channel, and a floor
+# on heights so cells on the stream get a finite index.
+GFI_DEPTH_COEF = 0.1
+GFI_DEPTH_EXP = 0.4
+MANNING_N = 0.035
+MIN_HEIGHT_M = 0.01
+# 100-year discharge from drainage area, Q100 = c * A^m (m3/s, A in km2), and a
+# wide rectangular channel of width w = b * A^beta for the riverine depth.
+Q100_COEF = 5.0
+Q100_EXP = 0.7
+WIDTH_COEF = 3.0
+WIDTH_EXP = 0.5
+
+
+def _stream_context(streams: DataFrame, acc: DataFrame, flow: DataFrame, h: float) -> DataFrame:
+    """Per cell and threshold: height above the stream, path length, stream area and slope."""
+    at_stream = acc.select("huc", F.col("pos").alias("stream_pos"), (F.col("acc") * F.lit(h * h / 1e6)).alias("a_km2"))
+    stream_geo = flow.select("huc", F.col("pos").alias("stream_pos"), F.col("e").alias("e_s"),
+                             F.col("tan_slope").alias("s_s"))
+    return (
+        streams.join(flow.select("huc", "pos", "e"), ["huc", "pos"])
+        .join(at_stream, ["huc", "stream_pos"], "left")
+        .join(stream_geo, ["huc", "stream_pos"], "left")
+        .select("huc", "pos", "threshold", "stream_pos", "path_m", "a_km2", "s_s",
+                (F.col("e") - F.col("e_s")).alias("height_m"))
+    )
+
+
+def geoflood_index(streams: DataFrame, acc: DataFrame, flow: DataFrame, h: float = DEFAULT_SPACING_M) -> DataFrame:
+    """Geomorphic flood index ln(h_r / H) and the travel time to the stream.
+
+    ``h_r`` is the channel depth at the nearest stream cell from its
+    contributing area; ``H`` the height of the cell above that stream cell.
+    The travel time divides the path length by the Manning velocity of a
+    wide channel of depth ``h_r`` on the stream cell's slope.  Cells that
+    reach no stream get NULL.
+    """
+    ctx = _stream_context(streams, acc, flow, h)
+    depth = F.lit(GFI_DEPTH_COEF) * F.pow(F.col("a_km2"), F.lit(GFI_DEPTH_EXP))
+    height = F.greatest(F.col("height_m"), F.lit(MIN_HEIGHT_M))
+    velocity = F.pow(depth, F.lit(2.0 / 3.0)) * F.sqrt(F.greatest(F.col("s_s"), F.lit(MIN_SLOPE))) / F.lit(MANNING_N)
+    ok = F.col("stream_pos").isNotNull()
+    return ctx.select(
+        "huc",
+        "pos",
+        "threshold",
+        F.when(ok, F.log(depth / height)).alias("gfi"),
+        F.when(ok, depth).alias("channel_depth_m"),
+        F.when(ok, F.col("path_m") / velocity).alias("travel_time_s"),
+    )
+
+
+def riverine_flood_index(streams: DataFrame, acc: DataFrame, flow: DataFrame, h: float = DEFAULT_SPACING_M):
+    """100-year riverine flood index ln(h100 / H) from the drainage area of the nearest stream.
+
+    The 100-year discharge of the stream cell comes from its drainage area;
+    the flow depth is Manning's normal depth in a wide rectangular channel,
+    h100 = (Q n / (w sqrt(S)))^(3/5).  Cells that reach no stream get NULL.
+    """
+    ctx = _stream_context(streams, acc, flow, h)
+    q100 = F.lit(Q100_COEF) * F.pow(F.col("a_km2"), F.lit(Q100_EXP))
+    width = F.lit(WIDTH_COEF) * F.pow(F.col("a_km2"), F.lit(WIDTH_EXP))
+    slope = F.sqrt(F.greatest(F.col("s_s"), F.lit(MIN_SLOPE)))
+    depth = F.pow(q100 * F.lit(MANNING_N) / (width * slope), F.lit(0.6))
+    height = F.greatest(F.col("height_m"), F.lit(MIN_HEIGHT_M))
+    ok = F.col("stream_pos").isNotNull()
+    return ctx.select(
+        "huc",
+        "pos",
+        "threshold",
+        F.when(ok, F.log(depth / height)).alias("rfi_100"),
+        F.when(ok, q100).alias("q100_m3s"),
+        F.when(ok, depth).alias("depth_100_m"),
+    )

@@ -80,3 +80,15 @@ def contributing_area_diff(spark: SparkSession, root: str, h: float = H) -> Data
     joined = ns.join(own, ["huc", "pos"]).join(stream, ["huc", "stream_pos"], "left")
     diff = F.when(F.col("stream_pos").isNotNull(), (F.col("_as") - F.col("_a")) * F.lit(h * h))
     return joined.select("huc", "pos", "threshold", diff.cast("double").alias("area_diff_m2"))
+
+
+def geoflood_index(spark: SparkSession, root: str, h: float = H) -> DataFrame:
+    """Geomorphic flood index of every cell for the local and nonlocal stream thresholds."""
+    flow, acc, ns = _streams(spark, root, h)
+    return terrain.geoflood_index(ns, acc, flow, h)
+
+
+def riverine_flood_index(spark: SparkSession, root: str, h: float = H) -> DataFrame:
+    """100-year riverine flood index of every cell for the local and nonlocal stream thresholds."""
+    flow, acc, ns = _streams(spark, root, h)
+    return terrain.riverine_flood_index(ns, acc, flow, h)

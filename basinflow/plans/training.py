@@ -276,7 +276,11 @@ def load_bank(spark: SparkSession, root: str) -> tuple[dict[int, PipelineModel],
     train_model_bank(spark, root)
     rows = spark.read.schema("position int, feature string").parquet(f"{bank}/features").orderBy("position").collect()
     features = [r["feature"] for r in rows]
-    loaded = ({d: PipelineModel.load(model_path(bank, d)) for d in BANK_DEPTHS}, features)
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=len(BANK_DEPTHS)) as pool:
+        models_ = list(pool.map(lambda d: PipelineModel.load(model_path(bank, d)), BANK_DEPTHS))
+    loaded = (dict(zip(BANK_DEPTHS, models_)), features)
     _LOADED_BANKS[key] = loaded
     return loaded
 
