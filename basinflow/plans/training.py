@@ -251,13 +251,14 @@ def train_model_bank(
         ).select("run_id", "experiment", "status", started.alias("started_at"), F.current_timestamp().alias("ended_at"),
                  "params", "metrics", "tags")
         runs_df.write.mode("overwrite").parquet(f"{bank}/runs")
+        spark.createDataFrame(list(enumerate(features, 1)), "position int, feature string").coalesce(1).write.mode(
+            "overwrite"
+        ).parquet(f"{bank}/features")
+        # The summary is written last: its presence marks a complete bank.
         spark.createDataFrame(
             [tuple(s[c.split()[0]] for c in BANK_SUMMARY_SCHEMA.split(", ")) for s in summaries],
             BANK_SUMMARY_SCHEMA,
         ).coalesce(1).write.mode("overwrite").parquet(f"{bank}/summary")
-        spark.createDataFrame(list(enumerate(features, 1)), "position int, feature string").coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(f"{bank}/features")
     return spark.read.schema(BANK_SUMMARY_SCHEMA).parquet(f"{bank}/summary")
 
 

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 # on the order of 10^5 watersheds, which stays far below this bound.
 BROADCAST_MAX_ROWS = 2_000_000
 
+# Layout version of stored artifacts; artifacts written by another layout are not reused.
+ARTIFACT_LAYOUT = "layout-2"
+
 
 def build_session(master: str = "local[*]", app: str = "basinflow", **conf) -> SparkSession:
     """Create or reuse a session with the settings the jobs expect."""
@@ -91,4 +94,4 @@ def artifact_dir(spark: SparkSession, root: str, *parts) -> str:
     import hashlib
 
     key = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16]
-    return "/".join([shared_dir(spark), "basinflow", "artifacts", key, *[str(p) for p in parts]])
+    return "/".join([shared_dir(spark), "basinflow", "artifacts", ARTIFACT_LAYOUT, key, *[str(p) for p in parts]])
