@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basinflow.functions import gev
+from basinflow.functions.time import utc_year
 from basinflow.operators.extremes import with_truncation
 from basinflow.session import small_side
 
@@ -80,7 +81,7 @@ def annual_maxima(current_valid: DataFrame, atlas: DataFrame) -> DataFrame:
     The aggregate is partial map-side (count, max_by), so the heavily
     observed basin is pre-reduced before the shuffle.
     """
-    yearly = current_valid.groupBy("huc", F.year("observed_at").alias("year")).agg(
+    yearly = current_valid.groupBy("huc", utc_year("observed_at").alias("year")).agg(
         F.count("*").cast("bigint").alias("n_obs"),
         F.min_by(F.struct("runoff_in", "obs_id"), F.struct(-F.col("runoff_in"), F.col("obs_id"))).alias("m"),
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basinflow.functions.requests import in_bank, parse_requests, runoff_depth
+from basinflow.functions.time import utc_date
 from basinflow.session import small_side
 from basinflow.sources.tables import read_table
 from basinflow.sources.tiles import current_tiles
@@ -52,7 +53,7 @@ def top_requested_basins(spark: SparkSession, root: str, k: int = 10) -> DataFra
 def distinct_clients_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Requests and approximate distinct clients per basin and UTC day of sending."""
     reqs = _named_basins(spark, root).where(F.col("client").isNotNull())
-    return reqs.groupBy("huc", F.to_date("sent_at").alias("day")).agg(
+    return reqs.groupBy("huc", utc_date("sent_at").alias("day")).agg(
         F.count("*").cast("bigint").alias("n_requests"),
         F.approx_count_distinct("client", rsd).cast("bigint").alias("n_clients"),
     )

@@ -106,3 +106,18 @@ def test_fold_is_stable(spark):
     assert set(folds) == {0, 1, 2}
     again = [r[0] for r in df.repartition(5).orderBy("pos").select(feat.fold_of(1, 3)).collect()]
     assert folds == again
+
+
+def test_utc_calendar_parts_ignore_the_session_zone(spark):
+    import datetime as dt
+
+    from basinflow.functions.time import utc_date, utc_year
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        df = spark.sql("SELECT TIMESTAMP '2024-12-31 23:30:00 UTC' AS t, TIMESTAMP '1969-12-31 23:59:59 UTC' AS u")
+        r = df.select(utc_date("t").alias("d"), utc_year("t").alias("y"), utc_date("u").alias("e")).first()
+        assert r.d == dt.date(2024, 12, 31) and r.y == 2024 and r.e == dt.date(1969, 12, 31)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
