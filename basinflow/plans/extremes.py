@@ -153,3 +153,39 @@ SELECT huc, n_intervals, a, 0.8 * a AS loc0, 0.5 AS scale0, -0.4 AS shape0, 0.1
        0.01 AS scale_lo, 3.1 AS scale_hi, -0.5 AS shape_lo, 0.0 AS shape_hi
 FROM a
 """
+
+CURRENT_OBSERVATIONS_SQL = """
+WITH versions AS (
+    SELECT obs_id, count(DISTINCT ingested_at) AS n_versions FROM observations GROUP BY obs_id
+),
+latest AS (
+    SELECT * FROM observations
+    QUALIFY row_number() OVER (PARTITION BY obs_id ORDER BY ingested_at DESC) = 1
+),
+inches AS (
+    SELECT l.*, CASE lower(trim(unit)) WHEN 'mm' THEN runoff / 25.4 WHEN 'in' THEN runoff END AS runoff_in
+    FROM latest l
+)
+SELECT i.obs_id, i.huc, i.gauge, i.observed_at, i.ingested_at, i.runoff_in,
+       coalesce(i.runoff_in >= 0 AND i.huc IN (SELECT huc FROM boundaries), false) AS valid,
+       CAST(v.n_versions AS INTEGER) AS n_versions
+FROM inches i JOIN versions v USING (obs_id)
+"""
+
+ANNUAL_MAXIMA_SQL = f"""
+WITH cur AS ({CURRENT_OBSERVATIONS_SQL}),
+yearly AS (
+    SELECT huc, CAST(year(observed_at) AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS n_obs,
+           max(runoff_in) AS max_runoff_in, arg_min(obs_id, struct_pack(r := -runoff_in, o := obs_id)) AS max_obs_id
+    FROM cur WHERE valid GROUP BY huc, year(observed_at)
+),
+params AS ({TRUNCATION_CONSTANT_SQL.replace("SELECT huc,", "SELECT huc, loc, scale, shape, atom_prob,")}),
+prob AS (
+    SELECT y.*, p.atom_prob,
+           p.k * ({_GEV_CDF.format(r="y.max_runoff_in", loc="p.loc", scale="p.scale", c="p.shape")}) AS f
+    FROM yearly y LEFT JOIN params p USING (huc)
+)
+SELECT huc, year, n_obs, max_runoff_in, max_obs_id,
+       CASE WHEN abs(1 - f) >= 1e-12 THEN 1.0 / ((1 - atom_prob) * (1 - f)) END AS return_period
+FROM prob
+"""

@@ -26,6 +26,10 @@ CASES = [
      ["huc", "return_interval", "depth", "return_period"]),
     ("gev_initial_guess", extremes.gev_initial_guess, extremes.WEIGHTED_DEPTH_SQL, ["frequency"],
      ["huc", "n_intervals", "a", "loc0", "loc_lo", "loc_hi"]),
+    ("current_observations", extremes.current_observations, extremes.CURRENT_OBSERVATIONS_SQL,
+     ["observations", "boundaries"], ["obs_id", "huc", "gauge", "runoff_in", "valid", "n_versions"]),
+    ("runoff_annual_maxima", extremes.runoff_annual_maxima, extremes.ANNUAL_MAXIMA_SQL,
+     ["observations", "boundaries", "atlas"], ["huc", "year", "n_obs", "max_runoff_in", "max_obs_id", "return_period"]),
     ("deployable_models", registry.deployable_models, registry.DEPLOYABLE_MODELS_SQL, ["registry"],
      ["name", "version", "run_id"]),
     ("top_requested_basins", requests.top_requested_basins, requests.TOP_REQUESTED_BASINS_SQL, ["requests"],
