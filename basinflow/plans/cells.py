@@ -237,3 +237,43 @@ SELECT huc, CAST(d AS INTEGER) AS runoff_depth,
        END AS share
 FROM valid, depths GROUP BY huc, d
 """
+
+_POSITIONED_CELLS_CTE = """
+current_tiles AS (
+    SELECT * FROM tiles t
+    WHERE t.version = (SELECT max(t2.version) FROM tiles t2 WHERE t2.huc = t.huc)
+    QUALIFY row_number() OVER (PARTITION BY huc, idx_0, idx_1 ORDER BY version) = 1
+),
+grid AS (
+    SELECT huc,
+           max(CASE WHEN idx_0 = 0 AND idx_1 = 0 THEN dims[1] END) AS tile_rows,
+           max(CASE WHEN idx_0 = 0 AND idx_1 = 0 THEN dims[2] END) AS tile_cols,
+           sum(CASE WHEN idx_0 = 0 THEN dims[2] END) AS cols
+    FROM current_tiles GROUP BY huc
+),
+elements AS (
+    SELECT *, unnest(generate_series(0, dims[1] * dims[2] - 1)) AS p FROM current_tiles
+),
+cells AS (
+    SELECT e.huc,
+           CAST((e.idx_0 * g.tile_rows + p // e.dims[2]) * g.cols + e.idx_1 * g.tile_cols + p % e.dims[2] AS BIGINT)
+               AS pos,
+           e.threshold_runoff[p + 1] AS threshold_runoff
+    FROM elements e JOIN grid g USING (huc)
+)"""
+
+RUNOFF_LABEL_SQL = f"""
+WITH {_POSITIONED_CELLS_CTE}
+SELECT huc, pos,
+       CASE WHEN threshold_runoff IS NOT NULL AND NOT isnan(threshold_runoff)
+                 AND CAST(threshold_runoff AS DOUBLE) < 4 THEN 1 ELSE 0 END AS label
+FROM cells
+"""
+
+SEEDED_SPLIT_SQL = f"""
+WITH {_POSITIONED_CELLS_CTE}
+SELECT huc, pos,
+       CASE WHEN ('0x' || substr(md5('1:' || huc || ':' || CAST(pos AS VARCHAR)), 1, 8))::UBIGINT % 100 >= 95
+            THEN 'test' ELSE 'train' END AS part
+FROM cells
+"""

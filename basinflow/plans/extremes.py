@@ -189,3 +189,53 @@ SELECT huc, year, n_obs, max_runoff_in, max_obs_id,
        CASE WHEN abs(1 - f) >= 1e-12 THEN 1.0 / ((1 - atom_prob) * (1 - f)) END AS return_period
 FROM prob
 """
+
+_FREQ_WITH_PARAMS = f"""
+freq AS (
+    SELECT DISTINCT ON (huc, return_interval) huc, return_interval, depth
+    FROM frequency WHERE depth IS NOT NULL
+),
+params AS ({TRUNCATION_CONSTANT_SQL.replace("SELECT huc,", "SELECT huc, loc, scale, shape, atom_prob, pmp,")}),
+rows_ AS (SELECT f.*, p.loc, p.scale, p.shape, p.atom_prob, p.k FROM freq f JOIN params p USING (huc))"""
+
+GEV_DENSITY_AT_DEPTH_SQL = f"""
+WITH {_FREQ_WITH_PARAMS}
+SELECT huc, return_interval, depth,
+       k * CASE WHEN shape = 0
+                THEN exp(-(depth - loc) / scale) * ({_GEV_CDF.format(r="depth", loc="loc", scale="scale", c="shape")}) / scale
+                WHEN 1 - shape * ((depth - loc) / scale) > 0
+                THEN pow(1 - shape * ((depth - loc) / scale), 1 / shape - 1)
+                     * ({_GEV_CDF.format(r="depth", loc="loc", scale="scale", c="shape")}) / scale
+                ELSE 0.0 END AS density
+FROM rows_
+"""
+
+GEV_PROBABILITY_AT_DEPTH_SQL = f"""
+WITH {_FREQ_WITH_PARAMS}
+SELECT huc, return_interval, depth, k * ({_GEV_CDF.format(r="depth", loc="loc", scale="scale", c="shape")}) AS probability
+FROM rows_
+"""
+
+GEV_DEPTH_AT_INTERVAL_SQL = f"""
+WITH keys AS (SELECT DISTINCT huc, return_interval FROM frequency),
+params AS ({TRUNCATION_CONSTANT_SQL.replace("SELECT huc,", "SELECT huc, loc, scale, shape, atom_prob,")}),
+p_ AS (
+    SELECT k_.huc, k_.return_interval, p.loc, p.scale, p.shape, p.k,
+           1 - 1 / (k_.return_interval * (1 - p.atom_prob)) AS p
+    FROM keys k_ JOIN params p USING (huc)
+)
+SELECT huc, return_interval, p,
+       CASE WHEN p > 0 AND p / k > 0 AND p / k < 1 THEN
+            CASE WHEN shape = 0 THEN loc - scale * ln(-ln(p / k))
+                 ELSE loc + scale * (1 - pow(-ln(p / k), shape)) / shape END
+       END AS depth
+FROM p_
+"""
+
+FIT_ERROR_OF_ATLAS_SQL = f"""
+WITH rp AS ({RETURN_PERIOD_AT_DEPTH_SQL})
+SELECT huc, CAST(count(*) AS INTEGER) AS n_intervals,
+       CASE WHEN count(*) FILTER (WHERE return_period IS NULL) = 0
+            THEN sum(pow((return_interval - return_period) / return_interval, 2)) END AS error
+FROM rp GROUP BY huc
+"""

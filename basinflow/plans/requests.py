@@ -101,3 +101,19 @@ SELECT CAST(row_number() OVER (ORDER BY n DESC, huc) AS INTEGER) AS rank, huc, C
 FROM counts
 QUALIFY rank <= 10
 """
+
+ROUTED_RUNOFF_SQL = """
+WITH parsed AS (
+    SELECT request_id, body, json_type(body, '$.runoff') AS t
+    FROM requests WHERE try(json_valid(body)) AND json_type(body) = 'OBJECT'
+),
+numbers AS (
+    SELECT request_id,
+           CASE WHEN t IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(json_extract(body, '$.runoff') AS DOUBLE)
+                WHEN t = 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(body, '$.runoff')) AS DOUBLE) END AS runoff
+    FROM parsed
+)
+SELECT request_id, runoff, TRY_CAST(round_even(runoff, 0) AS INTEGER) AS runoff_depth,
+       CASE WHEN round_even(runoff, 0) BETWEEN 1 AND 10 THEN 'ok' ELSE 'out_of_bank' END AS status
+FROM numbers WHERE runoff IS NOT NULL
+"""

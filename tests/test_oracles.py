@@ -30,6 +30,18 @@ CASES = [
      ["observations", "boundaries"], ["obs_id", "huc", "gauge", "runoff_in", "valid", "n_versions"]),
     ("runoff_annual_maxima", extremes.runoff_annual_maxima, extremes.ANNUAL_MAXIMA_SQL,
      ["observations", "boundaries", "atlas"], ["huc", "year", "n_obs", "max_runoff_in", "max_obs_id", "return_period"]),
+    ("gev_density", extremes.gev_density, extremes.GEV_DENSITY_AT_DEPTH_SQL, ["frequency", "atlas"],
+     ["huc", "return_interval", "depth", "density"]),
+    ("gev_probability", extremes.gev_probability, extremes.GEV_PROBABILITY_AT_DEPTH_SQL, ["frequency", "atlas"],
+     ["huc", "return_interval", "depth", "probability"]),
+    ("gev_quantile", extremes.gev_quantile, extremes.GEV_DEPTH_AT_INTERVAL_SQL, ["frequency", "atlas"],
+     ["huc", "return_interval", "p", "depth"]),
+    ("gev_fit_error", extremes.gev_fit_error, extremes.FIT_ERROR_OF_ATLAS_SQL, ["frequency", "atlas"],
+     ["huc", "n_intervals", "error"]),
+    ("route_runoff", requests.route_runoff, requests.ROUTED_RUNOFF_SQL, ["requests"],
+     ["request_id", "runoff", "runoff_depth", "status"]),
+    ("label_by_runoff", cells.label_by_runoff, cells.RUNOFF_LABEL_SQL, ["tiles"], ["huc", "pos", "label"]),
+    ("train_test_split", cells.train_test_split, cells.SEEDED_SPLIT_SQL, ["tiles"], ["huc", "pos", "part"]),
     ("deployable_models", registry.deployable_models, registry.DEPLOYABLE_MODELS_SQL, ["registry"],
      ["name", "version", "run_id"]),
     ("top_requested_basins", requests.top_requested_basins, requests.TOP_REQUESTED_BASINS_SQL, ["requests"],
@@ -37,7 +49,7 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql,tables,columns", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, data_dir, scale, name, job, sql, tables, columns):
     root = f"{data_dir}/{scale}"
