@@ -258,10 +258,26 @@ cells AS (
     SELECT e.huc,
            CAST((e.idx_0 * g.tile_rows + p // e.dims[2]) * g.cols + e.idx_1 * g.tile_cols + p % e.dims[2] AS BIGINT)
                AS pos,
+           e.elevation[p + 1] AS elevation, e.twi[p + 1] AS twi,
+           e.geofloodindex_local[p + 1] AS geofloodindex_local,
+           e.geofloodindex_nonlocal[p + 1] AS geofloodindex_nonlocal,
+           e.finalelevationstream_local[p + 1] AS finalelevationstream_local,
+           e.finalelevationstream_nonlocal[p + 1] AS finalelevationstream_nonlocal,
+           e.distancestream_local[p + 1] AS distancestream_local,
+           e.distancestream_nonlocal[p + 1] AS distancestream_nonlocal,
+           e.finalcontribarea_local[p + 1] AS finalcontribarea_local,
+           e.finalcontribarea_nonlocal[p + 1] AS finalcontribarea_nonlocal,
+           e.riverinefloodindex_local[p + 1] AS riverinefloodindex_local,
+           e.riverinefloodindex_nonlocal[p + 1] AS riverinefloodindex_nonlocal,
+           e.heatmap_pluvial[p + 1] AS heatmap_pluvial, e.heatmap_riverine[p + 1] AS heatmap_riverine,
            e.threshold_runoff[p + 1] AS threshold_runoff
     FROM elements e JOIN grid g USING (huc)
 )"""
 
+
+def _all_nodata_sql(layers) -> str:
+    return " AND ".join(f"({n} IS NULL OR isnan({n}))" for n in layers)
+
 RUNOFF_LABEL_SQL = f"""
 WITH {_POSITIONED_CELLS_CTE}
 SELECT huc, pos,
@@ -277,3 +293,42 @@ SELECT huc, pos,
             THEN 'test' ELSE 'train' END AS part
 FROM cells
 """
+
+BUFFER_CELLS_SQL = f"""
+WITH {_POSITIONED_CELLS_CTE}
+SELECT huc, pos, elevation FROM cells WHERE {_all_nodata_sql(DATA_LAYERS)}
+"""
+
+HEATMAP_CONFUSION_SQL = f"""
+WITH {_POSITIONED_CELLS_CTE},
+kept AS (
+    SELECT huc,
+           CASE WHEN threshold_runoff IS NOT NULL AND NOT isnan(threshold_runoff)
+                     AND CAST(threshold_runoff AS DOUBLE) < 4 THEN 1 ELSE 0 END AS truth,
+           CASE WHEN heatmap_pluvial IS NOT NULL AND NOT isnan(heatmap_pluvial)
+                     AND CAST(heatmap_pluvial AS DOUBLE) > 0.1 THEN 1 ELSE 0 END AS pred
+    FROM cells WHERE NOT ({_all_nodata_sql([*FLASH_LAYERS, "heatmap_pluvial"])})
+),
+per_basin AS (
+    SELECT huc,
+           CAST(count(*) FILTER (WHERE truth = 1 AND pred = 1) AS BIGINT) AS tp,
+           CAST(count(*) FILTER (WHERE truth = 0 AND pred = 1) AS BIGINT) AS fp,
+           CAST(count(*) FILTER (WHERE truth = 0 AND pred = 0) AS BIGINT) AS tn,
+           CAST(count(*) FILTER (WHERE truth = 1 AND pred = 0) AS BIGINT) AS fn
+    FROM kept GROUP BY huc
+),
+counts AS (
+    SELECT * FROM per_basin
+    UNION ALL
+    SELECT '*', sum(tp)::BIGINT, sum(fp)::BIGINT, sum(tn)::BIGINT, sum(fn)::BIGINT FROM per_basin
+),
+rates AS (
+    SELECT *, CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS recall,
+           CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision,
+           CASE WHEN fp + tn > 0 THEN fp / (fp + tn) END AS fpr
+    FROM counts
+)
+SELECT huc, tp, fp, tn, fn, recall AS tpr, fpr, precision, recall,
+       CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) END AS f1
+FROM rates
+"""

@@ -239,3 +239,16 @@ SELECT huc, CAST(count(*) AS INTEGER) AS n_intervals,
             THEN sum(pow((return_interval - return_period) / return_interval, 2)) END AS error
 FROM rp GROUP BY huc
 """
+
+OBSERVATION_RETURN_PERIOD_SQL = f"""
+WITH cur AS ({CURRENT_OBSERVATIONS_SQL}),
+params AS ({TRUNCATION_CONSTANT_SQL.replace("SELECT huc,", "SELECT huc, loc, scale, shape, atom_prob,")}),
+prob AS (
+    SELECT c.obs_id, c.huc, c.runoff_in, p.atom_prob,
+           p.k * ({_GEV_CDF.format(r="c.runoff_in", loc="p.loc", scale="p.scale", c="p.shape")}) AS probability
+    FROM cur c JOIN params p USING (huc) WHERE c.valid
+)
+SELECT obs_id, huc, runoff_in, probability,
+       CASE WHEN abs(1 - probability) >= 1e-12 THEN 1.0 / ((1 - atom_prob) * (1 - probability)) END AS return_period
+FROM prob
+"""

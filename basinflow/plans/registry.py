@@ -59,3 +59,15 @@ SELECT name, max(version) AS version, arg_max(run_id, version) AS run_id,
        arg_max(registered_at, version) AS registered_at
 FROM registry WHERE NOT contains(name, 'Riverine') GROUP BY name
 """
+
+MODEL_BANK_COVERAGE_SQL = """
+WITH wanted AS (
+    SELECT ft AS flood_type, CAST(d AS INTEGER) AS runoff_depth, 'FloodModel_' || ft || '_' || d AS name
+    FROM (VALUES ('Flash'), ('Riverine')) f(ft), range(1, 11) r(d)
+),
+latest AS (SELECT name, max(version) AS version, arg_max(run_id, version) AS run_id FROM registry GROUP BY name),
+runs1 AS (SELECT DISTINCT ON (run_id) run_id, status, metrics['F1 score'] AS f1 FROM runs)
+SELECT w.flood_type, w.runoff_depth, w.name, l.version, l.run_id, r.status AS run_status, r.f1,
+       CASE WHEN l.version IS NULL THEN 'missing' WHEN r.run_id IS NULL THEN 'orphan' ELSE 'ok' END AS state
+FROM wanted w LEFT JOIN latest l USING (name) LEFT JOIN runs1 r ON r.run_id = l.run_id
+"""

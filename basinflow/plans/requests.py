@@ -117,3 +117,17 @@ SELECT request_id, runoff, TRY_CAST(round_even(runoff, 0) AS INTEGER) AS runoff_
        CASE WHEN round_even(runoff, 0) BETWEEN 1 AND 10 THEN 'ok' ELSE 'out_of_bank' END AS status
 FROM numbers WHERE runoff IS NOT NULL
 """
+
+REQUESTED_BOUNDARIES_SQL = """
+WITH codes AS (
+    SELECT DISTINCT trim(json_extract_string(body, '$.huc')) AS huc
+    FROM requests
+    WHERE try(json_valid(body)) AND json_type(body) = 'OBJECT' AND json_type(body, '$.huc') = 'VARCHAR'
+)
+SELECT c.huc,
+       CASE WHEN NOT regexp_full_match(c.huc, '[0-9]{12}') THEN 'invalid'
+            WHEN b.huc IS NULL THEN 'unknown' ELSE 'found' END AS status,
+       CASE WHEN regexp_full_match(c.huc, '[0-9]{12}') THEN b.epsg END AS epsg
+FROM codes c LEFT JOIN boundaries b USING (huc)
+WHERE c.huc <> ''
+"""

@@ -233,3 +233,28 @@ SELECT huc, min(long[1]) AS min_x, max(long[2]) AS max_x, min(lat[1]) AS min_y,
        min(crs) AS crs
 FROM current_tiles GROUP BY huc
 """
+
+STORED_TILE_COUNTS_SQL = """
+SELECT huc, idx_0, idx_1, version, crs, CAST(dims[1] * dims[2] AS BIGINT) AS n_cells,
+       CAST(len(twi) AS INTEGER) AS n_values
+FROM tiles
+"""
+
+LATEST_SNAPSHOT_SQL = f"""
+WITH {CURRENT_TILES_CTE}
+SELECT huc, idx_0, idx_1, version, dims, (SELECT max(version) FROM tiles) AS resolved_version FROM current_tiles
+"""
+
+SNAPSHOT_CHANGES_SQL = """
+WITH mx AS (SELECT max(version) AS v2 FROM tiles),
+b2 AS (SELECT huc, max(version) AS ver FROM tiles, mx WHERE version <= v2 GROUP BY huc),
+b1 AS (SELECT huc, max(version) AS ver FROM tiles, mx WHERE version <= v2 - 1 GROUP BY huc),
+n2 AS (SELECT t.huc, count(DISTINCT (t.idx_0, t.idx_1)) AS n FROM tiles t JOIN b2 ON t.huc = b2.huc AND t.version = b2.ver
+       GROUP BY t.huc),
+n1 AS (SELECT t.huc, count(DISTINCT (t.idx_0, t.idx_1)) AS n FROM tiles t JOIN b1 ON t.huc = b1.huc AND t.version = b1.ver
+       GROUP BY t.huc)
+SELECT b2.huc, b1.ver AS version_from, b2.ver AS version_to,
+       CASE WHEN b1.ver IS NULL THEN 'added' WHEN b1.ver <> b2.ver THEN 'rewritten' ELSE 'unchanged' END AS change,
+       CAST(coalesce(n1.n, 0) AS INTEGER) AS n_tiles_from, CAST(n2.n AS INTEGER) AS n_tiles_to
+FROM b2 LEFT JOIN b1 USING (huc) LEFT JOIN n1 USING (huc) JOIN n2 USING (huc)
+"""

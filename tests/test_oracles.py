@@ -42,6 +42,21 @@ CASES = [
      ["request_id", "runoff", "runoff_depth", "status"]),
     ("label_by_runoff", cells.label_by_runoff, cells.RUNOFF_LABEL_SQL, ["tiles"], ["huc", "pos", "label"]),
     ("train_test_split", cells.train_test_split, cells.SEEDED_SPLIT_SQL, ["tiles"], ["huc", "pos", "part"]),
+    ("read_tiles", tiles.read_tiles, tiles.STORED_TILE_COUNTS_SQL, ["tiles"],
+     ["huc", "idx_0", "idx_1", "version", "crs", "n_cells", "n_values"]),
+    ("read_snapshot", tiles.read_snapshot, tiles.LATEST_SNAPSHOT_SQL, ["tiles"],
+     ["huc", "idx_0", "idx_1", "version", "dims", "resolved_version"]),
+    ("snapshot_changes", tiles.snapshot_changes, tiles.SNAPSHOT_CHANGES_SQL, ["tiles"],
+     ["huc", "version_from", "version_to", "change", "n_tiles_from", "n_tiles_to"]),
+    ("observation_return_periods", extremes.observation_return_periods, extremes.OBSERVATION_RETURN_PERIOD_SQL,
+     ["observations", "boundaries", "atlas"], ["obs_id", "huc", "runoff_in", "probability", "return_period"]),
+    ("model_bank_coverage", registry.model_bank_coverage, registry.MODEL_BANK_COVERAGE_SQL, ["runs", "registry"],
+     ["flood_type", "runoff_depth", "name", "version", "run_id", "run_status", "f1", "state"]),
+    ("basin_boundary", requests.basin_boundary, requests.REQUESTED_BOUNDARIES_SQL, ["requests", "boundaries"],
+     ["huc", "status", "epsg"]),
+    ("buffer_cells", cells.buffer_cells, cells.BUFFER_CELLS_SQL, ["tiles"], ["huc", "pos", "elevation"]),
+    ("confusion_metrics", cells.confusion_metrics, cells.HEATMAP_CONFUSION_SQL, ["tiles"],
+     ["huc", "tp", "fp", "tn", "fn", "tpr", "fpr", "precision", "recall", "f1"]),
     ("deployable_models", registry.deployable_models, registry.DEPLOYABLE_MODELS_SQL, ["registry"],
      ["name", "version", "run_id"]),
     ("top_requested_basins", requests.top_requested_basins, requests.TOP_REQUESTED_BASINS_SQL, ["requests"],
