@@ -99,9 +99,20 @@ def squares(df: DataFrame, columns=FLASH_LAYERS) -> DataFrame:
     return df.withColumns(cols)
 
 
+def interaction_names(columns) -> list[str]:
+    """Names ``a_b`` of the pairwise products, one per unordered pair in list order."""
+    columns = list(columns)
+    return [f"{a}_{b}" for i, a in enumerate(columns) for b in columns[i + 1 :]]
+
+
+def square_names(columns) -> list[str]:
+    """Names ``c_2`` of the squares."""
+    return [f"{c}_2" for c in columns]
+
+
 def crossed_names(layers) -> list[str]:
     """Names of the products and squares that :func:`build_features` adds, in order."""
-    return list(interaction_columns(list(layers))) + list(square_columns(list(layers)))
+    return interaction_names(layers) + square_names(layers)
 
 
 def build_features(cells: DataFrame, layers=FLASH_LAYERS, heatmap_col: str | None = "heatmap_pluvial") -> DataFrame:

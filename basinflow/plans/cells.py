@@ -332,3 +332,31 @@ SELECT huc, tp, fp, tn, fn, recall AS tpr, fpr, precision, recall,
        CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) END AS f1
 FROM rates
 """
+
+RETURN_INTERVAL_LABEL_SQL = f"""
+WITH {_POSITIONED_CELLS_CTE}
+SELECT huc, pos,
+       CASE WHEN heatmap_pluvial IS NOT NULL AND NOT isnan(heatmap_pluvial)
+                 AND CAST(heatmap_pluvial AS DOUBLE) > 0.1 THEN '1' ELSE '0' END AS label
+FROM cells
+"""
+
+DATA_CELLS_SQL = f"""
+WITH {_POSITIONED_CELLS_CTE}
+SELECT huc, pos, {", ".join(ALL_LAYERS)} FROM cells WHERE NOT ({_all_nodata_sql(DATA_LAYERS)})
+"""
+
+PAIRWISE_PRODUCTS_SQL = f"""
+WITH {_POSITIONED_CELLS_CTE}
+SELECT huc, pos, {", ".join(
+    f"CAST(CAST({a} AS DOUBLE) * CAST({b} AS DOUBLE) AS REAL) AS {a}_{b}"
+    for i, a in enumerate(FLASH_LAYERS) for b in FLASH_LAYERS[i + 1:]
+)}
+FROM cells
+"""
+
+LAYER_SQUARES_SQL = f"""
+WITH {_POSITIONED_CELLS_CTE}
+SELECT huc, pos, {", ".join(f"CAST(CAST({a} AS DOUBLE) * CAST({a} AS DOUBLE) AS REAL) AS {a}_2" for a in FLASH_LAYERS)}
+FROM cells
+"""

@@ -252,3 +252,33 @@ SELECT obs_id, huc, runoff_in, probability,
        CASE WHEN abs(1 - probability) >= 1e-12 THEN 1.0 / ((1 - atom_prob) * (1 - probability)) END AS return_period
 FROM prob
 """
+
+FREQUENCY_CURVE_SQL = f"""
+WITH params AS ({TRUNCATION_CONSTANT_SQL.replace("SELECT huc,", "SELECT huc, loc, scale, shape, atom_prob,")}),
+ends AS (
+    SELECT *,
+           CASE WHEN 1e-100 / k > 0 AND 1e-100 / k < 1 THEN
+                CASE WHEN shape = 0 THEN loc - scale * ln(-ln(1e-100 / k))
+                     ELSE loc + scale * (1 - pow(-ln(1e-100 / k), shape)) / shape END END AS lo,
+           CASE WHEN 0.999 / k > 0 AND 0.999 / k < 1 THEN
+                CASE WHEN shape = 0 THEN loc - scale * ln(-ln(0.999 / k))
+                     ELSE loc + scale * (1 - pow(-ln(0.999 / k), shape)) / shape END END AS hi
+    FROM params
+),
+pts AS (
+    SELECT *, CAST(i AS INTEGER) AS i_, lo + i * (hi - lo) / 999 AS depth
+    FROM ends, range(0, 1000) r(i)
+),
+vals AS (
+    SELECT huc, i_ AS i, depth, atom_prob, k,
+           ({_GEV_CDF.format(r="depth", loc="loc", scale="scale", c="shape")}) AS g,
+           CASE WHEN shape = 0 THEN exp(-(depth - loc) / scale) / scale
+                WHEN 1 - shape * ((depth - loc) / scale) > 0
+                THEN pow(1 - shape * ((depth - loc) / scale), 1 / shape - 1) / scale
+                ELSE 0.0 END AS gd
+    FROM pts
+)
+SELECT huc, i, depth, k * gd * g AS density,
+       CASE WHEN abs(1 - k * g) >= 1e-12 THEN 1.0 / ((1 - atom_prob) * (1 - k * g)) END AS return_period
+FROM vals
+"""

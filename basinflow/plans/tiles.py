@@ -258,3 +258,49 @@ SELECT b2.huc, b1.ver AS version_from, b2.ver AS version_to,
        CAST(coalesce(n1.n, 0) AS INTEGER) AS n_tiles_from, CAST(n2.n AS INTEGER) AS n_tiles_to
 FROM b2 LEFT JOIN b1 USING (huc) LEFT JOIN n1 USING (huc) JOIN n2 USING (huc)
 """
+
+TILE_ELEMENTS_SQL = f"""
+WITH {CURRENT_TILES_CTE},
+elements AS (SELECT *, unnest(generate_series(0, dims[1] * dims[2] - 1)) AS p FROM current_tiles)
+SELECT huc, idx_0, idx_1, CAST(p AS INTEGER) AS local_pos,
+       {", ".join(f"{n}[p + 1] AS {n}" for n in FLASH_LAYERS)}
+FROM elements
+"""
+
+CELL_CENTRES_SQL = f"""
+WITH {CURRENT_TILES_CTE},
+grid AS (
+    SELECT huc,
+           max(CASE WHEN idx_0 = 0 AND idx_1 = 0 THEN dims[1] END) AS tile_rows,
+           max(CASE WHEN idx_0 = 0 AND idx_1 = 0 THEN dims[2] END) AS tile_cols,
+           sum(CASE WHEN idx_0 = 0 THEN dims[2] END) AS cols
+    FROM current_tiles GROUP BY huc
+),
+elements AS (SELECT *, unnest(generate_series(0, dims[1] * dims[2] - 1)) AS p FROM current_tiles)
+SELECT e.huc,
+       CAST((e.idx_0 * g.tile_rows + p // e.dims[2]) * g.cols + e.idx_1 * g.tile_cols + p % e.dims[2] AS BIGINT) AS pos,
+       e.long[1] + (p % e.dims[2] + 0.5) * (e.long[2] - e.long[1]) / e.dims[2] AS x,
+       e.lat[2] - (p // e.dims[2] + 0.5) * (e.lat[2] - e.lat[1]) / e.dims[1] AS y,
+       e.crs
+FROM elements e JOIN grid g USING (huc)
+"""
+
+REQUESTED_TILES_SQL = f"""
+WITH {CURRENT_TILES_CTE},
+parsed AS (
+    SELECT trim(json_extract_string(body, '$.huc')) AS huc,
+           json_type(body, '$.row') AS rt, json_type(body, '$.column') AS ct, json_type(body, '$.runoff') AS ft,
+           json_extract(body, '$.row') AS r, json_extract(body, '$.column') AS c, body
+    FROM requests
+    WHERE try(json_valid(body)) AND json_type(body) = 'OBJECT' AND json_type(body, '$.huc') = 'VARCHAR'
+),
+keys AS (
+    SELECT DISTINCT huc, CAST(r AS INTEGER) AS idx_0, CAST(c AS INTEGER) AS idx_1
+    FROM parsed
+    WHERE huc <> '' AND rt IN ('UBIGINT', 'BIGINT') AND ct IN ('UBIGINT', 'BIGINT')
+      AND CAST(r AS BIGINT) >= 0 AND CAST(c AS BIGINT) >= 0
+      AND (ft IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+           OR (ft = 'VARCHAR' AND TRY_CAST(trim(json_extract_string(body, '$.runoff')) AS DOUBLE) IS NOT NULL))
+)
+SELECT t.huc, t.idx_0, t.idx_1, t.version, t.dims FROM current_tiles t JOIN keys USING (huc, idx_0, idx_1)
+"""

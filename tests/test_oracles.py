@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from basinflow.layers import ALL_LAYERS, FLASH_LAYERS
+from basinflow.operators.features import interaction_names, square_names
 from basinflow.plans import cells, extremes, registry, requests, tiles
 from tests.conftest import duckdb_result, rows_of
 
@@ -57,6 +59,19 @@ CASES = [
     ("buffer_cells", cells.buffer_cells, cells.BUFFER_CELLS_SQL, ["tiles"], ["huc", "pos", "elevation"]),
     ("confusion_metrics", cells.confusion_metrics, cells.HEATMAP_CONFUSION_SQL, ["tiles"],
      ["huc", "tp", "fp", "tn", "fn", "tpr", "fpr", "precision", "recall", "f1"]),
+    ("label_by_return_interval", cells.label_by_return_interval, cells.RETURN_INTERVAL_LABEL_SQL, ["tiles"],
+     ["huc", "pos", "label"]),
+    ("drop_buffer_cells", cells.drop_buffer_cells, cells.DATA_CELLS_SQL, ["tiles"], ["huc", "pos", *ALL_LAYERS]),
+    ("interactions", cells.interactions, cells.PAIRWISE_PRODUCTS_SQL, ["tiles"],
+     ["huc", "pos", *interaction_names(FLASH_LAYERS)]),
+    ("squares", cells.squares, cells.LAYER_SQUARES_SQL, ["tiles"], ["huc", "pos", *square_names(FLASH_LAYERS)]),
+    ("explode_tile", tiles.explode_tile, tiles.TILE_ELEMENTS_SQL, ["tiles"],
+     ["huc", "idx_0", "idx_1", "local_pos", *FLASH_LAYERS]),
+    ("cell_coordinates", tiles.cell_coordinates, tiles.CELL_CENTRES_SQL, ["tiles"], ["huc", "pos", "x", "y", "crs"]),
+    ("select_tile", requests.select_tile, tiles.REQUESTED_TILES_SQL, ["tiles", "requests"],
+     ["huc", "idx_0", "idx_1", "version", "dims"]),
+    ("frequency_curve", extremes.frequency_curve, extremes.FREQUENCY_CURVE_SQL, ["atlas"],
+     ["huc", "i", "depth", "density", "return_period"]),
     ("deployable_models", registry.deployable_models, registry.DEPLOYABLE_MODELS_SQL, ["registry"],
      ["name", "version", "run_id"]),
     ("top_requested_basins", requests.top_requested_basins, requests.TOP_REQUESTED_BASINS_SQL, ["requests"],
