@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from basinflow.functions.nodata import has_data
 from basinflow.layers import ALL_LAYERS, BANK_DEPTHS, DATA_LAYERS, FLASH_LAYERS
 from basinflow.operators import features, metrics
+from basinflow.operators.features import crossed_names
 from basinflow.plans.tiles import expand_tiles
 
 
@@ -248,7 +249,8 @@ grid AS (
     SELECT huc,
            max(CASE WHEN idx_0 = 0 AND idx_1 = 0 THEN dims[1] END) AS tile_rows,
            max(CASE WHEN idx_0 = 0 AND idx_1 = 0 THEN dims[2] END) AS tile_cols,
-           sum(CASE WHEN idx_0 = 0 THEN dims[2] END) AS cols
+           sum(CASE WHEN idx_0 = 0 THEN dims[2] END) AS cols,
+           sum(CASE WHEN idx_1 = 0 THEN dims[1] END) AS rows
     FROM current_tiles GROUP BY huc
 ),
 elements AS (
@@ -256,6 +258,9 @@ elements AS (
 ),
 cells AS (
     SELECT e.huc,
+           CAST(e.idx_0 * g.tile_rows + p // e.dims[2] AS BIGINT) AS row,
+           CAST(e.idx_1 * g.tile_cols + p % e.dims[2] AS BIGINT) AS col,
+           CAST(g.rows AS BIGINT) AS rows, CAST(g.cols AS BIGINT) AS cols,
            CAST((e.idx_0 * g.tile_rows + p // e.dims[2]) * g.cols + e.idx_1 * g.tile_cols + p % e.dims[2] AS BIGINT)
                AS pos,
            e.elevation[p + 1] AS elevation, e.twi[p + 1] AS twi,
@@ -360,3 +365,34 @@ WITH {_POSITIONED_CELLS_CTE}
 SELECT huc, pos, {", ".join(f"CAST(CAST({a} AS DOUBLE) * CAST({a} AS DOUBLE) AS REAL) AS {a}_2" for a in FLASH_LAYERS)}
 FROM cells
 """
+
+EXPANDED_CELLS_SQL = f"""
+WITH {_POSITIONED_CELLS_CTE}
+SELECT huc, row, col, pos, rows, cols, {", ".join(ALL_LAYERS)} FROM cells
+"""
+
+_DERIVED_SQL = ", ".join(
+    [f"CAST(CAST({a} AS DOUBLE) * CAST({b} AS DOUBLE) AS REAL) AS {a}_{b}"
+     for i, a in enumerate(FLASH_LAYERS) for b in FLASH_LAYERS[i + 1:]]
+    + [f"CAST(CAST({a} AS DOUBLE) * CAST({a} AS DOUBLE) AS REAL) AS {a}_2" for a in FLASH_LAYERS]
+)
+
+FEATURE_TABLE_SQL = f"""
+WITH {_POSITIONED_CELLS_CTE}
+SELECT huc, pos, rows, cols, {", ".join(FLASH_LAYERS)}, heatmap_pluvial, {_DERIVED_SQL}
+FROM cells WHERE NOT ({_all_nodata_sql([*FLASH_LAYERS, "heatmap_pluvial"])})
+"""
+
+FULL_FEATURE_TABLE_SQL = f"""
+WITH {_POSITIONED_CELLS_CTE},
+flagged AS (SELECT *, {_all_nodata_sql([*FLASH_LAYERS, "heatmap_pluvial"])} AS is_buffer FROM cells),
+derived AS (SELECT huc, pos, is_buffer, {", ".join(FLASH_LAYERS)}, heatmap_pluvial, {_DERIVED_SQL} FROM flagged)
+SELECT huc, pos, is_buffer, {", ".join(FLASH_LAYERS)}, heatmap_pluvial,
+       {", ".join(f"CASE WHEN NOT is_buffer THEN {n} END AS {n}" for n in crossed_names(FLASH_LAYERS))}
+FROM derived
+"""
+
+TWI_ROWS_SQL = f"""
+WITH {_POSITIONED_CELLS_CTE}
+SELECT huc, row, list(CAST(twi AS DOUBLE) ORDER BY col) AS "values" FROM cells GROUP BY huc, row
+"""

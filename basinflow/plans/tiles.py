@@ -304,3 +304,17 @@ keys AS (
 )
 SELECT t.huc, t.idx_0, t.idx_1, t.version, t.dims FROM current_tiles t JOIN keys USING (huc, idx_0, idx_1)
 """
+
+CATALOGUE_SQL = f"""
+WITH {CURRENT_TILES_CTE}
+SELECT huc,
+       bool_or(idx_0 = 0 AND idx_1 = 0) AS has_origin,
+       list_sort(list_distinct(list(idx_0) FILTER (WHERE idx_1 = 0))) AS row_choices,
+       [min(lat[1]) FILTER (WHERE idx_1 = 0), max(lat[2]) FILTER (WHERE idx_1 = 0)] AS lat_range,
+       CAST(sum(dims[1]) FILTER (WHERE idx_1 = 0) AS BIGINT) AS lat_dim,
+       list_sort(list_distinct(list(idx_1) FILTER (WHERE idx_0 = 0))) AS column_choices,
+       [min(long[1]) FILTER (WHERE idx_0 = 0), max(long[2]) FILTER (WHERE idx_0 = 0)] AS long_range,
+       CAST(sum(dims[2]) FILTER (WHERE idx_0 = 0) AS BIGINT) AS long_dim,
+       arg_min(crs, idx_0) FILTER (WHERE idx_1 = 0) AS crs
+FROM current_tiles GROUP BY huc
+"""

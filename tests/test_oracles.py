@@ -72,6 +72,17 @@ CASES = [
      ["huc", "idx_0", "idx_1", "version", "dims"]),
     ("frequency_curve", extremes.frequency_curve, extremes.FREQUENCY_CURVE_SQL, ["atlas"],
      ["huc", "i", "depth", "density", "return_period"]),
+    ("expand_tiles", tiles.expand_tiles, cells.EXPANDED_CELLS_SQL, ["tiles"],
+     ["huc", "row", "col", "pos", "rows", "cols", *ALL_LAYERS]),
+    ("build_features", cells.build_features, cells.FEATURE_TABLE_SQL, ["tiles"],
+     ["huc", "pos", "rows", "cols", *FLASH_LAYERS, "heatmap_pluvial", *interaction_names(FLASH_LAYERS),
+      *square_names(FLASH_LAYERS)]),
+    ("restore_buffer_cells", cells.restore_buffer_cells, cells.FULL_FEATURE_TABLE_SQL, ["tiles"],
+     ["huc", "pos", "is_buffer", *FLASH_LAYERS, "heatmap_pluvial", *interaction_names(FLASH_LAYERS),
+      *square_names(FLASH_LAYERS)]),
+    ("layer_grid", tiles.layer_grid, cells.TWI_ROWS_SQL, ["tiles"], ["huc", "row", "values"]),
+    ("basin_catalogue", tiles.basin_catalogue, tiles.CATALOGUE_SQL, ["tiles"],
+     ["huc", "has_origin", "row_choices", "lat_range", "lat_dim", "column_choices", "long_range", "long_dim", "crs"]),
     ("deployable_models", registry.deployable_models, registry.DEPLOYABLE_MODELS_SQL, ["registry"],
      ["name", "version", "run_id"]),
     ("top_requested_basins", requests.top_requested_basins, requests.TOP_REQUESTED_BASINS_SQL, ["requests"],
