@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basinflow.llm.batches import small
 from basinflow.session import work_dir
 
 SEGMENT_BYTES = 64 * 1024  # longest block of one record
@@ -92,7 +93,7 @@ def write_archives(pages: DataFrame, path: str, least_revisit_bytes: int = 0) ->
     revisits = hashed.join(originals, "hash").where("page_id < original").select("page_id", "original")
 
     def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in small(batches):
             rows = zip(batch["page_id"], batch["url"], batch["html"], batch["original"])
             found = (page_records(i, u, h.encode(), None if pd.isna(o) else int(o)) for i, u, h, o in rows)
             yield pd.DataFrame({"record": [r for page in found for r in page]})
@@ -197,7 +198,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     )
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in small(batches):
             read = [read_payload(*row) for row in zip(batch["record_type"], batch["payload_digest"], batch["block"])]
             found = pd.DataFrame(read, columns=["payload_digest", "payload_bytes", "complete", "payload"], index=batch.index)
             found["complete"] &= batch["whole"].fillna(False).astype(bool)

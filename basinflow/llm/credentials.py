@@ -17,6 +17,8 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basinflow.llm.batches import small
+
 KINDS = ("assign", "access", "hex", "novel")
 KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
@@ -116,7 +118,7 @@ def scan_secrets(documents: DataFrame) -> DataFrame:
     """
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in small(batches):
             found = [[{"kind": k, "start": s, "end": e} for k, s, e in find_secrets(t)] for t in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "secrets": found})
 

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from basinflow.llm.batches import small
 from basinflow.session import checkpoint, small_side, work_dir
 
 WORDS = 5  # words in a shingle
@@ -60,7 +61,7 @@ def _needed(n: Column, m: Column) -> Column:
 def _summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Set id and size of each document, and at the end how often shingles fell into each bucket."""
     counts, held, size = np.zeros(BUCKETS, np.uint32), [], 0
-    for batch in batches:
+    for batch in small(batches):
         sets = [shingles(t) for t in batch["text"]]
         yield pd.DataFrame({"doc_id": batch["doc_id"], "set_id": list(map(_set_id, sets)), "n": list(map(len, sets)), "block": -1, "counts": None})
         for found in sets:
@@ -97,8 +98,8 @@ def _short_lists(documents: DataFrame, counts: np.ndarray) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(counts)
 
     def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts, seen = shared.value.astype(np.uint64), set()
-        for batch in batches:
+        counts, seen = shared.value, set()
+        for batch in small(batches):
             rows = []
             for text in batch["text"]:
                 found = shingles(text)
@@ -107,7 +108,7 @@ def _short_lists(documents: DataFrame, counts: np.ndarray) -> DataFrame:
                     seen = seen if len(seen) < 500_000 else set()
                     seen.add(set_id)
                     short = n - -(-n * SHARE[0] // SHARE[1]) + 1
-                    order = counts[(found % np.uint64(BUCKETS)).astype(np.int64)] << np.uint64(40) | found >> np.uint64(24)
+                    order = counts[(found % np.uint64(BUCKETS)).astype(np.int64)].astype(np.uint64) << np.uint64(40) | found >> np.uint64(24)
                     chosen = np.argpartition(order, short - 1)[:short] if short < n else slice(None)
                     if short < n:  # shingles that tie with the last one belong to every such list
                         chosen = order <= order[chosen].max()
@@ -202,7 +203,7 @@ def link_documents(documents: DataFrame) -> DataFrame:
     wanted = stored(wanted, "wanted")
 
     def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in small(batches, 100):
             yield pd.DataFrame({"set_id": batch["set_id"], "shingles": [np.sort(shingles(t).view(np.int64)) for t in batch["text"]]})
 
     texts = documents.join(small_side(wanted), "doc_id").select("set_id", "text")

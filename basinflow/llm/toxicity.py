@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basinflow.llm.batches import small
+
 BUCKETS = 2**20
 SAMPLE_DOCS = 16_000  # labelled documents that a model learns from at most, chosen by hash
 EPOCHS = 3
@@ -99,7 +101,7 @@ def train(documents: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOC
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in small(batches):
             yield pd.DataFrame({"doc_id": batch["doc_id"], "toxic": batch["toxic"], "at": [np.unique(coordinates(t, hashes)) for t in batch["text"]]})
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -128,7 +130,7 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
             at = coordinates(text, hashes)
             return intercept + float(weights[np.unique(at[weights[at] != 0])].sum())  # a repeated feature counts once
 
-        for batch in batches:
+        for batch in small(batches):
             margins = np.array([margin(t) for t in batch["text"]])
             yield pd.DataFrame({"doc_id": batch["doc_id"], "score": 1 / (1 + np.exp(-np.clip(margins, -30, 30)))})
 
