@@ -195,12 +195,12 @@ def link_documents(documents: DataFrame) -> DataFrame:
     firsts = ids.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
 
     lists = stored(_short_lists(documents, _bucket_counts(summary)), "lists")
-    entries = lists.select(F.explode("shingles").alias("shingle"), "set_id", "n")
-    longer = entries.groupBy("shingle").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low <> high")
-    entries = stored(entries.join(longer.select("shingle"), "shingle").distinct(), "entries")
+    entries = lists.select(F.explode("shingles").alias("shingle"), "set_id")
+    longer = entries.groupBy("shingle").count().where("count > 1")  # copies met in several tasks count, which does no harm
+    entries = entries.join(longer.select("shingle"), "shingle").distinct()
+    entries = stored(entries.join(lists.select("set_id", "n").distinct(), "set_id"), "entries")
 
-    wanted = firsts.join(entries.select("set_id").distinct(), "set_id")
-    wanted = stored(wanted, "wanted")
+    wanted = stored(firsts.join(entries.select("set_id").distinct(), "set_id"), "wanted")
 
     def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in small(batches, 100):
