@@ -14,6 +14,7 @@ has members, and no link between two groups is lost.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -72,7 +73,7 @@ def _summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 held, size = [], 0
     if held:
         counts += np.bincount(np.concatenate(held), minlength=BUCKETS).astype(np.uint32)
-        parts = [c.tobytes() for c in np.split(np.minimum(counts, 65535).astype(np.uint16), BLOCKS)]
+        parts = [zlib.compress(c.tobytes(), 1) for c in np.split(np.minimum(counts, 65535).astype(np.uint16), BLOCKS)]
         yield pd.DataFrame({"doc_id": None, "set_id": 0, "n": 0, "block": range(BLOCKS), "counts": parts})
 
 
@@ -83,7 +84,7 @@ def _bucket_counts(summary: DataFrame) -> np.ndarray:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, counts in zip(batch["block"], batch["counts"]):
-                sums[block] = sums.get(block, 0) + np.frombuffer(counts, np.uint16).astype(np.uint32)
+                sums[block] = sums.get(block, 0) + np.frombuffer(zlib.decompress(counts), np.uint16).astype(np.uint32)
         yield pd.DataFrame({"block": list(sums), "counts": [np.minimum(s, 2**24 - 1).tobytes() for s in sums.values()]})
 
     parts = summary.where("block >= 0").select("block", "counts").repartition(BLOCKS, "block").mapInPandas(add, "block int, counts binary")
