@@ -59,7 +59,7 @@ def _compressed_size(data: bytes, primer: bytes) -> int:
 
 def novelty(candidate: str, around: str, identifiers: str = IDENTIFIERS) -> float:
     """Bytes that ``candidate`` adds per character to the compressed size of a line break."""
-    primer = (identifiers + around).encode("utf-8", "replace")
+    primer = (identifiers + identifiers.title() + around).encode("utf-8", "replace")  # names join words with capitals
     size = _compressed_size(b"\n" + candidate.encode(), primer) - _compressed_size(b"\n", primer)
     return size / len(candidate)
 
