@@ -273,14 +273,16 @@ FIT_SCHEMA = T.StructType(
 )
 
 
+FIT_PARTITIONS = 200
+
+
 def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values("return_interval")
     huc = pdf["huc"].iloc[0]
     n = len(pdf)
     ri = pdf["return_interval"].to_numpy(float)
     depth = pdf["depth"].to_numpy(float)
-    weights = np.append(1.0 / ri[:-1] - 1.0 / ri[1:], 1.0 / ri[-1])
-    a = float(np.sum(weights * depth))
+    a = float(pdf["a"].iloc[0])
     if n < 3 or not np.isfinite(a) or a == 0:
         return pd.DataFrame([[huc, None, None, None, None, None, n]], columns=[f.name for f in FIT_SCHEMA])
     p, e, at_bound = fit_basin(ri, depth, float(pdf["pmp"].iloc[0]), float(pdf["atom_prob"].iloc[0]), a)
@@ -292,4 +294,6 @@ def fit_gev_curves(frequency: DataFrame, atlas: DataFrame) -> DataFrame:
     """Per basin with a pmp: the bounded parameters minimizing the relative return-period error."""
     params = small_side(atlas.where(F.col("pmp").isNotNull()).select("huc", "pmp", "atom_prob"))
     rows = frequency_rows(frequency).select("huc", "return_interval", "depth").join(params, "huc")
-    return rows.groupBy("huc").applyInPandas(_fit_group, FIT_SCHEMA)
+    rows = rows.join(gev_initial_guess(frequency).select("huc", "a"), "huc")
+    # Few rows, but half a second of work for each basin: a fixed number of partitions keeps them from sharing a task.
+    return rows.repartition(FIT_PARTITIONS, "huc").groupBy("huc").applyInPandas(_fit_group, FIT_SCHEMA)

@@ -167,10 +167,12 @@ def pack_tiles(cells: DataFrame, tile_size: int = 64, layers=ALL_LAYERS) -> Data
 
     Edge tiles are clipped to the basin.  Each layer becomes a row-major
     array in which NULL and NaN stay in their slots.  The grouping key is
-    the tile, so one group holds at most ``tile_size``² cells.
+    the tile, so one group holds at most ``tile_size``² cells.  Cells without a
+    position, as in a basin that lacks its first tile, are left out.
     """
     if not 1 <= tile_size <= 256:
         raise ValueError("tile size must be between 1 and 256")
+    cells = cells.where(F.col("row").isNotNull() & F.col("col").isNotNull())
     t = F.lit(tile_size).cast("bigint")
     i = F.floor(F.col("row") / t)
     j = F.floor(F.col("col") / t)
@@ -205,9 +207,10 @@ def _field(name: str):
 def layer_grid(cells: DataFrame, layer: str = "twi") -> DataFrame:
     """One row per basin row: the layer's values in column order, as doubles.
 
-    Groups by ``(huc, row)``, so one group holds a single raster row.
+    Groups by ``(huc, row)``, so one group holds a single raster row.  Cells
+    without a position are left out.
     """
-    grouped = cells.groupBy("huc", "row").agg(
+    grouped = cells.where(F.col("row").isNotNull()).groupBy("huc", "row").agg(
         F.array_sort(F.collect_list(F.struct(F.col("col").alias("c"), F.col(layer).cast("double").alias("v")))).alias(
             "vs"
         )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basinflow.layers import ALL_LAYERS, DATA_LAYERS
 from basinflow.operators import features as feat
 from basinflow.operators import raster, validation
-from basinflow.session import artifact_dir, small_side, work_dir
+from basinflow.session import artifact_dir, path_exists, small_side, work_dir
 from basinflow.sources import sinks
 from basinflow.sources.tables import TILES, read_table
 from basinflow.sources.tiles import KEY, current_tiles, latest_version, scan_tiles
@@ -113,15 +113,8 @@ def published_tiles(spark: SparkSession, table_dir: str) -> DataFrame:
 def missing_partitions(spark: SparkSession, boundaries: DataFrame, table_dir: str) -> DataFrame:
     """Basins of ``boundaries`` whose ``huc=<code>`` folder is absent under ``table_dir``."""
     root = table_dir.rstrip("/")
-    try:
-        present = (
-            sinks.file_manifest(spark, root, "parquet")
-            .select(F.regexp_extract("path", r"/huc=([^/]+)/", 1).alias("huc"))
-            .where(F.col("huc") != "")
-            .distinct()
-        )
-    except Exception:
-        present = spark.createDataFrame([], "huc string")
+    folders = sinks.subfolders(spark, root) if path_exists(spark, root) else []
+    present = spark.createDataFrame([(f.removeprefix("huc="),) for f in folders if f.startswith("huc=")], "huc string")
     expected = boundaries.select("huc").distinct()
     missing = expected.join(small_side(present), "huc", "left_anti")
     return missing.select("huc", F.concat(F.lit(root + "/huc="), F.col("huc")).alias("expected_path"))

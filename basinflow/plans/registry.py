@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from basinflow.operators import registry as reg
-from basinflow.session import checkpoint, work_dir
+from basinflow.session import artifact_dir, checkpoint, path_exists
 from basinflow.sources.tables import REGISTRY, read_table
 
 
@@ -32,9 +32,15 @@ def register_best_models(
     The registry lives in ``registry_dir`` (a Parquet table); when the
     folder has no table yet it starts from the registry under ``root``.
     New versions are appended, so a rerun finds its own versions and
-    registers nothing new.
+    registers nothing new.  Without ``registry_dir`` the given registry decides,
+    and new versions are kept in one folder per input, each appended once.
     """
-    registry_dir = registry_dir or work_dir(spark, "registry")
+    if registry_dir is None:
+        added = artifact_dir(spark, root, "registry", prefix, metric.replace(" ", "_"))
+        decisions, new_rows = reg.register_best_models(read_table(spark, root, "runs"), read_table(spark, root, "registry"), prefix, metric)
+        if not path_exists(spark, f"{added}/_SUCCESS"):
+            new_rows.write.mode("overwrite").parquet(added)
+        return decisions
     try:
         registry = spark.read.schema(REGISTRY).parquet(registry_dir)
         registry.limit(1).count()

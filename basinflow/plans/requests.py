@@ -64,7 +64,7 @@ def basin_boundary(spark: SparkSession, root: str) -> DataFrame:
     codes = _named_basins(spark, root).select("huc").distinct()
     bounds = read_table(spark, root, "boundaries").select("huc", "epsg", "rings")
     joined = codes.join(bounds, "huc", "left")
-    valid = F.col("huc").rlike("^[0-9]{12}$")
+    valid = F.col("huc").rlike(r"^[0-9]{12}\z")
     status = (
         F.when(~valid, F.lit("invalid")).when(F.col("rings").isNull(), F.lit("unknown")).otherwise(F.lit("found"))
     )

@@ -9,6 +9,8 @@ inputs instead of refitting it.
 
 from __future__ import annotations
 
+import hashlib
+import json
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
@@ -202,8 +204,11 @@ RUNS_SCHEMA = (
 )
 
 
-def bank_dir(spark: SparkSession, root: str, meta: dict) -> str:
-    return artifact_dir(spark, root, "model_bank", meta["name"], f"v{meta['version']}")
+def bank_dir(spark: SparkSession, root: str, meta: dict, params: dict | None = None, top_num: int = 7, seed: int = 1) -> str:
+    """Folder of a model bank; every setting that changes the models is part of its name."""
+    settings = json.dumps({**models.DEFAULT_PARAMS, **(params or {}), "top_num": top_num, "seed": seed}, sort_keys=True)
+    key = hashlib.sha1(settings.encode()).hexdigest()[:16]
+    return artifact_dir(spark, root, "model_bank", meta["name"], f"v{meta['version']}", key)
 
 
 def model_path(bank: str, depth: int) -> str:
@@ -216,7 +221,7 @@ def train_model_bank(
 ) -> DataFrame:
     """Train one flash classifier per runoff depth 1 to 10, log each fit and save the bank."""
     df, meta = training_table(spark, root, "flash_data")
-    bank = bank_dir(spark, root, meta)
+    bank = bank_dir(spark, root, meta, params, top_num, seed)
     if not path_exists(spark, f"{bank}/summary/_SUCCESS"):
         features = selected_names(spark, root, "flash_data", top_num, seed)
         cells = feat.drop_incomplete(df)

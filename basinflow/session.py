@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,14 +85,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def input_fingerprint(spark: SparkSession, root: str) -> str:
+    """A key that changes when a table under ``root`` gets other files."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    tables = [(s.getPath().getName(), s.getModificationTime(), fs.getContentSummary(s.getPath()).getLength()) for s in fs.listStatus(path)]
+    return hashlib.sha1(repr([root.rstrip("/"), *sorted(tables)]).encode()).hexdigest()[:16]
+
+
 def artifact_dir(spark: SparkSession, root: str, *parts) -> str:
     """Folder for artifacts (selections, model banks) derived from the tables at ``root``.
 
-    Artifacts are keyed by the input folder and by the parts given (for
-    example a dataset version), so jobs that need a fitted model reuse the
-    one already trained from the same inputs instead of refitting it.
+    Artifacts are keyed by the input folder, the state of its tables and the
+    parts given (for example a dataset version), so jobs that need a fitted
+    model reuse the one already trained from the same inputs, and never one
+    from tables that have changed since.
     """
-    import hashlib
-
-    key = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16]
-    return "/".join([shared_dir(spark), "basinflow", "artifacts", ARTIFACT_LAYOUT, key, *[str(p) for p in parts]])
+    return "/".join([shared_dir(spark), "basinflow", "artifacts", ARTIFACT_LAYOUT, input_fingerprint(spark, root), *[str(p) for p in parts]])

@@ -42,3 +42,10 @@ def file_manifest(spark: SparkSession, path: str, extension: str, recursive: boo
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     return reader.load(path).select("path", "length")
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path``; an error if ``path`` does not exist."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory()]
