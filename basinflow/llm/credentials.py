@@ -30,6 +30,7 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 SENSITIVE = re.compile(r"pass|pwd|secret|token|key|auth|credential|bearer|private|signature", re.IGNORECASE | re.ASCII)
 CONTEXT_CHARS = 40  # how far in front of a string a sensitive word counts
 AROUND_CHARS = 2_000  # code on either side that primes the compressor
+LEAST_DIGITS = 3  # random strings have them; names end in one or two at most
 NOVELTY = 0.6  # compressed bytes a character from which a string counts as random; base64 costs 0.75
 
 IDENTIFIERS = """
@@ -75,7 +76,7 @@ def _novel(text: str, taken: list[Span]) -> Iterator[Span]:
                 break
             start, stop = seen = m.span()
             seen_to = stop
-            if any(s < stop and start < e for _, s, e in taken) or not re.search(r"[0-9]", m[0]) or not re.search(r"[A-Za-z]", m[0]):
+            if any(s < stop and start < e for _, s, e in taken) or len(re.findall("[0-9]", m[0])) < LEAST_DIGITS or m[0].isdecimal():
                 continue
             around = text[max(0, start - AROUND_CHARS) : start] + "\n" + text[stop : stop + AROUND_CHARS]
             if novelty(m[0], around) >= NOVELTY:

@@ -157,8 +157,10 @@ def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 keep.append(common * SHARE[1] >= SHARE[0] * (len(x) + len(y) - common))
             yield batch.loc[keep, ["a", "b"]]
 
-    with_x = pairs.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a")
-    with_y = with_x.join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")), "b")
+    # Few pairs are sent to the sets, rather than all sets to the pairs.
+    with_x = small_side(pairs).join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a")
+    others = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
+    with_y = with_x.join(others.join(small_side(pairs.select("b").distinct()), "b", "left_semi"), "b")
     return with_y.select("a", "b", "x", "y").mapInPandas(probe, "a long, b long")
 
 
@@ -225,7 +227,8 @@ def link_documents(documents: DataFrame) -> DataFrame:
             by_group = grouped.groupBy("shingle", "component").count()
             largest = by_group.groupBy("shingle").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
             some = grouped.join(largest, "shingle").where("component <> largest").drop("largest")
-        found = stored(_verify(_pairs(some, grouped), sets), f"links{step}")
+        pairs = stored(_pairs(some, grouped), f"pairs{step}")
+        found = stored(_verify(pairs, sets), f"links{step}")
         links = found if links is None else links.union(found)
         components = connect(links)
 
