@@ -21,7 +21,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from basinflow.functions.nodata import finite
 from basinflow.layers import ALL_LAYERS, FLASH_LAYERS
@@ -358,35 +357,64 @@ def render_layer_map(cells: DataFrame, layer: str = "twi", step: int = 4, palett
     )
     out = joined.select("huc", "out_row", "out_col", "value", norm.alias("norm"))
     color = F.least(F.floor(F.col("norm") * palette), F.lit(palette - 1)).cast("int")
-    return out.withColumn("color_index", color)
+    return out.withColumn("color_index", F.when(F.col("norm").isNotNull(), color))
+
+
+# Colours of the map: position from 0 to 1, then red, green and blue.
+PALETTE_STOPS = [
+    (0.0, (0.2, 0.2, 0.6)),
+    (0.15, (0.0, 0.6, 1.0)),
+    (0.25, (0.0, 0.8, 0.4)),
+    (0.5, (1.0, 1.0, 0.6)),
+    (0.75, (0.5, 0.36, 0.33)),
+    (1.0, (1.0, 1.0, 1.0)),
+]
 
 
 def palette_rgba(spark, size: int = 256) -> DataFrame:
-    """A terrain-like colour ramp of ``size`` entries: index to RGBA (0..255).
+    """A terrain-like colour ramp of ``size`` entries: ``color_index`` to an ``rgba`` array, each 0 to 1.
 
     Join on ``color_index`` (broadcast; the palette has ``size`` rows).
     """
-    stops = [
-        (0.0, (51, 51, 153)),
-        (0.15, (0, 153, 255)),
-        (0.25, (0, 204, 102)),
-        (0.5, (255, 255, 153)),
-        (0.75, (128, 92, 84)),
-        (1.0, (255, 255, 255)),
-    ]
+    stops = PALETTE_STOPS
     rows = []
     for k in range(size):
         t = k / max(size - 1, 1)
         for (t0, c0), (t1, c1) in zip(stops, stops[1:]):
             if t0 <= t <= t1:
-                f = (t - t0) / (t1 - t0) if t1 > t0 else 0.0
-                rgb = [int(round(a + f * (b - a))) for a, b in zip(c0, c1)]
+                f = (t - t0) / (t1 - t0)
+                rgb = [a + f * (b - a) for a, b in zip(c0, c1)]
                 break
-        rows.append((k, rgb[0], rgb[1], rgb[2], 255))
-    schema = T.StructType(
-        [T.StructField(n, T.IntegerType()) for n in ("color_index", "r", "g", "b", "a")]
-    )
-    return spark.createDataFrame(rows, schema)
+        rows.append((k, [*rgb, 1.0]))
+    return spark.createDataFrame(rows, "color_index int, rgba array<double>")
+
+
+def map_overlay(tiles: DataFrame, layer: str = "heatmap_pluvial", step: int = 4, cell_deg: float = 1 / 3600) -> DataFrame:
+    """One coloured, transparent image per basin with the bounds that place it on a web map.
+
+    The layer is put on a regular grid in degrees, every ``step``-th row and
+    column is kept, and valid values are stretched over the palette.  Cells
+    without a valid value, and basins with a single value, are transparent.
+    The image of a basin is one array, row by row from the north-west.
+    """
+    grid = reproject_raster(tiles, layer, cell_deg)
+    half = cell_deg / 2
+    bounds = grid.groupBy("huc").agg(
+        (F.min("lon") - half).alias("west"),
+        (F.min("lat") - half).alias("south"),
+        (F.max("lon") + half).alias("east"),
+        (F.max("lat") + half).alias("north"),
+    )
+    thinned = render_layer_map(grid.select("huc", F.col("t_row").alias("row"), F.col("t_col").alias("col"), "value"), "value", step)
+    coloured = thinned.join(F.broadcast(palette_rgba(grid.sparkSession)), "color_index", "left")
+    clear = F.array(*[F.lit(0.0)] * 4)
+    pixel = F.struct("out_row", "out_col", F.coalesce("rgba", clear).alias("rgba"))
+    images = coloured.groupBy("huc").agg(
+        (F.max("out_row") + 1).alias("height"),
+        (F.max("out_col") + 1).alias("width"),
+        F.flatten(F.transform(F.array_sort(F.collect_list(pixel)), lambda p: p["rgba"])).alias("rgba"),
+    )
+    return images.join(small_side(bounds), "huc").select("huc", "height", "width", "west", "south", "east", "north", "rgba")
 
 
 def reproject_raster(tiles: DataFrame, layer: str = "elevation", cell_deg: float = 1 / 3600) -> DataFrame:

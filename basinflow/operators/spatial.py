@@ -3,9 +3,10 @@
 Lookup is a grid-bucket equi-join: each basin's bounding box is spread over
 the cells of a coarse degree grid, each point falls in one grid cell, and
 the join on the grid cell yields a handful of candidate basins per point.
-Candidates are filtered by bounding box and then by the even-odd ray test on
-the rings.  No cross join is needed, and the basin side (a few rows per
-basin) is broadcast when its size is proven small.
+Candidates are filtered by bounding box, and only then meet the outlines for
+the even-odd ray test.  No cross join is needed.  The grid side holds codes and
+boxes alone and is broadcast when its size is proven small; outlines are not
+marked for broadcast.
 """
 
 from __future__ import annotations
@@ -38,14 +39,14 @@ def valid_lonlat(lon="longitude", lat="latitude") -> F.Column:
 
 
 def basin_grid_cells(boundaries_4326: DataFrame, grid: float = GRID_DEG) -> DataFrame:
-    """``(gx, gy, huc, bbox, rings)``: every grid cell that a basin's bounding box touches."""
-    boxed = boundaries_4326.select("huc", "rings", ring_bbox(F.col("rings")).alias("bb"))
+    """``(huc, bb, gx, gy)``: every grid cell that a basin's bounding box touches."""
+    boxed = boundaries_4326.select("huc", ring_bbox(F.col("rings")).alias("bb"))
     gx0 = F.floor(F.col("bb.min_x") / grid).cast("bigint")
     gx1 = F.floor(F.col("bb.max_x") / grid).cast("bigint")
     gy0 = F.floor(F.col("bb.min_y") / grid).cast("bigint")
     gy1 = F.floor(F.col("bb.max_y") / grid).cast("bigint")
-    cells = boxed.select("huc", "rings", "bb", F.explode(F.sequence(gx0, gx1)).alias("gx"), gy0.alias("gy0"), gy1.alias("gy1"))
-    return cells.select("huc", "rings", "bb", "gx", F.explode(F.sequence(F.col("gy0"), F.col("gy1"))).alias("gy"))
+    cells = boxed.select("huc", "bb", F.explode(F.sequence(gx0, gx1)).alias("gx"), gy0.alias("gy0"), gy1.alias("gy1"))
+    return cells.select("huc", "bb", "gx", F.explode(F.sequence(F.col("gy0"), F.col("gy1"))).alias("gy"))
 
 
 def locate_points(points: DataFrame, boundaries: DataFrame, grid: float = GRID_DEG) -> DataFrame:
@@ -69,7 +70,8 @@ def locate_points(points: DataFrame, boundaries: DataFrame, grid: float = GRID_D
         & (F.col("py") >= F.col("bb.min_y"))
         & (F.col("py") <= F.col("bb.max_y"))
     )
-    inside = cand.where(point_in_rings(F.col("rings"), F.col("px"), F.col("py")))
+    outlined = cand.select("point_id", "px", "py", "huc").join(b4326.select("huc", "rings"), "huc")
+    inside = outlined.where(point_in_rings(F.col("rings"), F.col("px"), F.col("py")))
     hits = inside.groupBy("point_id").agg(F.min("huc").alias("huc"))
     joined = points.select("point_id", valid_lonlat().alias("_ok")).join(hits, "point_id", "left")
     status = F.when(~F.col("_ok"), F.lit("invalid")).when(F.col("huc").isNotNull(), F.lit("found")).otherwise(
@@ -91,11 +93,29 @@ def point_features(points: DataFrame) -> DataFrame:
 
 
 def boundary_features(boundaries: DataFrame) -> DataFrame:
-    """GeoJSON Polygon feature per basin boundary, in its own coordinate system."""
-    coords = F.transform("rings", lambda ring: F.transform(ring, lambda p: F.array(p["x"], p["y"])))
-    feature = F.struct(
-        F.lit("Feature").alias("type"),
-        F.struct(F.lit("Polygon").alias("type"), coords.alias("coordinates")).alias("geometry"),
-        F.struct("huc", "name", "epsg").alias("properties"),
+    """GeoJSON feature per basin outline, in its own coordinate system: ``huc, epsg, feature``.
+
+    One ring gives a Polygon, several a MultiPolygon with a polygon per ring, none a null geometry.
+    """
+    rings = F.transform("rings", lambda ring: F.transform(ring, lambda p: F.array(p["x"], p["y"])))
+    properties = F.struct("huc", "name", "area_km2").alias("properties")
+
+    def feature(geometry):
+        parts = F.struct(F.lit("Feature").alias("type"), properties, geometry.alias("geometry"))
+        return F.to_json(parts, {"ignoreNullFields": "false"})
+
+    def shape(kind, coordinates):
+        return F.struct(F.lit(kind).alias("type"), coordinates.alias("coordinates"))
+
+    text = (
+        F.when(F.size("rings") == 1, feature(shape("Polygon", rings)))
+        .when(F.size("rings") > 1, feature(shape("MultiPolygon", F.transform(rings, lambda ring: F.array(ring)))))
+        .otherwise(feature(F.lit(None).cast("string")))
     )
-    return boundaries.select("huc", F.to_json(feature, {"ignoreNullFields": "false"}).alias("feature"))
+    return boundaries.select("huc", "epsg", text.alias("feature"))
+
+
+def feature_documents(features: DataFrame) -> DataFrame:
+    """A whole GeoJSON document per feature that names its coordinate system: ``huc, document``."""
+    head = F.lit('{"type":"FeatureCollection","crs":{"type":"name","properties":{"name":"urn:ogc:def:crs:EPSG::')
+    return features.select("huc", F.concat(head, "epsg", F.lit('"}},"features":['), "feature", F.lit("]}")).alias("document"))

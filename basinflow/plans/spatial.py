@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basinflow.operators import spatial
-from basinflow.session import work_dir
+from basinflow.session import path_exists, work_dir
 from basinflow.sources import sinks
 from basinflow.sources.tables import POINTS, read_table
 
@@ -39,6 +39,21 @@ def write_geojson(spark: SparkSession, root: str, out_dir: str | None = None) ->
     return features
 
 
+def boundary_geojson(
+    spark: SparkSession, root: str, target_epsg: int = 4326, out_dir: str | None = None, overwrite: bool = False
+) -> DataFrame:
+    """Every basin outline as a GeoJSON feature in a coordinate system, written as one document per basin."""
+    boundaries = read_table(spark, root, "boundaries")
+    shapes = spatial.reproject_boundaries(boundaries, target_epsg)
+    features = spatial.boundary_features(shapes.join(boundaries.select("huc", "name", "area_km2"), "huc"))
+    out = out_dir or work_dir(spark, "boundary_geojson")
+    if not overwrite and path_exists(spark, out):
+        log.warning("outlines exist at %s; skipped writing (pass overwrite=True to replace them)", out)
+    else:
+        spatial.feature_documents(features).write.mode("overwrite").partitionBy("huc").text(out)
+    return features
+
+
 def write_table(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Three writes into one new folder showing the keep-unless-overwrite rule.
 

@@ -173,6 +173,11 @@ def render_layer_map(spark: SparkSession, root: str, layer: str = "twi", step: i
     return raster.render_layer_map(expand_tiles(spark, root, [layer]), layer, step, palette)
 
 
+def map_overlay(spark: SparkSession, root: str, layer: str = "heatmap_pluvial", step: int = 4) -> DataFrame:
+    """A coloured map image of a layer per basin, with its bounds in degrees."""
+    return raster.map_overlay(tile_source.current_tiles(spark, root), layer, step)
+
+
 def reproject_raster(spark: SparkSession, root: str, layer: str = "elevation", cell_deg: float = 1 / 3600):
     """A layer resampled onto a regular EPSG:4326 grid by nearest containing cell."""
     return raster.reproject_raster(current(spark, root), layer, cell_deg)

@@ -12,12 +12,10 @@ from basinflow.layers import FLASH_LAYERS
 from basinflow.operators import features as feat
 
 
-def test_return_interval_label_literal_case(spark):
-    df = spark.createDataFrame([(v,) for v in [0.1, 0.005, 0.2, 0.05, 0.21]], "heatmap_pluvial double")
-    got = [r[0] for r in df.select(feat.return_interval_label("heatmap_pluvial", 10)).collect()]
-    assert got == ["0", "0", "1", "0", "1"]
-    other = df.withColumnRenamed("heatmap_pluvial", "test")
-    assert [r[0] for r in other.select(feat.return_interval_label("test", 10)).collect()] == got
+def test_return_interval_label_is_strictly_above_the_yearly_chance(spark):
+    df = spark.createDataFrame([(v,) for v in [0.02, 0.039, 0.04, 0.041, 0.9, 0.0]], "heat double")
+    assert [r[0] for r in df.select(feat.return_interval_label("heat", 25)).collect()] == ["0", "0", "0", "1", "1", "0"]
+    assert [r[0] for r in df.select(feat.return_interval_label("heat", 2)).collect()] == ["0", "0", "0", "0", "1", "0"]
 
 
 def test_labels_treat_null_and_nan_as_dry(spark):
@@ -27,12 +25,11 @@ def test_labels_treat_null_and_nan_as_dry(spark):
     assert [r[0] for r in runoff.select(feat.runoff_label("threshold_runoff", 4)).collect()] == [0, 0, 1, 0]
 
 
-def test_interactions_and_squares_literal_case(spark):
-    df = spark.createDataFrame([(0.1 * (i + 1), i) for i in range(5)], "a double, b bigint")
-    out = feat.squares(feat.interactions(df, ["a", "b"]), ["a", "b"]).collect()
-    assert [r["a_b"] for r in out] == pytest.approx([0.0, 0.2, 0.6, 1.2, 2.0], rel=1e-6)
-    assert [r["a_2"] for r in out] == pytest.approx([0.01, 0.04, 0.09, 0.16, 0.25], rel=1e-6)
-    assert [r["b_2"] for r in out] == pytest.approx([0, 1, 4, 9, 16])
+def test_interactions_and_squares(spark):
+    df = spark.createDataFrame([(-3.0, 0.5, 4.0), (2.5, -2.0, 0.0)], "p double, q double, r double")
+    out = feat.squares(feat.interactions(df, ["p", "q", "r"]), ["p", "r"]).collect()
+    assert [(r["p_q"], r["p_r"], r["q_r"]) for r in out] == [(-1.5, -12.0, 2.0), (-5.0, 0.0, 0.0)]
+    assert [(r["p_2"], r["r_2"]) for r in out] == [(9.0, 16.0), (6.25, 0.0)]
 
 
 def test_crossed_features_propagate_null_and_nan(spark):

@@ -100,24 +100,41 @@ def test_layer_grid_rows_in_column_order(spark, tiled):
         assert got[("020000000002", r)] == pytest.approx(line)
 
 
-def test_mask_literal_cases(spark):
-    df = spark.createDataFrame(
-        [([1, 0, 0, 0, 1], [1.0, 2.0, 3.0, 4.0, 5.0]), ([1, 0, 0, 0, 1], [0.0] * 5)], "m array<int>, v array<double>"
-    )
-    out = [r[0] for r in df.select(raster.mask_arrays("m", "v")).collect()]
-    assert out[0][0] == 1.0 and out[0][4] == 5.0 and all(math.isnan(x) for x in out[0][1:4])
-    assert out[1][0] == 0.0 and all(math.isnan(x) for x in out[1][1:4])
-    ints = spark.createDataFrame([([1, 0, 0, 0, 1], [1, 2, 3, 4, 5])], "m array<int>, v array<int>")
-    got = ints.select(raster.mask_arrays("m", "v")).first()[0]
-    assert got[0] == 1.0 and got[4] == 5.0 and math.isnan(got[2])
+def test_mask_layer_blanks_cells_without_data_in_the_other_layer(spark):
+    rows = [("h", 0, 0, [7.5, None, float("nan"), 0.0], [10.0, 20.0, 30.0, None])]
+    df = spark.createDataFrame(rows, "huc string, idx_0 int, idx_1 int, twi array<float>, elevation array<float>")
+    got = raster.mask_layer(df).first()
+    assert got["mask"] == [1, 0, 0, 1]
+    assert got.masked[0] == 10.0 and math.isnan(got.masked[1]) and math.isnan(got.masked[2]) and got.masked[3] is None
 
 
 def test_mask_rejects_unequal_lengths(spark):
-    df = spark.createDataFrame([([1] * 8, [1.0, 2.0, 3.0, 4.0, 5.0])], "m array<int>, v array<double>")
+    df = spark.createDataFrame([([0, 1], [3, 6, 9])], "m array<int>, v array<int>")
     with pytest.raises(Exception, match="unequal"):
         df.select(raster.mask_arrays("m", "v")).collect()
 
 
+def test_reprojected_cells_take_the_cell_that_contains_them(spark):
+    # A tile of 2 x 3 cells of 0.01 degrees, put on a grid of half that size.
+    rows = [("h", 0, 0, [2, 3], [40.0, 40.02], [-100.0, -99.97], "EPSG:4326", [1.0, 2.0, 3.0, 4.0, None, 6.0])]
+    schema = "huc string, idx_0 int, idx_1 int, dims array<int>, lat array<double>, long array<double>, crs string, elevation array<float>"
+    tiles = spark.createDataFrame(rows, schema)
+    got = {(r.t_row, r.t_col): r.value for r in raster.reproject_raster(tiles, cell_deg=0.005).collect()}
+    source = [[1.0, 2.0, 3.0], [4.0, None, 6.0]]
+    assert got == {(r, c): source[r // 2][c // 2] for r in range(4) for c in range(6)}
+
+
+def test_map_overlay_colours_valid_cells_and_leaves_others_clear(spark):
+    rows = [("h", 0, 0, [1, 3], [40.0, 40.01], [-100.0, -99.97], "EPSG:4326", [1.0, None, 5.0])]
+    rows += [("flat", 0, 0, [1, 1], [40.0, 40.01], [-100.0, -99.99], "EPSG:4326", [2.0])]
+    schema = "huc string, idx_0 int, idx_1 int, dims array<int>, lat array<double>, long array<double>, crs string, twi array<float>"
+    got = {r.huc: r for r in raster.map_overlay(spark.createDataFrame(rows, schema), "twi", 1, 0.01).collect()}
+    assert (got["h"].height, got["h"].width) == (1, 3)
+    assert got["h"].rgba == pytest.approx([0.2, 0.2, 0.6, 1, 0, 0, 0, 0, 1, 1, 1, 1])
+    assert (got["h"].west, got["h"].south, got["h"].east, got["h"].north) == pytest.approx((-100.0, 40.0, -99.97, 40.01))
+    assert got["flat"].rgba == [0.0] * 4
+
+
 def test_cell_coordinates_are_cell_centres(spark, tiled):
     root, _ = tiled
     coords = raster.cell_coordinates(current_tiles(spark, root)).where(F.col("huc") == "020000000002")

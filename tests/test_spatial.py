@@ -80,3 +80,19 @@ def test_point_features_keep_nulls(spark):
     f = json.loads(rows[0].feature)
     assert f == {"type": "Feature", "geometry": {"type": "Point", "coordinates": [20.0, 10.0]},
                  "properties": {"point_id": 1, "name": None, "country": "US"}}
+
+
+def test_outline_features_follow_the_number_of_rings(spark):
+    import json
+
+    ring = [{"x": 1.0, "y": 2.0}, {"x": 3.0, "y": 2.0}, {"x": 1.0, "y": 2.0}]
+    rows = [("001", "Say \"hi\"", "00", 4326, [ring], 1.5), ("002", None, "00", 4326, [ring, ring], None), ("003", "C", "00", 4326, [], None)]
+    features = spatial.boundary_features(spark.createDataFrame(rows, BOUNDARIES))
+    got = {r.huc: json.loads(r.feature) for r in features.collect()}
+    line = [[1.0, 2.0], [3.0, 2.0], [1.0, 2.0]]
+    assert got["001"] == {"type": "Feature", "properties": {"huc": "001", "name": 'Say "hi"', "area_km2": 1.5},
+                          "geometry": {"type": "Polygon", "coordinates": [line]}}
+    assert got["002"]["geometry"] == {"type": "MultiPolygon", "coordinates": [[line], [line]]}
+    assert got["002"]["properties"]["name"] is None and got["003"]["geometry"] is None
+    document = json.loads(spatial.feature_documents(features.where("huc = '003'")).first().document)
+    assert document["crs"]["properties"]["name"].endswith("EPSG::4326") and document["features"] == [got["003"]]
