@@ -6,10 +6,11 @@ are put aside.  Only those short lists are built and merged; the shuffle does
 the merging.  The long lists are never built: a candidate is looked up in them
 by binary search in its own sorted shingles.
 
-Every list is searched with hubs: members are compared with one of them, what
-links is joined, and only members that are still apart are compared with the
-rest.  A group of near copies therefore costs about as many comparisons as it
-has members, and no link between two groups is lost.
+Every list is searched with hubs: one member of each list is its hub, a set is
+compared with the few hubs that it meets most often, and what links is joined.
+Only members that are still apart are then compared with the rest.  A group of
+near copies therefore costs about as many comparisons as it has members, and no
+link between two groups is lost.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -31,6 +32,7 @@ SHARE = (80, 100)  # least intersection over union, as a fraction
 BUCKETS = 2**22  # counters that estimate how often a shingle occurs
 BLOCKS = 64  # parts in which the counters are added up
 HUB_ROUNDS = 2
+HUBS = 3  # hubs that a set is compared with in one round
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -164,13 +166,21 @@ def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return with_y.select("a", "b", "x", "y").mapInPandas(probe, "a long, b long")
 
 
-def _pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Distinct pairs of sets that share a list, lie in different groups and have sizes that allow a link."""
+def _meetings(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Each time that two sets (x, y) share a list, lie in different groups and have sizes that allow a link."""
     joined = left.alias("l").join(right.alias("r"), "shingle").where("l.component <> r.component")
     n, m = F.col("l.n"), F.col("r.n")
-    fits = F.least(n, m) >= _needed(n, m)
-    a, b = F.col("l.set_id"), F.col("r.set_id")
-    return joined.where(fits).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+    return joined.where(F.least(n, m) >= _needed(n, m)).select(F.col("l.set_id").alias("x"), F.col("r.set_id").alias("y"))
+
+
+def _closest(meetings: DataFrame) -> DataFrame:
+    """For each set y the hubs x that it meets most often."""
+    often = Window.partitionBy("y").orderBy(F.desc("count"), "x")
+    return meetings.groupBy("y", "x").count().withColumn("place", F.row_number().over(often)).where(F.col("place") <= HUBS)
+
+
+def _pairs(meetings: DataFrame) -> DataFrame:
+    return meetings.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
 def link_documents(documents: DataFrame) -> DataFrame:
@@ -198,8 +208,9 @@ def link_documents(documents: DataFrame) -> DataFrame:
     firsts = ids.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
 
     lists = stored(_short_lists(documents, _bucket_counts(summary)), "lists")
-    entries = lists.select(F.explode("shingles").alias("shingle"), "set_id")
-    longer = entries.groupBy("shingle").count().where("count > 1")  # copies met in several tasks count, which does no harm
+    # Both sides of the join read the same shuffle, since both use the same columns.
+    entries = lists.select(F.explode("shingles").alias("shingle"), "set_id").repartition("shingle")
+    longer = entries.groupBy("shingle").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
     entries = entries.join(longer.select("shingle"), "shingle").distinct()
     entries = stored(entries.join(lists.select("set_id", "n").distinct(), "set_id"), "entries")
 
@@ -212,7 +223,7 @@ def link_documents(documents: DataFrame) -> DataFrame:
     texts = documents.join(small_side(wanted), "doc_id").select("set_id", "text")
     sets = stored(texts.mapInPandas(full_sets, "set_id long, shingles array<long>"), "sets")
 
-    links, components = None, entries.select(F.col("set_id").alias("node"), F.col("set_id").alias("component")).limit(0)
+    tested, components = None, entries.select(F.col("set_id").alias("node"), F.col("set_id").alias("component")).limit(0)
     for step in range(HUB_ROUNDS + 1):
         grouped = entries.join(components, entries["set_id"] == components["node"], "left").select(
             "shingle", "set_id", "n", F.coalesce("component", "set_id").alias("component")
@@ -222,15 +233,16 @@ def link_documents(documents: DataFrame) -> DataFrame:
             hubs = grouped.groupBy("shingle").agg(
                 F.min_by(member, F.xxhash64("set_id", F.lit(step))).alias("hub"), F.min("component").alias("low"), F.max("component").alias("high")
             )
-            some = hubs.where("low <> high").select("shingle", "hub.*")
+            meetings = _closest(_meetings(hubs.where("low <> high").select("shingle", "hub.*"), grouped))
         else:  # whatever is not in the largest group of its list meets the whole list
             by_group = grouped.groupBy("shingle", "component").count()
             largest = by_group.groupBy("shingle").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
-            some = grouped.join(largest, "shingle").where("component <> largest").drop("largest")
-        pairs = stored(_pairs(some, grouped), f"pairs{step}")
+            meetings = _meetings(grouped.join(largest, "shingle").where("component <> largest").drop("largest"), grouped)
+        pairs = _pairs(meetings)
+        pairs = stored(pairs.join(tested, ["a", "b"], "left_anti") if tested is not None else pairs, f"pairs{step}")
+        tested = pairs if tested is None else tested.union(pairs)
         found = stored(_verify(pairs, sets), f"links{step}")
-        links = found if links is None else links.union(found)
-        components = connect(links)
+        components = connect(components.toDF("a", "b").union(found))
 
     component = F.coalesce("component", "set_id").alias("component")
     nodes = firsts.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").select("set_id", "doc_id", component)
