@@ -1,9 +1,10 @@
-"""Substring dedup by content-defined chunks.
+"""Substring dedup by word windows.
 
-A gear hash rolls over the bytes of a text, and a chunk ends where the hash
-meets a condition.  Ends depend on the last few bytes only, so an insertion
-shifts the chunks near it and leaves all others alone.  Chunks with equal
-digests in different documents are repeats; neighbours are joined to passages.
+A passage is repeated when all its windows of 50 words are, so passages are
+found by counting windows.  Few windows are looked at: each has a fingerprint,
+the least hash of the shorter runs of words within it, which neighbours mostly
+have in common.  Only windows whose fingerprint occurs in another document are
+digested and counted one by one.
 """
 
 from __future__ import annotations
@@ -16,86 +17,132 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from basinflow.llm.batches import small
 from basinflow.session import work_dir
 
-MASK_BITS = 5  # bits that have to be zero at an end: one byte in 32
-LEAST_BYTES = 24  # an end this close to another possible end before it does not count
-LEAST_WORDS = 30  # words that a repeated passage has at least, without the parts of chunks at its edges
+LEAST_WORDS = 50  # words that a repeated passage has at least
 
-CHUNK_TYPE = "doc_id long, start int, end int, words int, digest_a long, digest_b long"
+WINDOW_TYPE = "doc_id long, fingerprint long, at int, start int, end int, digest_a long, digest_b long"
 
-# One random number for each byte, always the same ones.
-GEAR = np.random.default_rng(20).integers(0, 2**16, 256).astype(np.uint16)
+# One random number for each byte, always the same ones, and an odd factor with its inverse modulo 2**64.
+BYTES = np.random.default_rng(20).integers(0, 2**64, 256, np.uint64)
+FACTOR = 0x9E3779B97F4A7C15
+INVERSE = pow(FACTOR, -1, 2**64)
 
 
-def gear_hashes(data: np.ndarray) -> np.ndarray:
-    """The 16-bit gear hash at each byte: twice the hash before plus the number of the byte.
+def _powers(base: int, n: int) -> np.ndarray:
+    return np.multiply.accumulate(np.full(n, base, np.uint64))
 
-    After 16 doublings a byte has left the hash, so four steps that each double
-    the number of bytes added up give every hash at once.
+
+def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes from each start to its end, whatever stands around them."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTES[data] * _powers(FACTOR, len(data)), dtype=np.uint64)])
+    return (sums[ends] - sums[starts]) * _powers(INVERSE, len(data))[starts]
+
+
+def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of each ``width`` neighbouring values."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
+
+class WordWindows:
+    """All windows of ``n_words`` words in some texts, none of which reaches from one text into another.
+
+    ``row`` is the text of each window, ``at`` its first word and ``fingerprint``
+    its fingerprint.  Words are what stands between blanks and control characters.
     """
-    h = GEAR[data]
-    for width in (1, 2, 4, 8):
-        h[width:] = h[width:] + (h[:-width] << width)
-    return h
-
-
-def cut(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Byte positions and character positions between chunks, from 0 to the length of the text."""
-    values = np.frombuffer(data, np.uint8)
-    ends = np.flatnonzero(gear_hashes(values) >> (16 - MASK_BITS) == 0) + 1
-    ends = ends[np.diff(ends, prepend=-LEAST_BYTES) >= LEAST_BYTES]
-    characters = np.append(np.flatnonzero(values & 0xC0 != 0x80), len(values))  # where each character starts
-    at = np.unique(np.concatenate([[0], np.searchsorted(characters, ends), [len(characters) - 1]]))
-    return characters[at], at
-
-
-def chunk_documents(documents: DataFrame) -> DataFrame:
-    """All chunks of all texts: place in characters, number of words, and a 128-bit digest."""
-
-    def chunk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                if not text:
-                    continue
-                data = text.encode("utf-8", "replace")
-                places, at = cut(data)
-                digests = b"".join([xxh3_128_digest(data[a:b]) for a, b in zip(places[:-1].tolist(), places[1:].tolist())])
-                blanks = np.concatenate([[0], np.cumsum(np.frombuffer(data, np.uint8) <= 32)])
-                halves = np.frombuffer(digests, "<i8").reshape(-1, 2)
-                yield pd.DataFrame(
-                    {"doc_id": doc_id, "start": at[:-1], "end": at[1:], "words": np.diff(blanks[places]), "digest_a": halves[:, 0], "digest_b": halves[:, 1]}
-                )
-
-    return documents.where("doc_id is not null").select("doc_id", "text").mapInPandas(chunk, CHUNK_TYPE)
+
+    def __init__(self, texts: list[str | None], n_words: int):
+        texts = [t or "" for t in texts]
+        self.data = "\n".join(texts).encode("utf-8", "replace")
+        values = np.frombuffer(self.data, np.uint8)
+        edges = np.flatnonzero(np.diff(values > 32, prepend=False, append=False))
+        starts, ends = edges[::2], edges[1::2]
+        characters = np.concatenate([[0], np.cumsum(values & 0xC0 != 0x80)])
+        begins = np.cumsum([0, *[len(t) + 1 for t in texts[:-1]]])
+        row = np.searchsorted(begins, characters[starts], side="right") - 1
+        n = max(0, len(starts) - n_words + 1)
+        first = np.flatnonzero(row[:n] == row[n_words - 1 :][:n])
+        self.row, self.at = row[first], first - np.searchsorted(row, row[first])
+        self.places = starts[first], ends[first + n_words - 1]
+        self.start, self.end = (characters[p] - begins[self.row] for p in self.places)
+        run = (n_words + 1) // 2
+        self.fingerprint = np.zeros(0, np.int64)
+        if len(first):
+            hashes = run_hashes(values, starts[: len(starts) - run + 1], ends[run - 1 :])
+            self.fingerprint = sliding_least(hashes, n_words - run + 1)[first].view(np.int64)
+
+    def digests(self, chosen: np.ndarray) -> np.ndarray:
+        """128-bit digests of the chosen windows, as two integers each."""
+        spans = zip(*(p[chosen].tolist() for p in self.places))
+        return np.frombuffer(b"".join([xxh3_128_digest(self.data[a:b]) for a, b in spans]), "<i8").reshape(-1, 2)
+
+
+def fingerprints(documents: DataFrame, n_words: int) -> DataFrame:
+    """The fingerprints of the windows of each text, neighbours with the same one taken together."""
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in small(batches):
+            windows = WordWindows(batch["text"].tolist(), n_words)
+            new = np.diff(windows.fingerprint, prepend=0).astype(bool) | np.diff(windows.row, prepend=-1).astype(bool)
+            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[windows.row[new]], "fingerprint": windows.fingerprint[new]})
+
+    return documents.mapInPandas(find, "doc_id long, fingerprint long")
+
+
+def digest_windows(documents: DataFrame, n_words: int) -> DataFrame:
+    """Place and digest of the windows of each text whose fingerprint is among those in its column ``shared``."""
+
+    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in small(batches):
+            windows = WordWindows(batch["text"].tolist(), n_words)
+            # Fingerprints of the whole batch: one of another text only adds a window to be counted.
+            chosen = np.flatnonzero(np.isin(windows.fingerprint, np.concatenate(batch["shared"].tolist())))
+            halves = windows.digests(chosen)
+            places = {"fingerprint": windows.fingerprint[chosen], "at": windows.at[chosen], "start": windows.start[chosen], "end": windows.end[chosen]}
+            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[windows.row[chosen]], **places, "digest_a": halves[:, 0], "digest_b": halves[:, 1]})
+
+    return documents.mapInPandas(digest, WINDOW_TYPE)
 
 
 def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """Passages that occur in more than one document, one row for each occurrence.
 
     Columns: doc_id; start and end in characters; n_words; first_doc_id, the
-    smallest doc_id that holds a part of the passage.  The copy in that document
-    is the one to keep.  Chunks that a passage shares only in part are left out
-    at its edges, so passages of 50 words and more are found although
-    ``least_words`` is smaller.  Null and empty texts have no passages, and
-    repeats within one document alone are not reported.
+    smallest doc_id that holds the passage.  The copy in that document is the one
+    to keep.  Every passage of ``least_words`` whole words and more is found, with
+    the blanks between them alike.  Where a passage goes on in fewer documents
+    than it began in, the longer one has a row of its own, which overlaps the
+    other.  Null and empty texts have no passages, and repeats within one document
+    alone are not reported.
     """
-    spark = documents.sparkSession
-    path = work_dir(spark, "chunks")
-    chunk_documents(documents).write.parquet(path)
-    chunks = spark.read.parquet(path)
-    digest = ["digest_a", "digest_b"]
-    found = chunks.groupBy(*digest).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    shared = chunks.join(found.drop("last"), digest)
-    in_order = Window.partitionBy("doc_id").orderBy("start")
-    opens = (F.col("start") != F.lag("end", 1, -1).over(in_order)).cast("int")
-    passages = shared.select("doc_id", "start", "end", "words", "first", opens.alias("opens"))
-    passages = passages.withColumn("passage", F.sum("opens").over(in_order)).groupBy("doc_id", "passage")
-    return (
-        passages.agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("n_words"), F.min("first").alias("first_doc_id"))
-        .where(F.col("n_words") >= least_words)
-        .drop("passage")
-    )
+    texts = documents.where("doc_id is not null").select("doc_id", "text")
+    path = work_dir(documents.sparkSession, "fingerprints")
+    fingerprints(texts, least_words).write.parquet(path)
+    known = documents.sparkSession.read.parquet(path)
+    shared = known.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    shared = known.join(shared, "fingerprint").groupBy("doc_id").agg(F.collect_set("fingerprint").alias("shared"))
+
+    # Equal windows have equal fingerprints, and so do most neighbours: dealt out by fingerprint, both meet in one task.
+    windows = digest_windows(texts.join(shared, "doc_id"), least_words).repartition("fingerprint")
+    alike = Window.partitionBy("fingerprint", "digest_a", "digest_b")
+    first = F.min(F.struct("doc_id", "at")).over(alike)
+    found = windows.select("*", first.alias("first"), F.max("doc_id").over(alike).alias("last_doc_id")).where("first.doc_id < last_doc_id")
+
+    # Windows that overlap are one passage if they lie at the same distance in the first document, too.
+    line = ["doc_id", F.col("first.doc_id").alias("first_doc_id"), (F.col("first.at") - F.col("at")).alias("distance")]
+    extent = [F.min("start").alias("start"), F.max("end").alias("end"), F.min("at").alias("at"), F.max("last").alias("last")]
+    parts = found.withColumn("last", F.col("at")).groupBy("fingerprint", *line, F.floor(F.col("at") / least_words)).agg(*extent)
+    in_order = Window.partitionBy("doc_id", "first_doc_id", "distance").orderBy("at")
+    before = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(F.col("at") - before < least_words, 0).otherwise(1)
+    passages = parts.withColumn("opens", opens).withColumn("passage", F.sum("opens").over(in_order))
+    n_words = (F.col("last") - F.col("at") + least_words).alias("n_words")
+    return passages.groupBy("doc_id", "first_doc_id", "distance", "passage").agg(*extent).select("doc_id", "start", "end", n_words, "first_doc_id")
 
 
 def drop_repeats(documents: DataFrame) -> DataFrame:

@@ -73,6 +73,16 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert kept[0] == texts[0] and kept[2] == texts[2] and kept[3] is None and len(kept[1]) < len(texts[1]) - 250
 
 
+def test_every_repeat_of_fifty_words_is_found(spark):
+    rng = np.random.default_rng(4)
+    text = lambda n: " ".join("".join(rng.choice(list("abcdefghé"), rng.integers(1, 9))) for _ in range(n))
+    passages = [text(50) for _ in range(60)]
+    texts = [f"{text(20)} {p} {text(20)}" for p in passages * 2] + [f"{text(9)} {' '.join(p.split()[:49])} {text(9)}" for p in passages]
+    found = chunks.repeated_passages(documents(spark, texts)).collect()
+    want = [(i, passages[i % 60], 50, i % 60) for i in range(120)]
+    assert sorted((r.doc_id, texts[r.doc_id][r.start : r.end], r.n_words, r.first_doc_id) for r in found) == want
+
+
 def test_toxicity_is_learned(spark):
     # Made-up labels: texts that hold the word "vile" are toxic.
     rng = np.random.default_rng(5)
