@@ -153,7 +153,7 @@ def drop_repeats(documents: DataFrame) -> DataFrame:
 
     def keep_before(state, span):
         between = F.substring(F.col("text"), state["at"] + 1, span["start"] - state["at"])
-        return F.struct(F.concat(state["text"], between).alias("text"), span["end"].alias("at"))
+        return F.struct(F.concat(state["text"], between).alias("text"), F.greatest(state["at"], span["end"]).alias("at"))
 
     rest = lambda s: F.concat(s["text"], F.substring(F.col("text"), s["at"] + 1, F.length("text")))
     kept = F.coalesce(F.aggregate("spans", start, keep_before, rest), F.col("text"))

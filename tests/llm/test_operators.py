@@ -83,6 +83,17 @@ def test_every_repeat_of_fifty_words_is_found(spark):
     assert sorted((r.doc_id, texts[r.doc_id][r.start : r.end], r.n_words, r.first_doc_id) for r in found) == want
 
 
+def test_the_first_copy_of_each_part_is_kept(spark):
+    rng = np.random.default_rng(6)
+    text = lambda n: " ".join("".join(rng.choice(list("abcdefgh"), 6)) for _ in range(n))
+    begun, gone_on = text(80), text(80)
+    texts = [text(60), begun, text(60), f"{begun} {gone_on}", f"{begun} {gone_on}"]
+    for r in chunks.repeated_passages(documents(spark, texts)).collect():
+        assert texts[r.doc_id][r.start : r.end] in texts[r.first_doc_id]
+    kept = {r.doc_id: r.text.strip() for r in chunks.drop_repeats(documents(spark, texts)).collect()}
+    assert kept == {0: texts[0], 1: begun, 2: texts[2], 3: gone_on, 4: ""}
+
+
 def test_toxicity_is_learned(spark):
     # Made-up labels: texts that hold the word "vile" are toxic.
     rng = np.random.default_rng(5)
