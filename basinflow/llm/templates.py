@@ -33,7 +33,7 @@ PLACEHOLDERS = (
     (UNIT, rf"(?<=\d )(?:{'|'.join(UNITS)})\b"),
     (NUMBER, r"\d+(?:[.,]\d+)*"),
 )
-BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}\x01-\x03]+"
+BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}\x01-\x03](?<!\d[.,](?=\d))[^\p{L}\p{M}\p{N}\x01-\x03]*"  # a point or comma within a number is part of it
 
 
 def template_words(text: Column) -> Column:

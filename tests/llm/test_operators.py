@@ -61,6 +61,16 @@ def test_reworded_passages_are_found_only_when_values_are_consistent(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(0, 7), (1, 7)}
 
 
+def leaks(spark, items, texts):
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return {(r.doc_id, r.item_id) for r in templates.find_leaks(documents(spark, texts), benchmark).collect()}
+
+
+def test_numbers_with_points_and_commas_are_one_value(spark):
+    item = "every ticket costs 12.50 and the hall holds 1,250 people on a good night"
+    assert leaks(spark, [item], [item.replace("12.50", "8.75"), item.replace("1,250", "900")]) == {(0, 0), (1, 0)}
+
+
 def test_repeated_passages_are_found_and_cut(spark):
     rng = np.random.default_rng(3)
     text = lambda n: " ".join("".join(rng.choice(list("abcdefghé"), 6)) for _ in range(n))
