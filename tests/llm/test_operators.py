@@ -71,6 +71,13 @@ def test_numbers_with_points_and_commas_are_one_value(spark):
     assert leaks(spark, [item], [item.replace("12.50", "8.75"), item.replace("1,250", "900")]) == {(0, 0), (1, 0)}
 
 
+def test_passages_dense_in_values_are_found(spark):
+    items = ["mix 3 kg 4 g 5 lb 6 oz 7 ml 8 l", "we saw Anna Tom Eva Max and 3 4 5 6 at noon today"]
+    other = "mix 9 ft 8 h 7 km 2 t 1 cm 5 s"  # the same template, but only one word is the same
+    changed = items[1].replace("3 4 5 6", "9 8 7 2").replace("Eva", "Ida")
+    assert leaks(spark, items, [*items, changed, other]) == {(0, 0), (1, 1), (2, 1)}
+
+
 def test_repeated_passages_are_found_and_cut(spark):
     rng = np.random.default_rng(3)
     text = lambda n: " ".join("".join(rng.choice(list("abcdefghé"), 6)) for _ in range(n))
