@@ -33,6 +33,7 @@ UNITS = (
 # A capital within a sentence makes a name; elsewhere it may.  What stands before is looked at last, which is quicker.
 PLACEHOLDERS = (
     (NAME, r"\p{Lu}(?<=[\p{L}\d,;:] .)[\p{L}\p{M}]*"),
+    (CAPITAL, r"\p{Lu}(?<![\p{L}\p{M}\p{N}\x03].)[\p{L}\p{M}]*"),
     (UNIT, rf"(?<=\d )(?:{'|'.join(UNITS)})\b"),
     (NUMBER, r"\d+(?:[.,]\d+)*"),
 )

@@ -78,6 +78,12 @@ def test_passages_dense_in_values_are_found(spark):
     assert leaks(spark, items, [*items, changed, other]) == {(0, 0), (1, 1), (2, 1)}
 
 
+def test_names_at_the_start_of_sentences_are_values(spark):
+    item = "Tom has 5 apples. Tom buys 7 more apples. How many apples does Tom have?"
+    texts = [" ".join(["so"] * n) + ". " + item.replace("Tom", "Anna") for n in range(4)]
+    assert leaks(spark, [item], [*texts, item.lower().replace("tom", "Tom")]) == {(n, 0) for n in range(5)}
+
+
 def test_repeated_passages_are_found_and_cut(spark):
     rng = np.random.default_rng(3)
     text = lambda n: " ".join("".join(rng.choice(list("abcdefghé"), 6)) for _ in range(n))
