@@ -4,12 +4,16 @@ Three patterns find assignments, access keys and long hexadecimal strings.  A
 fourth kind, ``novel``, is found by compression: a string near a word such as
 ``key`` or ``auth`` is compressed with zstandard, primed with the code around it
 and with a dictionary of identifiers.  Ordinary names repeat what is there and
-cost few bytes; random strings cost nearly all they hold.
+cost few bytes; random strings cost nearly all they hold.  Short names cost as
+much, so strings with few digits also have to be unlike names in their letters:
+pairs of letters that identifiers rarely hold, and many changes of case.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -30,7 +34,9 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 SENSITIVE = re.compile(r"pass|pwd|secret|token|key|auth|credential|bearer|private|signature", re.IGNORECASE | re.ASCII)
 CONTEXT_CHARS = 40  # how far in front of a string a sensitive word counts
 AROUND_CHARS = 2_000  # code on either side that primes the compressor
-LEAST_DIGITS = 3  # random strings have them; names end in one or two at most
+MANY_DIGITS = 3  # names end in one or two at most
+UNLIKE_NAMES = 5.7  # bits a character from which letters are not those of a name
+UNLIKE_WORDS = 5.3  # the same for strings in small letters only, which have no changes of case
 NOVELTY = 0.6  # compressed bytes a character from which a string counts as random; base64 costs 0.75
 
 IDENTIFIERS = """
@@ -50,6 +56,12 @@ variable vector verify version void widget window worker write abcdefghijklmnopq
 0123456789 your_api_key_here changeme example xxxxxxxxxxxxxxxxxxxxxxxx
 """
 
+# How often letters follow each other in identifiers; a space stands for either end of a word.
+WORDS = [f" {word} " for word in re.findall(r"\b[a-z]{2,18}\b", IDENTIFIERS)]
+PAIRS = Counter(pair for word in WORDS for pair in zip(word, word[1:]))
+LETTERS = Counter(letter for word in WORDS for letter in word[:-1])
+PART = re.compile("[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
+
 Span = tuple[str, int, int]
 
 
@@ -65,6 +77,26 @@ def novelty(candidate: str, around: str, identifiers: str = IDENTIFIERS) -> floa
     return size / len(candidate)
 
 
+def name_bits(candidate: str) -> float:
+    """Bits a character that ``candidate`` takes if its parts are spelt like identifiers."""
+    bits = 0.0
+    for part in PART.findall(candidate):
+        bits += 2  # a part begins
+        if part.isdecimal():
+            bits += math.log2(10) * len(part)
+        else:
+            word = f" {part.lower()} "
+            bits -= sum(math.log2((PAIRS[pair] + 0.3) / (LETTERS[pair[0]] + 0.3 * 27)) for pair in zip(word, word[1:]))
+    return bits / len(candidate)
+
+
+def _may_be_random(candidate: str) -> bool:
+    """False for plain numbers and for what is spelt like a name."""
+    if len(re.findall("[0-9]", candidate)) >= MANY_DIGITS:
+        return not candidate.isdecimal()
+    return name_bits(candidate) >= (UNLIKE_WORDS if candidate.islower() else UNLIKE_NAMES)
+
+
 def _novel(text: str, taken: list[Span]) -> Iterator[Span]:
     """Incompressible strings in sensitive places that no pattern has found."""
     sensitive = sorted(m.end() for m in SENSITIVE.finditer(text))
@@ -76,7 +108,7 @@ def _novel(text: str, taken: list[Span]) -> Iterator[Span]:
                 break
             start, stop = seen = m.span()
             seen_to = stop
-            if any(s < stop and start < e for _, s, e in taken) or len(re.findall("[0-9]", m[0])) < LEAST_DIGITS or m[0].isdecimal():
+            if any(s < stop and start < e for _, s, e in taken) or not _may_be_random(m[0]):
                 continue
             around = text[max(0, start - AROUND_CHARS) : start] + "\n" + text[stop : stop + AROUND_CHARS]
             if novelty(m[0], around) >= NOVELTY:

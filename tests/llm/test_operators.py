@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import string
 
 import numpy as np
 import pytest
@@ -168,6 +169,16 @@ def test_secrets_are_found_and_redacted(spark):
     assert credentials.redact(texts[0]) == "<assign>' ok" and credentials.redact(None) is None
 
 
+@pytest.mark.parametrize("letters", [string.ascii_letters, string.ascii_lowercase, string.ascii_letters + string.digits + "+/"])
+def test_random_strings_with_few_digits_are_secrets(letters):
+    # Made-up credentials.
+    rng = np.random.default_rng(8)
+    texts = ["Authorization: Bearer " + "".join(rng.choice(list(letters), n)) for n in (16, 20, 32) for _ in range(100)]
+    assert np.mean([credentials.redact(t) == "Authorization: Bearer <novel>" for t in texts]) > 0.97
+    names = ["getAuthenticationProvider", "user_session_identifier", "defaultConnectionTimeout", "validate_certificate_path", "DocumentRepositoryFactory"]
+    assert not any(credentials.find_secrets(f"auth {name}") for name in names)
+
+
 TEXTS = ["", " ", "Hello  world", "a\n\n b   c", "naïve café — 3.14%", "日本語 です", "x" * 300, " " * 40 + "y", "👍🏽 \x00 def f(x_1): return", "The quick brown fox jumps over the lazy dog. " * 20]
 
 
