@@ -15,11 +15,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-LONGEST_PART = 400_000  # characters that the encoder sees at once; longer texts are cut after line feeds or spaces
+LONGEST_PART = 400_000  # characters that the encoder sees at once; longer texts are cut where no token can cross
 
 
 @lru_cache(maxsize=2)
@@ -33,13 +34,20 @@ def _encoding(ranks_file: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
 
 
 def _parts(text: str) -> Iterator[str]:
-    """Cut a very long text in front of a space that follows a letter, where no token can cross."""
+    """Cut a very long text in front of a space that follows a letter, or else between matches of the split pattern.
+
+    No token can cross either place.  A single match that is too long stays whole.
+    """
     at = 0
     while len(text) - at > LONGEST_PART:
         cut = text.rfind(" ", at + 1, at + LONGEST_PART)
         while cut > at and not text[cut - 1].isalpha():
             cut = text.rfind(" ", at + 1, cut)
-        cut = cut if cut > at else at + LONGEST_PART
+        if cut <= at:
+            for match in regex.finditer(SPLIT_PATTERN, text, pos=at):
+                if cut > at and match.end() > at + LONGEST_PART:
+                    break
+                cut = match.end()
         yield text[at:cut]
         at = cut
     yield text[at:]

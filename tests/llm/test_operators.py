@@ -203,6 +203,15 @@ def test_tokens_are_counted_by_field_and_line(spark):
         assert sum(r.line_tokens) == r.field_tokens[2] and len(r.line_tokens) == text[4:].count("\n") + 1
 
 
+def test_long_texts_without_spaces_are_cut_between_tokens(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        encoding, sizes = attribution._encoding(file.read())
+    texts = ["international(communication);" * 5, "internationalcommunication" * 5, "日本語です。" * 9, "12   \n\n  34's" * 9, "a b c internationalcommunications, " * 3]
+    whole = [attribution.token_starts(t, encoding, sizes).tolist() for t in texts]
+    monkeypatch.setattr(attribution, "LONGEST_PART", 17)
+    assert [attribution.token_starts(t, encoding, sizes).tolist() for t in texts] == whole
+
+
 @pytest.mark.parametrize("is_bpe", [True, False])
 def test_forward_pass_finds_the_best_pieces(is_bpe):
     with open(pieces.default_model_path(), "rb") as file:
