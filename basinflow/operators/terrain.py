@@ -1,178 +1,18 @@
-"""Terrain layers from elevation: slope, D8 flow, accumulation and stream distances.
-
-Neighbourhoods are built by scattering: every cell sends its elevation to
-itself and its eight neighbours' keys, and one grouping by target cell
-gathers at most nine values per cell.  That is one shuffle of nine small
-rows per cell, with no skew, since the key is the cell.
-
-Flow accumulation and the nearest downstream stream cell follow the D8
-pointers with pointer doubling: each round joins the cell table with itself
-on the pointer and replaces every pointer by its target's pointer, so the
-number of rounds is the base-2 logarithm of the longest flow path.  Every
-round is checkpointed to the shared folder to cut the lineage.
+"""Terrain layers of single cells, as column expressions over what ``drainage`` finds for them.
+
+A cell is a column of type struct, or a row of columns, with ``e``, ``tan_slope`` and ``acc``.  A stream is
+an entry of its ``streams``.  So the same formulas serve cell tables and the arrays of tiles.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from basinflow.functions.nodata import has_data
-from basinflow.session import checkpoint
-
 DEFAULT_SPACING_M = 30.0
 STREAM_THRESHOLDS = {"local": 100, "nonlocal": 1000}
 MIN_SLOPE = 0.001
 
-OFFSETS = [(dr, dc) for dr in (-1, 0, 1) for dc in (-1, 0, 1)]
-
-
-def elevation_cells(cells: DataFrame) -> DataFrame:
-    """``(huc, pos, row, col, e)`` of cells with an elevation and a basin position."""
-    return cells.where(has_data("elevation") & F.col("pos").isNotNull()).select(
-        "huc", "pos", "row", "col", F.col("elevation").cast("double").alias("e")
-    )
-
-
-def neighbourhoods(cells: DataFrame, h: float = DEFAULT_SPACING_M) -> DataFrame:
-    """Per cell: its elevation and the list of up to eight neighbours ``(pos, e, dist)``."""
-    offsets = F.array(*[F.struct(F.lit(dr).alias("dr"), F.lit(dc).alias("dc")) for dr, dc in OFFSETS])
-    sent = cells.select("huc", "pos", "row", "col", "e", F.explode(offsets).alias("o")).select(
-        "huc",
-        (F.col("row") + F.col("o.dr")).alias("t_row"),
-        (F.col("col") + F.col("o.dc")).alias("t_col"),
-        F.struct(
-            F.col("pos"),
-            F.col("e"),
-            ((F.col("o.dr") == 0) & (F.col("o.dc") == 0)).alias("self"),
-            (F.lit(h) * F.sqrt(F.col("o.dr") * F.col("o.dr") + F.col("o.dc") * F.col("o.dc"))).alias("dist"),
-        ).alias("n"),
-    )
-    grouped = sent.groupBy("huc", "t_row", "t_col").agg(F.collect_list("n").alias("ns"))
-    me = F.filter("ns", lambda n: n["self"])
-    return grouped.where(F.size(me) == 1).select(
-        "huc",
-        F.col("t_row").alias("row"),
-        F.col("t_col").alias("col"),
-        F.get(me, 0)["pos"].alias("pos"),
-        F.get(me, 0)["e"].alias("e"),
-        F.filter("ns", lambda n: ~n["self"]).alias("nbrs"),
-    )
-
-
-def slope_and_direction(cells: DataFrame, h: float = DEFAULT_SPACING_M) -> DataFrame:
-    """Per cell: ``tan_slope`` (steepest drop per metre, 0 without a lower neighbour) and
-    the D8 ``to_pos`` with its ``step_m``; ties go to the smallest neighbour position."""
-    nb = neighbourhoods(cells, h)
-    drops = F.transform(
-        "nbrs", lambda n: F.struct(((F.col("e") - n["e"]) / n["dist"]).alias("drop"), (-n["pos"]).alias("neg_pos"),
-                                   n["pos"].alias("pos"), n["dist"].alias("dist"))
-    )
-    best = F.array_max(drops)
-    return nb.select(
-        "huc",
-        "pos",
-        "row",
-        "col",
-        "e",
-        F.coalesce(F.greatest(best["drop"], F.lit(0.0)), F.lit(0.0)).alias("tan_slope"),
-        F.when(best["drop"] > 0, best["pos"]).alias("to_pos"),
-        F.when(best["drop"] > 0, best["dist"]).alias("step_m"),
-    )
-
-
-def flow_accumulation(flow: DataFrame, h: float = DEFAULT_SPACING_M, max_rounds: int = 64) -> DataFrame:
-    """Cells draining through each cell (itself included) and the matching area.
-
-    ``flow`` holds ``huc, pos, to_pos``.  Round k keeps, per cell, the
-    count of cells less than 2^k steps upstream and its 2^k-th downstream
-    cell; adding each cell's count to that target and doubling the pointer
-    gives round k+1.
-    """
-    state = checkpoint(
-        flow.select("huc", "pos", F.lit(1).cast("bigint").alias("acc"), F.col("to_pos").alias("q"))
-    )
-    for _ in range(max_rounds):
-        active = state.where(F.col("q").isNotNull())
-        if active.limit(1).count() == 0:
-            break
-        added = active.groupBy("huc", F.col("q").alias("pos")).agg(F.sum("acc").alias("_add"))
-        targets = state.select("huc", F.col("pos").alias("q"), F.col("q").alias("_qq"))
-        jumped = active.select("huc", "pos", "q").join(targets, ["huc", "q"]).select("huc", "pos", "_qq")
-        state = checkpoint(
-            state.join(added, ["huc", "pos"], "left")
-            .join(jumped, ["huc", "pos"], "left")
-            .select(
-                "huc",
-                "pos",
-                (F.col("acc") + F.coalesce(F.col("_add"), F.lit(0))).alias("acc"),
-                F.col("_qq").alias("q"),
-            )
-        )
-    else:
-        raise RuntimeError("flow accumulation did not converge; the flow directions may contain a cycle")
-    return state.select("huc", "pos", "acc", (F.col("acc") * F.lit(h * h)).alias("area_m2"))
-
-
-def nearest_stream(flow_acc: DataFrame, thresholds=(100, 1000), max_rounds: int = 64) -> DataFrame:
-    """First stream cell (accumulation at least the threshold) on each cell's downstream path.
-
-    ``flow_acc`` holds ``huc, pos, to_pos, step_m, acc``.  A cell whose
-    chain ends before a stream cell gets NULL.  Pointer doubling keeps the
-    invariant that no stream cell lies between a cell and its pointer.
-    """
-    per_t = flow_acc.select(
-        "huc", "pos", "to_pos", "step_m", "acc", F.explode(F.array(*[F.lit(int(t)) for t in thresholds])).alias("threshold")
-    )
-    is_stream = F.col("acc") >= F.col("threshold")
-    state = checkpoint(
-        per_t.select(
-            "huc",
-            "threshold",
-            "pos",
-            (is_stream | F.col("to_pos").isNull()).alias("done"),
-            F.when(is_stream, F.col("pos")).alias("stream_pos"),
-            F.when(is_stream, F.lit(0.0)).when(F.col("to_pos").isNotNull(), F.col("step_m")).alias("path_m"),
-            F.when(~is_stream, F.col("to_pos")).alias("p"),
-        )
-    )
-    key = ["huc", "threshold"]
-    for _ in range(max_rounds):
-        pending = state.where(~F.col("done"))
-        if pending.limit(1).count() == 0:
-            break
-        look = state.select(
-            *key,
-            F.col("pos").alias("p"),
-            F.col("done").alias("_done"),
-            F.col("stream_pos").alias("_s"),
-            F.col("path_m").alias("_d"),
-            F.col("p").alias("_p"),
-        )
-        moved = pending.join(look, [*key, "p"]).select(
-            *key,
-            "pos",
-            F.col("_done").alias("done"),
-            F.when(F.col("_done"), F.col("_s")).alias("stream_pos"),
-            F.when(F.col("_done") & F.col("_s").isNull(), F.lit(None).cast("double"))
-            .otherwise(F.col("path_m") + F.col("_d"))
-            .alias("path_m"),
-            F.when(~F.col("_done"), F.col("_p")).alias("p"),
-        )
-        state = checkpoint(state.where(F.col("done")).unionByName(moved))
-    else:
-        raise RuntimeError("nearest stream search did not converge")
-    return state.select("huc", "pos", "threshold", "stream_pos", F.when(F.col("stream_pos").isNotNull(), F.col("path_m")).alias("path_m"))
-
-
-def wetness_index(acc: DataFrame, slope: DataFrame, h: float = DEFAULT_SPACING_M, s_min: float = MIN_SLOPE):
-    """twi = ln(acc * h / max(tan_slope, s_min))."""
-    joined = acc.select("huc", "pos", "acc").join(slope.select("huc", "pos", "tan_slope"), ["huc", "pos"])
-    return joined.select(
-        "huc", "pos", F.log(F.col("acc") * F.lit(h) / F.greatest(F.col("tan_slope"), F.lit(s_min))).alias("twi")
-    )
-
-
 # Geomorphic flood index parameters: channel depth h_r = a * A_r^n with A_r the
 # contributing area of the nearest stream cell in km2 (Manfreda et al. 2015 use
 # exponents of about 0.3 to 0.5), Manning roughness of the channel, and a floor
@@ -189,63 +29,57 @@ WIDTH_COEF = 3.0
 WIDTH_EXP = 0.5
 
 
-def _stream_context(streams: DataFrame, acc: DataFrame, flow: DataFrame, h: float) -> DataFrame:
-    """Per cell and threshold: height above the stream, path length, stream area and slope."""
-    at_stream = acc.select("huc", F.col("pos").alias("stream_pos"), (F.col("acc") * F.lit(h * h / 1e6)).alias("a_km2"))
-    stream_geo = flow.select("huc", F.col("pos").alias("stream_pos"), F.col("e").alias("e_s"),
-                             F.col("tan_slope").alias("s_s"))
-    return (
-        streams.join(flow.select("huc", "pos", "e"), ["huc", "pos"])
-        .join(at_stream, ["huc", "stream_pos"], "left")
-        .join(stream_geo, ["huc", "stream_pos"], "left")
-        .select("huc", "pos", "threshold", "stream_pos", "path_m", "a_km2", "s_s",
-                (F.col("e") - F.col("e_s")).alias("height_m"))
-    )
-
-
-def geoflood_index(streams: DataFrame, acc: DataFrame, flow: DataFrame, h: float = DEFAULT_SPACING_M) -> DataFrame:
-    """Geomorphic flood index ln(h_r / H) and the travel time to the stream.
-
-    ``h_r`` is the channel depth at the nearest stream cell from its
-    contributing area; ``H`` the height of the cell above that stream cell.
-    The travel time divides the path length by the Manning velocity of a
-    wide channel of depth ``h_r`` on the stream cell's slope.  Cells that
-    reach no stream get NULL.
-    """
-    ctx = _stream_context(streams, acc, flow, h)
-    depth = F.lit(GFI_DEPTH_COEF) * F.pow(F.col("a_km2"), F.lit(GFI_DEPTH_EXP))
-    height = F.greatest(F.col("height_m"), F.lit(MIN_HEIGHT_M))
-    velocity = F.pow(depth, F.lit(2.0 / 3.0)) * F.sqrt(F.greatest(F.col("s_s"), F.lit(MIN_SLOPE))) / F.lit(MANNING_N)
-    ok = F.col("stream_pos").isNotNull()
-    return ctx.select(
-        "huc",
-        "pos",
-        "threshold",
-        F.when(ok, F.log(depth / height)).alias("gfi"),
-        F.when(ok, depth).alias("channel_depth_m"),
-        F.when(ok, F.col("path_m") / velocity).alias("travel_time_s"),
-    )
-
-
-def riverine_flood_index(streams: DataFrame, acc: DataFrame, flow: DataFrame, h: float = DEFAULT_SPACING_M):
-    """100-year riverine flood index ln(h100 / H) from the drainage area of the nearest stream.
-
-    The 100-year discharge of the stream cell comes from its drainage area;
-    the flow depth is Manning's normal depth in a wide rectangular channel,
-    h100 = (Q n / (w sqrt(S)))^(3/5).  Cells that reach no stream get NULL.
-    """
-    ctx = _stream_context(streams, acc, flow, h)
-    q100 = F.lit(Q100_COEF) * F.pow(F.col("a_km2"), F.lit(Q100_EXP))
-    width = F.lit(WIDTH_COEF) * F.pow(F.col("a_km2"), F.lit(WIDTH_EXP))
-    slope = F.sqrt(F.greatest(F.col("s_s"), F.lit(MIN_SLOPE)))
-    depth = F.pow(q100 * F.lit(MANNING_N) / (width * slope), F.lit(0.6))
-    height = F.greatest(F.col("height_m"), F.lit(MIN_HEIGHT_M))
-    ok = F.col("stream_pos").isNotNull()
-    return ctx.select(
-        "huc",
-        "pos",
-        "threshold",
-        F.when(ok, F.log(depth / height)).alias("rfi_100"),
-        F.when(ok, q100).alias("q100_m3s"),
-        F.when(ok, depth).alias("depth_100_m"),
-    )
+def wetness_index(acc: Column, tan_slope: Column, h: float = DEFAULT_SPACING_M, s_min: float = MIN_SLOPE) -> Column:
+    """ln(acc * h / max(tan_slope, s_min))."""
+    return F.log(acc * F.lit(h) / F.greatest(tan_slope, F.lit(s_min)))
+
+
+def height_above(e: Column, stream: Column) -> Column:
+    """Height of a cell above its stream cell; NULL without a stream, as in all that follows."""
+    return e - stream["stream_e"]
+
+
+def area_difference(acc: Column, stream: Column, h: float = DEFAULT_SPACING_M) -> Column:
+    """Contributing area of the stream cell minus that of the cell itself, in square metres."""
+    return ((stream["stream_acc"] - acc) * F.lit(h * h)).cast("double")
+
+
+def _area_km2(stream: Column, h: float) -> Column:
+    return stream["stream_acc"] * F.lit(h * h / 1e6)
+
+
+def _index(depth: Column, e: Column, stream: Column) -> Column:
+    return F.log(depth / F.greatest(height_above(e, stream), F.lit(MIN_HEIGHT_M)))
+
+
+def channel_depth(stream: Column, h: float = DEFAULT_SPACING_M) -> Column:
+    """Depth of the stream's channel from its contributing area."""
+    return F.lit(GFI_DEPTH_COEF) * F.pow(_area_km2(stream, h), F.lit(GFI_DEPTH_EXP))
+
+
+def geoflood_index(e: Column, stream: Column, h: float = DEFAULT_SPACING_M) -> Column:
+    """Geomorphic flood index: ln of the stream's depth over the height of the cell above it."""
+    return _index(channel_depth(stream, h), e, stream)
+
+
+def travel_time(stream: Column, h: float = DEFAULT_SPACING_M) -> Column:
+    """Seconds to the stream at the Manning velocity of a wide channel with the stream's depth and slope."""
+    slope = F.greatest(stream["stream_slope"], F.lit(MIN_SLOPE))
+    return stream["path_m"] / (F.pow(channel_depth(stream, h), F.lit(2.0 / 3.0)) * F.sqrt(slope) / F.lit(MANNING_N))
+
+
+def discharge_100(stream: Column, h: float = DEFAULT_SPACING_M) -> Column:
+    """The stream's 100-year discharge from its drainage area."""
+    return F.lit(Q100_COEF) * F.pow(_area_km2(stream, h), F.lit(Q100_EXP))
+
+
+def depth_100(stream: Column, h: float = DEFAULT_SPACING_M) -> Column:
+    """Manning's normal depth of that discharge in a wide rectangular channel, (Q n / (w sqrt(S)))^(3/5)."""
+    width = F.lit(WIDTH_COEF) * F.pow(_area_km2(stream, h), F.lit(WIDTH_EXP))
+    slope = F.sqrt(F.greatest(stream["stream_slope"], F.lit(MIN_SLOPE)))
+    return F.pow(discharge_100(stream, h) * F.lit(MANNING_N) / (width * slope), F.lit(0.6))
+
+
+def riverine_flood_index(e: Column, stream: Column, h: float = DEFAULT_SPACING_M) -> Column:
+    """100-year riverine flood index: ln of that depth over the height of the cell above the stream."""
+    return _index(depth_100(stream, h), e, stream)
