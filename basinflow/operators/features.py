@@ -77,6 +77,13 @@ def square_columns(columns) -> dict[str, Column]:
     return {f"{c}_2": (F.col(c).cast("double") * F.col(c).cast("double")).cast("float") for c in columns}
 
 
+def crossed_layers(layers) -> dict[str, tuple[str, ...]]:
+    """The one or two layers behind each name: the layers themselves, their products and squares."""
+    layers = list(layers)
+    pairs = [(a, b) for i, a in enumerate(layers) for b in layers[i + 1 :]] + [(c, c) for c in layers]
+    return {name: (name,) for name in layers} | dict(zip(crossed_names(layers), pairs))
+
+
 def _check_names(df: DataFrame, new_names) -> None:
     clash = sorted(set(new_names) & set(df.columns))
     if clash:

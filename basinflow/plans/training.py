@@ -14,10 +14,11 @@ import json
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basinflow.functions import gev
 from basinflow.functions.nodata import has_data
 from basinflow.layers import BANK_DEPTHS
 from basinflow.operators import features as feat
@@ -25,7 +26,8 @@ from basinflow.operators import models, selection
 from basinflow.operators.selection import sized_for_fitting
 from basinflow.operators.raster import expand_tiles
 from basinflow.plans.tiles import dataset_layers, resolve_dataset
-from basinflow.session import artifact_dir, path_exists, work_dir
+from basinflow.session import artifact_dir, path_exists, small_side, work_dir
+from basinflow.sources.tables import read_table
 from basinflow.sources.tiles import snapshot_tiles
 
 KEYS = ["huc", "pos"]
@@ -206,7 +208,7 @@ RUNS_SCHEMA = (
 
 def bank_dir(spark: SparkSession, root: str, meta: dict, params: dict | None = None, top_num: int = 7, seed: int = 1) -> str:
     """Folder of a model bank; every setting that changes the models is part of its name."""
-    settings = json.dumps({**models.DEFAULT_PARAMS, **(params or {}), "top_num": top_num, "seed": seed}, sort_keys=True)
+    settings = json.dumps({**models.settings(params), "top_num": top_num, "seed": seed}, sort_keys=True)
     key = hashlib.sha1(settings.encode()).hexdigest()[:16]
     return artifact_dir(spark, root, "model_bank", meta["name"], f"v{meta['version']}", key)
 
@@ -216,72 +218,99 @@ def model_path(bank: str, depth: int) -> str:
     return f"{bank}/models/runoff_{depth}"
 
 
+def fit_bank(spark: SparkSession, bank: str, meta: dict, cells: DataFrame, features: list[str], label, params: dict, seed: int) -> None:
+    """Fit one classifier per runoff depth, and write the models, a run for each, the features and, last, the summary."""
+    started = F.current_timestamp()
+    fitted = models.train_bank(cells, features, BANK_DEPTHS, params, seed, label=label)
+    summaries, runs = [], []
+    for depth, (model, summary) in fitted.items():
+        run_id = models.new_run_id()
+        model.write().overwrite().save(model_path(bank, depth))
+        summaries.append({**summary, "run_id": run_id})
+        metric_map = {"F1 score": summary["f1_test"], "AUC test": summary["auc_test"], "AUC train": summary["auc_train"], "PR AUC": summary["pr_auc_test"]}
+        runs.append(
+            (
+                run_id,
+                f"FloodModel_{meta['flood_type'].capitalize()}_{depth}",
+                "Completed",
+                {**{k: str(v) for k, v in params.items()}, "features": ",".join(features)},
+                {k: float(v) for k, v in metric_map.items() if v is not None},
+                {"flood_type": meta["flood_type"], "runoff": str(depth), "seed": str(seed), "dataset_version": str(meta["version"])},
+            )
+        )
+    runs_df = spark.createDataFrame(
+        runs, "run_id string, experiment string, status string, params map<string,string>, "
+        "metrics map<string,double>, tags map<string,string>"
+    ).select("run_id", "experiment", "status", started.alias("started_at"), F.current_timestamp().alias("ended_at"),
+             "params", "metrics", "tags")
+    runs_df.write.mode("overwrite").parquet(f"{bank}/runs")
+    spark.createDataFrame(list(enumerate(features, 1)), "position int, feature string").coalesce(1).write.mode(
+        "overwrite"
+    ).parquet(f"{bank}/features")
+    # The summary is written last: its presence marks a complete bank.
+    spark.createDataFrame(
+        [tuple(s[c.split()[0]] for c in BANK_SUMMARY_SCHEMA.split(", ")) for s in summaries],
+        BANK_SUMMARY_SCHEMA,
+    ).coalesce(1).write.mode("overwrite").parquet(f"{bank}/summary")
+
+
+def yearly_chances(atlas: DataFrame) -> DataFrame:
+    """Per basin the yearly chance of more runoff than each whole depth of the bank: huc, chances (by depth, from 1).
+
+    Basins whose distribution is not defined are left out.
+    """
+    k = gev.truncation_k("pmp", "loc", "scale", "shape")
+    below = [gev.truncated_cdf(F.lit(float(d)), "loc", "scale", "shape", k) for d in BANK_DEPTHS]
+    chances = F.array(*[F.greatest((1 - F.col("atom_prob")) * (1 - p), F.lit(0.0)) for p in below])
+    return atlas.where(k.isNotNull()).select("huc", chances.alias("chances")).where(~F.exists("chances", lambda c: c.isNull()))
+
+
+def riverine_label(depth: int) -> Column:
+    """1 where the river floods the cell in more years than runoff exceeds ``depth`` inches."""
+    return (F.col("label_source").cast("double") > F.col("chances")[depth - 1]).cast("int")
+
+
+def trained_bank(spark: SparkSession, root: str, name: str = "flash_data", params: dict | None = None, top_num: int = 7, seed: int = 1) -> str:
+    """The folder of a dataset's model bank, which is trained first if it is absent."""
+    params = models.settings(params)
+    df, meta = training_table(spark, root, name)
+    bank = bank_dir(spark, root, meta, params, top_num, seed)
+    if not path_exists(spark, f"{bank}/summary/_SUCCESS"):
+        cells, label = feat.drop_incomplete(df), models.flash_label
+        if meta["flood_type"] == "riverine":
+            cells, label = cells.join(small_side(yearly_chances(read_table(spark, root, "atlas"))), "huc"), riverine_label
+        fit_bank(spark, bank, meta, cells, selected_names(spark, root, name, top_num, seed), label, params, seed)
+    return bank
+
+
+def bank_summary(spark: SparkSession, bank: str) -> DataFrame:
+    """Per depth the run, the rows and positives of each part, and how well the model does."""
+    return spark.read.schema(BANK_SUMMARY_SCHEMA).parquet(f"{bank}/summary")
+
+
 def train_model_bank(
     spark: SparkSession, root: str, params: dict | None = None, top_num: int = 7, seed: int = 1
 ) -> DataFrame:
     """Train one flash classifier per runoff depth 1 to 10, log each fit and save the bank."""
-    df, meta = training_table(spark, root, "flash_data")
-    bank = bank_dir(spark, root, meta, params, top_num, seed)
-    if not path_exists(spark, f"{bank}/summary/_SUCCESS"):
-        features = selected_names(spark, root, "flash_data", top_num, seed)
-        cells = feat.drop_incomplete(df)
-        started = F.current_timestamp()
-        fitted = models.train_bank(cells, features, BANK_DEPTHS, params, seed)
-        p = {**models.DEFAULT_PARAMS, **(params or {})}
-        summaries, runs = [], []
-        for depth, (model, summary) in fitted.items():
-            run_id = models.new_run_id()
-            model.write().overwrite().save(model_path(bank, depth))
-            summaries.append({**summary, "run_id": run_id})
-            metric_map = {
-                "F1 score": summary["f1_test"],
-                "AUC test": summary["auc_test"],
-                "AUC train": summary["auc_train"],
-                "PR AUC": summary["pr_auc_test"],
-            }
-            runs.append(
-                (
-                    run_id,
-                    f"FloodModel_Flash_{depth}",
-                    "Completed",
-                    {**{k: str(v) for k, v in p.items()}, "features": ",".join(features)},
-                    {k: float(v) for k, v in metric_map.items() if v is not None},
-                    {"flood_type": "flash", "runoff": str(depth), "seed": str(seed),
-                     "dataset_version": str(meta["version"])},
-                )
-            )
-        runs_df = spark.createDataFrame(
-            runs, "run_id string, experiment string, status string, params map<string,string>, "
-            "metrics map<string,double>, tags map<string,string>"
-        ).select("run_id", "experiment", "status", started.alias("started_at"), F.current_timestamp().alias("ended_at"),
-                 "params", "metrics", "tags")
-        runs_df.write.mode("overwrite").parquet(f"{bank}/runs")
-        spark.createDataFrame(list(enumerate(features, 1)), "position int, feature string").coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(f"{bank}/features")
-        # The summary is written last: its presence marks a complete bank.
-        spark.createDataFrame(
-            [tuple(s[c.split()[0]] for c in BANK_SUMMARY_SCHEMA.split(", ")) for s in summaries],
-            BANK_SUMMARY_SCHEMA,
-        ).coalesce(1).write.mode("overwrite").parquet(f"{bank}/summary")
-    return spark.read.schema(BANK_SUMMARY_SCHEMA).parquet(f"{bank}/summary")
+    return bank_summary(spark, trained_bank(spark, root, "flash_data", params, top_num, seed))
 
 
 _LOADED_BANKS: dict[str, tuple[dict, list[str]]] = {}
 
 
-def load_bank(spark: SparkSession, root: str) -> tuple[dict[int, PipelineModel], list[str]]:
-    """The flash model bank (trained first if absent) and its feature list.
+def load_bank(
+    spark: SparkSession, root: str, name: str = "flash_data", params: dict | None = None, top_num: int = 7, seed: int = 1
+) -> tuple[dict[int, PipelineModel], list[str]]:
+    """A dataset's model bank (trained first if absent) and its feature list.
 
     A bank is loaded once per process and reused, like a scoring service
     that loads its models at start-up.
     """
-    meta = dataset_meta(spark, root, "flash_data")
-    bank = bank_dir(spark, root, meta)
+    bank = bank_dir(spark, root, dataset_meta(spark, root, name), params, top_num, seed)
     key = f"{spark.sparkContext.applicationId}:{bank}"
     if key in _LOADED_BANKS:
         return _LOADED_BANKS[key]
-    train_model_bank(spark, root)
+    trained_bank(spark, root, name, params, top_num, seed)
     rows = spark.read.schema("position int, feature string").parquet(f"{bank}/features").orderBy("position").collect()
     features = [r["feature"] for r in rows]
     with ThreadPoolExecutor(max_workers=len(BANK_DEPTHS)) as pool:

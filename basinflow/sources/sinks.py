@@ -32,20 +32,24 @@ def write_lines(df: DataFrame, column: str, path: str) -> None:
     df.select(F.col(column).alias("value")).write.mode("overwrite").text(path)
 
 
-def file_manifest(spark: SparkSession, path: str, extension: str, recursive: bool = True) -> DataFrame:
-    """Files under ``path`` whose name ends in ``.extension``: ``path, length``.
+def _listed(spark: SparkSession, path: str, kind: str) -> list[str]:
+    """Names of what lies directly under ``path`` and is a ``kind`` (File or Directory); an error if ``path`` does not exist."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in fs.listStatus(folder) if getattr(s, f"is{kind}")()]
+
 
-    Lists files through the binary-file source without reading their bytes
-    (only the path and length columns are selected).
+def file_manifest(spark: SparkSession, folder: str, extension: str = ".tif") -> DataFrame:
+    """Files that lie directly in ``folder`` and have exactly this extension: name, path.
+
+    The extension, given with its dot, runs from the last dot of a name to its end; a name whose
+    only dot comes first has none.  Upper and lower case differ.  Hidden and empty
+    files count, subfolders do not.
     """
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", f"*.{extension}")
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
-    return reader.load(path).select("path", "length")
+    names = [n for n in _listed(spark, folder, "File") if n.rfind(".") > 0 and n[n.rfind(".") :] == extension]
+    return spark.createDataFrame([(n, f"{folder.rstrip('/')}/{n}") for n in names], "name string, path string")
 
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under ``path``; an error if ``path`` does not exist."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return [s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory()]
+    return _listed(spark, path, "Directory")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from basinflow.layers import ALL_LAYERS
+from basinflow.layers import ALL_LAYERS, FLASH_LAYERS
 
 FLOAT_ARRAY = T.ArrayType(T.FloatType())
 RINGS = T.ArrayType(
@@ -130,6 +130,11 @@ DATASETS = T.StructType(
     ]
 )
 
+STANDARD_TILES = T.StructType(
+    [T.StructField("tile_id", T.LongType()), T.StructField("dims", T.ArrayType(T.IntegerType()))]
+    + [T.StructField(name, T.ArrayType(T.FloatType())) for name in FLASH_LAYERS]
+)
+
 SCHEMAS = {
     "tiles": TILES,
     "boundaries": BOUNDARIES,
@@ -141,6 +146,7 @@ SCHEMAS = {
     "runs": RUNS,
     "registry": REGISTRY,
     "datasets": DATASETS,
+    "standard_tiles": STANDARD_TILES,
 }
 
 
