@@ -46,41 +46,16 @@ def transform_rings(rings: Column, source_epsg: Column, target_epsg: int) -> Col
     return F.when(source_epsg == F.lit(target_epsg), rings).otherwise(converted)
 
 
-def ring_bbox(rings: Column) -> Column:
-    """``struct(min_x, max_x, min_y, max_y)`` over all vertices of all rings."""
-    pts = F.flatten(rings)
-    xs = F.transform(pts, lambda p: p["x"])
-    ys = F.transform(pts, lambda p: p["y"])
-    return F.struct(
-        F.array_min(xs).alias("min_x"),
-        F.array_max(xs).alias("max_x"),
-        F.array_min(ys).alias("min_y"),
-        F.array_max(ys).alias("max_y"),
-    )
-
-
-def point_in_rings(rings: Column, px: Column, py: Column) -> Column:
-    """Even-odd rule: True when the point lies inside the rings.
-
-    Counts, over all ring edges, those that a ray from the point towards +x
-    crosses; an odd total means inside.  Holes and multiple outer rings are
-    handled by the same parity count.
-    """
-
-    def ring_crossings(ring):
-        n = F.size(ring)
-        idx = F.sequence(F.lit(0), F.greatest(n - 2, F.lit(0)))
+def inside_edges(edges: Column, px: Column, py: Column) -> Column:
+    """Even-odd rule: True when a ray from the point towards +x crosses an odd number of edges.
 
-        def crosses(i):
-            a = F.element_at(ring, i + 1)
-            b = F.element_at(ring, i + 2)
-            ax, ay, bx, by = a["x"], a["y"], b["x"], b["y"]
-            straddles = (ay > py) != (by > py)
-            x_at = ax + (py - ay) * (bx - ax) / F.when(by != ay, by - ay).otherwise(F.lit(1.0))
-            return F.when(straddles & (px < x_at), F.lit(1)).otherwise(F.lit(0))
+    ``edges`` are structs with the ends ``a`` and ``b``.  Holes and several outer rings
+    are handled by the same count.
+    """
 
-        counted = F.transform(idx, crosses)
-        return F.when(n >= 2, F.aggregate(counted, F.lit(0), lambda acc, c: acc + c)).otherwise(F.lit(0))
+    def crosses(e):
+        a, b = e["a"], e["b"]
+        x_at = a["x"] + (py - a["y"]) * (b["x"] - a["x"]) / F.when(b["y"] != a["y"], b["y"] - a["y"]).otherwise(F.lit(1.0))
+        return ((a["y"] > py) != (b["y"] > py)) & (px < x_at)
 
-    total = F.aggregate(F.transform(rings, ring_crossings), F.lit(0), lambda acc, c: acc + c)
-    return (total % 2) == 1
+    return F.size(F.filter(edges, crosses)) % 2 == 1

@@ -459,51 +459,48 @@ def reproject_raster(tiles: DataFrame, layer: str = "elevation", cell_deg: float
     sx = F.when(F.col("crs") == "EPSG:3857", lonlat_to_mercator_x(F.col("lon"))).otherwise(F.col("lon"))
     sy = F.when(F.col("crs") == "EPSG:3857", lonlat_to_mercator_y(F.col("lat"))).otherwise(F.col("lat"))
     grid = grid.withColumn("sx", sx).withColumn("sy", sy)
-    # Source cells: tile extents and sizes, per tile; map a point to (tile, a, b).
-    tile_geo = tiles.select(
-        "huc",
-        "idx_0",
-        "idx_1",
-        "dims",
-        F.col("long")[0].alias("x0"),
-        F.col("long")[1].alias("x1"),
-        F.col("lat")[0].alias("y0"),
-        F.col("lat")[1].alias("y1"),
+    def cell_in_tile(distance: F.Column, length: F.Column, n: F.Column) -> F.Column:
+        # A point on the line between two tiles may be rounded out of its own by a hair.
+        at = distance / length * n
+        return F.floor(F.when(at.between(-1e-6, 0), 0).when(at.between(n, n + 1e-6), n - 1).otherwise(at)).cast("int")
+
+    # Tiles of a basin form a regular grid, so the tile of a point follows from the first tile and the size of a full one.
+    geo = tiles.select(
+        "huc", "idx_0", "idx_1", "dims",
+        F.col("long")[0].alias("x0"), F.col("long")[1].alias("x1"), F.col("lat")[0].alias("y0"), F.col("lat")[1].alias("y1"),
+    )
+    origin = geo.groupBy("huc").agg(
+        F.max(F.struct((-F.col("idx_0")).alias("i"), F.col("y1").alias("y"))).alias("top"),
+        F.min(F.struct(F.col("idx_1").alias("i"), F.col("x0").alias("x"))).alias("left"),
+        F.max(F.col("y1") - F.col("y0")).alias("tile_h"),
+        F.max(F.col("x1") - F.col("x0")).alias("tile_w"),
+    )
+    placed = grid.join(small_side(origin), "huc").withColumns(
+        {
+            "idx_0": (F.floor((F.col("top.y") - F.col("sy")) / F.col("tile_h")) - F.col("top.i")).cast("int"),
+            "idx_1": (F.floor((F.col("sx") - F.col("left.x")) / F.col("tile_w")) + F.col("left.i")).cast("int"),
+        }
     )
     cells = expand_with_tile(tiles.select("huc", "idx_0", "idx_1", "dims", layer), layers=[layer]).select(
         "huc", "idx_0", "idx_1", "local_pos", F.col(layer).cast("double").alias("value")
     )
-    # Candidate tiles for a target point: tiles whose extent contains it.  Tiles
-    # of one basin form a grid, so bucket targets by tile with an equi-join on
-    # the basin and a range filter; each basin has few tiles per row of targets.
-    tile_rows_ = tile_geo.groupBy("huc", "idx_0").agg(F.min("y0").alias("ty0"), F.max("y1").alias("ty1"))
-    tile_cols_ = tile_geo.groupBy("huc", "idx_1").agg(F.min("x0").alias("tx0"), F.max("x1").alias("tx1"))
-    with_row = grid.join(small_side(tile_rows_), "huc").where(
-        (F.col("sy") >= F.col("ty0")) & (F.col("sy") < F.col("ty1"))
-    )
-    with_tile = with_row.join(small_side(tile_cols_), "huc").where(
-        (F.col("sx") >= F.col("tx0")) & (F.col("sx") < F.col("tx1"))
-    )
-    located = with_tile.join(tile_geo, ["huc", "idx_0", "idx_1"]).select(
+    located = placed.join(small_side(geo), ["huc", "idx_0", "idx_1"]).select(
         "huc",
         "t_row",
         "t_col",
-        "lon",
-        "lat",
         "idx_0",
         "idx_1",
-        F.floor((F.col("y1") - F.col("sy")) / (F.col("y1") - F.col("y0")) * F.col("dims")[0]).cast("int").alias("a"),
-        F.floor((F.col("sx") - F.col("x0")) / (F.col("x1") - F.col("x0")) * F.col("dims")[1]).cast("int").alias("b"),
+        cell_in_tile(F.col("y1") - F.col("sy"), F.col("y1") - F.col("y0"), F.col("dims")[0]).alias("a"),
+        cell_in_tile(F.col("sx") - F.col("x0"), F.col("x1") - F.col("x0"), F.col("dims")[1]).alias("b"),
         F.col("dims")[1].alias("w"),
         F.col("dims")[0].alias("h"),
     )
     located = located.where((F.col("a") >= 0) & (F.col("a") < F.col("h")) & (F.col("b") >= 0) & (F.col("b") < F.col("w")))
     located = located.select(
-        "huc", "t_row", "t_col", "lon", "lat", "idx_0", "idx_1", (F.col("a") * F.col("w") + F.col("b")).alias("local_pos")
+        "huc", "t_row", "t_col", "idx_0", "idx_1", (F.col("a") * F.col("w") + F.col("b")).alias("local_pos")
     )
     valued = located.join(cells, ["huc", "idx_0", "idx_1", "local_pos"], "left")
-    # Tiles do not overlap and the range tests are half-open, so each target
-    # matches at most one source cell.
+    # Each target has one tile and one cell at most.
     return grid.select("huc", "t_row", "t_col", "lon", "lat").join(
         valued.select("huc", "t_row", "t_col", "value"), ["huc", "t_row", "t_col"], "left"
     )

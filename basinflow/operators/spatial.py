@@ -1,12 +1,10 @@
 """Basin outlines: reprojection and point-in-basin lookup.
 
-Lookup is a grid-bucket equi-join: each basin's bounding box is spread over
-the cells of a coarse degree grid, each point falls in one grid cell, and
-the join on the grid cell yields a handful of candidate basins per point.
-Candidates are filtered by bounding box, and only then meet the outlines for
-the even-odd ray test.  No cross join is needed.  The grid side holds codes and
-boxes alone and is broadcast when its size is proven small; outlines are not
-marked for broadcast.
+Lookup goes through a grid in degrees.  Outlines are cut into the rows of the
+grid, and a grid cell is either wholly inside a basin, or on its edge, or not listed.
+A point in an inner cell is found by an equality join on the cell alone.  Only
+points in edge cells are tested with the even-odd rule, and only against the edges
+in their row, which are all that a ray along the row can cross.
 """
 
 from __future__ import annotations
@@ -14,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basinflow.functions.geo import point_in_rings, ring_bbox, transform_rings
-from basinflow.session import small_side
+from basinflow.functions.geo import inside_edges, transform_rings
+from basinflow.session import checkpoint, small_side
 
 GRID_DEG = 0.1
+ROUNDING_DEG = 1e-9  # cells this near to an edge count as on it
 
 
 def reproject_boundaries(boundaries: DataFrame, target_epsg: int = 4326) -> DataFrame:
@@ -38,15 +37,31 @@ def valid_lonlat(lon="longitude", lat="latitude") -> F.Column:
     )
 
 
-def basin_grid_cells(boundaries_4326: DataFrame, grid: float = GRID_DEG) -> DataFrame:
-    """``(huc, bb, gx, gy)``: every grid cell that a basin's bounding box touches."""
-    boxed = boundaries_4326.select("huc", ring_bbox(F.col("rings")).alias("bb"))
-    gx0 = F.floor(F.col("bb.min_x") / grid).cast("bigint")
-    gx1 = F.floor(F.col("bb.max_x") / grid).cast("bigint")
-    gy0 = F.floor(F.col("bb.min_y") / grid).cast("bigint")
-    gy1 = F.floor(F.col("bb.max_y") / grid).cast("bigint")
-    cells = boxed.select("huc", "bb", F.explode(F.sequence(gx0, gx1)).alias("gx"), gy0.alias("gy0"), gy1.alias("gy1"))
-    return cells.select("huc", "bb", "gx", F.explode(F.sequence(F.col("gy0"), F.col("gy1"))).alias("gy"))
+def outline_rows(boundaries_4326: DataFrame, grid: float = GRID_DEG) -> DataFrame:
+    """The edges of each outline by grid row: huc, gy, edges (two ends, and the range of x within the row)."""
+    ends = lambda ring: F.transform(F.slice(ring, 1, F.greatest(F.size(ring) - 1, F.lit(0))), lambda p, i: F.struct(p.alias("a"), F.get(ring, i + 1).alias("b")))
+    edges = boundaries_4326.select("huc", F.inline(F.flatten(F.transform("rings", ends))))
+    row = lambda y: F.floor(y / grid).cast("bigint")
+    rows = edges.withColumn("gy", F.explode(F.sequence(row(F.least("a.y", "b.y")), row(F.greatest("a.y", "b.y")))))
+
+    def x_in_row(end: str) -> F.Column:
+        y = F.greatest(F.least(F.col(f"{end}.y"), (F.col("gy") + 1) * grid), F.col("gy") * grid)
+        slope = (F.col("b.x") - F.col("a.x")) / F.when(F.col("a.y") != F.col("b.y"), F.col("b.y") - F.col("a.y"))
+        return F.coalesce(F.col("a.x") + (y - F.col("a.y")) * slope, F.col(f"{end}.x"))
+
+    reach = F.struct("a", "b", F.least(x_in_row("a"), x_in_row("b")).alias("x0"), F.greatest(x_in_row("a"), x_in_row("b")).alias("x1"))
+    return rows.groupBy("huc", "gy").agg(F.collect_list(reach).alias("edges"))
+
+
+def basin_grid_cells(rows: DataFrame, grid: float = GRID_DEG) -> DataFrame:
+    """``(huc, gx, gy, whole)``: the grid cells that a basin covers wholly or in part, from its ``outline_rows``."""
+    column = lambda x: F.floor(x / grid).cast("bigint")
+    span = F.sequence(column(F.array_min("edges.x0") - ROUNDING_DEG), column(F.array_max("edges.x1") + ROUNDING_DEG))
+    cells = rows.select("*", F.explode(span).alias("gx"))
+    west = F.col("gx") * grid
+    on_edge = F.exists("edges", lambda e: (e["x0"] <= west + grid + ROUNDING_DEG) & (e["x1"] >= west - ROUNDING_DEG))
+    inside = inside_edges(F.col("edges"), west + grid / 2, (F.col("gy") + 0.5) * grid)
+    return cells.select("huc", "gx", "gy", (~on_edge).alias("whole"), inside.alias("inside")).where("inside OR NOT whole").drop("inside")
 
 
 def locate_points(points: DataFrame, boundaries: DataFrame, grid: float = GRID_DEG) -> DataFrame:
@@ -55,8 +70,7 @@ def locate_points(points: DataFrame, boundaries: DataFrame, grid: float = GRID_D
     ``invalid`` for missing or impossible coordinates, ``found`` inside a
     basin, ``none`` otherwise.
     """
-    b4326 = reproject_boundaries(boundaries, 4326)
-    index = small_side(basin_grid_cells(b4326, grid))
+    rows = checkpoint(outline_rows(reproject_boundaries(boundaries, 4326), grid))
     valid = points.where(valid_lonlat()).select(
         "point_id",
         F.col("longitude").alias("px"),
@@ -64,14 +78,9 @@ def locate_points(points: DataFrame, boundaries: DataFrame, grid: float = GRID_D
         F.floor(F.col("longitude") / grid).cast("bigint").alias("gx"),
         F.floor(F.col("latitude") / grid).cast("bigint").alias("gy"),
     )
-    cand = valid.join(index, ["gx", "gy"]).where(
-        (F.col("px") >= F.col("bb.min_x"))
-        & (F.col("px") <= F.col("bb.max_x"))
-        & (F.col("py") >= F.col("bb.min_y"))
-        & (F.col("py") <= F.col("bb.max_y"))
-    )
-    outlined = cand.select("point_id", "px", "py", "huc").join(b4326.select("huc", "rings"), "huc")
-    inside = outlined.where(point_in_rings(F.col("rings"), F.col("px"), F.col("py")))
+    near = valid.join(small_side(basin_grid_cells(rows, grid)), ["gx", "gy"])
+    on_edge = near.where(~F.col("whole")).join(rows, ["huc", "gy"]).where(inside_edges(F.col("edges"), F.col("px"), F.col("py")))
+    inside = near.where("whole").select("point_id", "huc").unionByName(on_edge.select("point_id", "huc"))
     hits = inside.groupBy("point_id").agg(F.min("huc").alias("huc"))
     joined = points.select("point_id", valid_lonlat().alias("_ok")).join(hits, "point_id", "left")
     status = F.when(~F.col("_ok"), F.lit("invalid")).when(F.col("huc").isNotNull(), F.lit("found")).otherwise(

@@ -141,3 +141,10 @@ def test_cell_coordinates_are_cell_centres(spark, tiled):
     first = coords.where(F.col("pos") == 0).first()
     assert first.x == pytest.approx(-100.0 + 0.005)
     assert first.y == pytest.approx(40.0 - 0.005)
+
+
+def test_resampling_finds_the_cell_also_in_smaller_edge_tiles(spark, tmp_root):
+    grid = basin_cells(7, 6)
+    write_tiles(spark, tmp_root, tile_rows("010000000001", grid, 4))
+    rows = raster.reproject_raster(current_tiles(spark, tmp_root), "elevation", 0.005).collect()  # half a cell
+    assert {(r.t_row, r.t_col): r.value for r in rows} == {(r, c): grid["elevation"][r // 2][c // 2] for r in range(14) for c in range(12)}

@@ -54,7 +54,8 @@ def test_unsupported_system_is_an_error(spark):
         spatial.reproject_boundaries(df, 2154)
 
 
-def test_locate_points_against_brute_force(spark, outlines):
+@pytest.mark.parametrize("grid", [0.1, 0.013])  # with the fine grid most cells lie wholly inside
+def test_locate_points_against_brute_force(spark, outlines, grid):
     bounds, raw = outlines
     rng = random.Random(1)
     pts = [(1, "p", "US", 41.89110, -91.69396), (2, "p", "US", 42.0334, -87.8834), (3, None, None, 200.0, 100.0),
@@ -62,7 +63,7 @@ def test_locate_points_against_brute_force(spark, outlines):
     for i in range(5, 400):
         pts.append((i, "p", "US", rng.uniform(41.75, 42.15), rng.choice([rng.uniform(-91.85, -91.55), rng.uniform(-88.0, -87.7)])))
     df = spark.createDataFrame(pts, POINTS)
-    got = {r.point_id: (r.status, r.huc) for r in spatial.locate_points(df, bounds).collect()}
+    got = {r.point_id: (r.status, r.huc) for r in spatial.locate_points(df, bounds, grid).collect()}
     assert got[1] == ("found", "070802081007")
     assert got[2] == ("found", "071200040505")
     assert got[3] == ("invalid", None) and got[4] == ("invalid", None)
@@ -71,6 +72,15 @@ def test_locate_points_against_brute_force(spark, outlines):
         assert got[pid] == (("found", hits[0]) if hits else ("none", None)), pid
 
 
+def test_cells_inside_a_basin_need_no_edges(spark, outlines):
+    rows = spatial.outline_rows(spatial.reproject_boundaries(outlines[0]), 0.013)
+    cells = spatial.basin_grid_cells(rows, 0.013).collect()
+    ring = {h: rings[0] for h, _, _, _, rings, _ in outlines[1]}
+    corners = lambda c: [_inside(ring[c.huc], (c.gx + x) * 0.013, (c.gy + y) * 0.013) for x in (0, 1) for y in (0, 1)]
+    whole = [c for c in cells if c.whole]
+    assert len(whole) > len(cells) / 2 and all(all(corners(c)) for c in whole)
+
+
 def test_point_features_keep_nulls(spark):
     import json
 
