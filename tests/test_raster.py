@@ -148,3 +148,12 @@ def test_resampling_finds_the_cell_also_in_smaller_edge_tiles(spark, tmp_root):
     write_tiles(spark, tmp_root, tile_rows("010000000001", grid, 4))
     rows = raster.reproject_raster(current_tiles(spark, tmp_root), "elevation", 0.005).collect()  # half a cell
     assert {(r.t_row, r.t_col): r.value for r in rows} == {(r, c): grid["elevation"][r // 2][c // 2] for r in range(14) for c in range(12)}
+
+
+def test_thinned_map_keeps_every_second_cell(spark):
+    rows = [("h", r, c, float(10 * r + c)) for r in range(5) for c in range(4)]
+    cells = spark.createDataFrame(rows, "huc string, row long, col long, twi double")
+    got = {(r.out_row, r.out_col): (r.value, r.norm, r.color_index) for r in raster.render_layer_map(cells, "twi", step=2, palette=10).collect()}
+    # Kept are rows 0, 2 and 4 and columns 0 and 2, with values from 0 to 42.
+    want = {(i, j): 20.0 * i + 2 * j for i in range(3) for j in range(2)}
+    assert got == {k: (v, pytest.approx(v / 42), min(int(v / 42 * 10), 9)) for k, v in want.items()}
