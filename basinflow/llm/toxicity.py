@@ -8,16 +8,17 @@ that fits every executor.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basinflow.llm.batches import small
+from basinflow.llm.batches import ROWS, small
 
 BUCKETS = 2**20
 SAMPLE_DOCS = 16_000  # labelled documents that a model learns from at most, chosen by hash
@@ -115,32 +116,53 @@ def train(documents: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOC
     return Model(at[1:], weights[1:].astype(np.float32), float(weights[0]))
 
 
+def _text_scores(spark: SparkSession, model: Model) -> Callable[[Iterable[str | None], WordHashes], np.ndarray]:
+    """A function that scores texts in tasks, which all share the broadcast weights."""
+    shared = spark.sparkContext.broadcast((model.dense(), model.intercept))
+
+    def scores(texts: Iterable[str | None], hashes: WordHashes) -> np.ndarray:
+        weights, intercept = shared.value
+
+        def margin(text: str | None) -> float:
+            at = coordinates(text, hashes)
+            return intercept + float(weights[np.unique(at[weights[at] != 0])].sum())  # a repeated feature counts once
+
+        return 1 / (1 + np.exp(-np.clip([margin(t) for t in texts], -30, 30)))
+
+    return scores
+
+
 def score(documents: DataFrame, model: Model) -> DataFrame:
     """doc_id and the probability that the whole text is toxic.
 
     Null and empty texts get the score of the intercept alone.  Other columns
     are ignored, and each repeated row is scored.
     """
-    shared = documents.sparkSession.sparkContext.broadcast((model.dense(), model.intercept))
+    scores = _text_scores(documents.sparkSession, model)
 
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, (weights, intercept) = WordHashes(), shared.value
-
-        def margin(text: str | None) -> float:
-            at = coordinates(text, hashes)
-            return intercept + float(weights[np.unique(at[weights[at] != 0])].sum())  # a repeated feature counts once
-
+        hashes = WordHashes()
         for batch in small(batches):
-            margins = np.array([margin(t) for t in batch["text"]])
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": 1 / (1 + np.exp(-np.clip(margins, -30, 30)))})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": scores(batch["text"], hashes)})
 
     return documents.select("doc_id", "text").mapInPandas(apply, "doc_id long, score double")
 
 
 def drop_toxic(documents: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that score below ``threshold``, with all their columns."""
-    toxic = score(documents, train(documents, labels)).where(F.col("score") >= threshold)
-    return documents.join(toxic.select("doc_id"), "doc_id", "left_anti").select(documents.columns)
+    """The documents that score below ``threshold``, with all their columns.
+
+    Each row is judged by its own text and kept as it is, without a shuffle.
+    """
+    scores = _text_scores(documents.sparkSession, train(documents, labels))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            for start in range(0, len(batch), ROWS):
+                part = batch.slice(start, ROWS)
+                yield part.filter(pa.array(scores(part["text"].to_pylist(), hashes) < threshold))
+
+    return documents.mapInArrow(keep, documents.schema)
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

@@ -129,6 +129,12 @@ def test_toxicity_is_learned(spark):
     assert np.mean([(scores[i] >= 0.7) == t for i, t in enumerate(toxic)]) > 0.95
     assert scores[900] == scores[901]
     assert toxicity.score(docs, toxicity.train(docs, labels.limit(0))).where("score = 0.5").count() == len(texts)
+    # Made-up rows that repeat an id: each is kept or dropped for its own text.
+    repeated = docs.unionByName(spark.createDataFrame([(0, "a clean text", 0.5), (1, " ".join(["vile"] * 5 + WORDS[:9]), 0.5)], DOCS))
+    kept = toxicity.drop_toxic(repeated, labels)
+    assert kept.schema == docs.schema
+    kept = [(r.doc_id, r.text) for r in kept.collect()]
+    assert (0, "a clean text") in kept and (901, "") in kept and (900, None) in kept and sum(i == 1 for i, _ in kept) == 1
 
 
 def test_archives_give_every_payload_back(spark, tmp_path):
