@@ -8,9 +8,15 @@ by binary search in its own sorted shingles.
 
 Every list is searched with hubs: one member of each list is its hub, a set is
 compared with the few hubs that it meets most often, and what links is joined.
-Only members that are still apart are then compared with the rest.  A group of
-near copies therefore costs about as many comparisons as it has members, and no
-link between two groups is lost.
+A linked set and its hub form a crowd.  Since one minus the Jaccard share is a
+metric, two crowds whose hubs lie far enough apart cannot hold a link, so whole
+crowds are compared by their hubs first, and members only where that leaves a
+link possible.  A group of near copies therefore costs about as many comparisons
+as it has members, and no link between two groups is lost.
+
+Most comparisons need no shingles: each set has a short bitmap of the parity of
+its hashes, and the bits in which two bitmaps differ are a lower bound for the
+shingles in which the sets differ.  Only pairs that pass it are compared in full.
 """
 
 from __future__ import annotations
@@ -33,6 +39,7 @@ BUCKETS = 2**22  # counters that estimate how often a shingle occurs
 BLOCKS = 64  # parts in which the counters are added up
 HUB_ROUNDS = 2
 HUBS = 3  # hubs that a set is compared with in one round
+REACH = 1 - SHARE[0] / SHARE[1] + 1e-9  # largest distance of a link
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -56,6 +63,19 @@ def _set_id(found: np.ndarray) -> int:
     return int(np.int64(np.uint64(xxh3_64_intdigest(found.tobytes()))) if len(found) else 0)
 
 
+def parity(found: np.ndarray) -> bytes:
+    """Bitmap of two to four bits a shingle: whether an odd number of hashes falls on each bit."""
+    size = max(64, 1 << (2 * len(found) - 1).bit_length())
+    return np.packbits(np.bincount((found & np.uint64(size - 1)).astype(np.int64), minlength=size).astype(np.uint8) & 1).tobytes()
+
+
+def least_difference(x: bytes, y: bytes) -> int:
+    """At least so many shingles are in only one of the two sets with these bitmaps."""
+    x, y = (x, y) if len(x) <= len(y) else (y, x)
+    folded = np.bitwise_xor.reduce(np.frombuffer(y, np.uint64).reshape(-1, len(x) // 8), axis=0)
+    return int(np.bitwise_count(folded ^ np.frombuffer(x, np.uint64)).sum())
+
+
 def _needed(n: Column, m: Column) -> Column:
     """Least intersection of two sets of sizes n and m that reaches the share."""
     return F.ceil((n + m) * SHARE[0] / (SHARE[0] + SHARE[1]))
@@ -115,10 +135,21 @@ def _short_lists(documents: DataFrame, counts: np.ndarray) -> DataFrame:
                     chosen = np.argpartition(order, short - 1)[:short] if short < n else slice(None)
                     if short < n:  # shingles that tie with the last one belong to every such list
                         chosen = order <= order[chosen].max()
-                    rows.append((set_id, n, found[chosen].view(np.int64)))
-            yield pd.DataFrame(rows, columns=["set_id", "n", "shingles"])
+                    rows.append((set_id, n, parity(found), found[chosen].view(np.int64)))
+            yield pd.DataFrame(rows, columns=["set_id", "n", "bits", "shingles"])
+
+    return documents.select("text").mapInPandas(rarest, "set_id long, n int, bits binary, shingles array<long>")
+
 
-    return documents.select("text").mapInPandas(rarest, "set_id long, n int, shingles array<long>")
+def _shared_entries(lists: DataFrame) -> DataFrame:
+    """Entries (shingle, set_id) of all lists that hold more than one set."""
+    entries = lists.select(F.explode("shingles").alias("shingle"), "set_id")
+    one_list = Window.partitionBy("shingle").orderBy("set_id")
+    whole = one_list.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marked = entries.select(
+        "shingle", "set_id", F.lag("set_id").over(one_list).alias("before"), F.first("set_id").over(whole).alias("low"), F.last("set_id").over(whole).alias("high")
+    )
+    return marked.where("low < high and (before is null or before < set_id)").select("shingle", "set_id")
 
 
 def connect(links: DataFrame) -> DataFrame:
@@ -146,41 +177,87 @@ def connect(links: DataFrame) -> DataFrame:
     )
 
 
-def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets overlap enough, by binary search of one in the other."""
+def _apart(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs (a, b) with ``apart``, the least distance that their bitmaps allow."""
 
-    def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def bound(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch["x"], batch["y"]):
-                x, y = (x, y) if len(x) <= len(y) else (y, x)
-                at = np.searchsorted(y, x)
-                common = int((y[np.minimum(at, len(y) - 1)] == x).sum())
-                keep.append(common * SHARE[1] >= SHARE[0] * (len(x) + len(y) - common))
-            yield batch.loc[keep, ["a", "b"]]
+            differ = np.fromiter(map(least_difference, batch["x"], batch["y"]), np.int64, len(batch))
+            yield batch[["a", "b"]].assign(apart=2 * differ / (batch["n"] + batch["m"] + differ))
+
+    x = nodes.select(F.col("set_id").alias("a"), "n", F.col("bits").alias("x"))
+    y = nodes.select(F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("bits").alias("y"))
+    return pairs.select("a", "b").join(x, "a").join(y, "b").mapInPandas(bound, "a long, b long, apart double")
 
-    # Few pairs are sent to the sets, rather than all sets to the pairs.
-    with_x = small_side(pairs).join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a")
-    others = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
-    with_y = with_x.join(others.join(small_side(pairs.select("b").distinct()), "b", "left_semi"), "b")
-    return with_y.select("a", "b", "x", "y").mapInPandas(probe, "a long, b long")
 
+def _links(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, folder: str) -> DataFrame:
+    """The pairs (a, b) that link, with their distance; pairs that pass the bitmaps are compared in full.
+
+    Tables of this step are written to ``folder``.
+    """
+    spark = documents.sparkSession
+
+    def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in small(batches, 100):
+            yield pd.DataFrame({"set_id": batch["set_id"], "found": [shingles(t).tobytes() for t in batch["text"]]})
 
-def _meetings(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Each time that two sets (x, y) share a list, lie in different groups and have sizes that allow a link."""
-    joined = left.alias("l").join(right.alias("r"), "shingle").where("l.component <> r.component")
-    n, m = F.col("l.n"), F.col("r.n")
-    return joined.where(F.least(n, m) >= _needed(n, m)).select(F.col("l.set_id").alias("x"), F.col("r.set_id").alias("y"))
+    def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for a, b, x, y in zip(batch["a"], batch["b"], batch["x"], batch["y"]):
+                x, y = sorted((np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)), key=len)
+                common = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
+                either = len(x) + len(y) - common
+                if common * SHARE[1] >= SHARE[0] * either:
+                    rows.append((a, b, 1 - common / either))
+            yield pd.DataFrame(rows, columns=["a", "b", "distance"])
+
+    _apart(pairs, nodes).where(F.col("apart") <= REACH).write.parquet(f"{folder}/close")
+    close = spark.read.parquet(f"{folder}/close")
+    needed = close.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(nodes.select("set_id", "doc_id"), "set_id")
+    texts = documents.join(small_side(needed), "doc_id").select("set_id", "text")
+    texts.mapInPandas(full_sets, "set_id long, found binary").write.parquet(f"{folder}/sets")
+    sets = spark.read.parquet(f"{folder}/sets")
+    with_x = close.join(sets.select(F.col("set_id").alias("a"), F.col("found").alias("x")), "a")
+    with_y = with_x.join(sets.select(F.col("set_id").alias("b"), F.col("found").alias("y")), "b")
+    with_y.select("a", "b", "x", "y").mapInPandas(probe, "a long, b long, distance double").write.parquet(f"{folder}/links")
+    return spark.read.parquet(f"{folder}/links")
+
+
+def _hub_pairs(entries: DataFrame, step: int) -> DataFrame:
+    """Each set b with the hubs a of other groups that it meets most often.
+
+    The first hubs are the sets with the most shared shingles, which is what the
+    original of a group of edited copies has; later ones are any other members.
+    """
+    order = F.struct("shared", "set_id") if step == 0 else F.struct(F.xxhash64("set_id", F.lit(step)))
+    hubs = entries.groupBy("shingle").agg(
+        F.max_by(F.struct("set_id", "n", "component"), order).alias("hub"), F.min("component").alias("low"), F.max("component").alias("high")
+    )
+    hubs = hubs.where("low < high").select("shingle", F.col("hub.set_id").alias("a"), F.col("hub.n").alias("m"), F.col("hub.component").alias("other"))
+    n, m = F.col("n"), F.col("m")
+    meetings = entries.join(hubs, "shingle").where("component <> other").where(F.least(n, m) >= _needed(n, m))
+    often = Window.partitionBy("b").orderBy(F.desc("count"), "a")
+    counted = meetings.groupBy("a", F.col("set_id").alias("b")).count()
+    return counted.withColumn("place", F.row_number().over(often)).where(F.col("place") <= HUBS).select("a", "b")
 
 
-def _closest(meetings: DataFrame) -> DataFrame:
-    """For each set y the hubs x that it meets most often."""
-    often = Window.partitionBy("y").orderBy(F.desc("count"), "x")
-    return meetings.groupBy("y", "x").count().withColumn("place", F.row_number().over(often)).where(F.col("place") <= HUBS)
+def _crowd_pairs(entries: DataFrame) -> DataFrame:
+    """Pairs of hubs (a, b) of different groups whose crowds share a list, and how far members lie from both hubs together."""
+    crowds = entries.groupBy("shingle", "component", "hub").agg(F.min("n").alias("low"), F.max("n").alias("high"), F.max("off").alias("off"))
+    left, right = crowds.alias("l"), crowds.alias("r")
+    sizes = [F.col(f"{x}.high") * SHARE[1] >= F.col(f"{y}.low") * SHARE[0] for x, y in ("lr", "rl")]
+    met = left.join(right, "shingle").where("l.component < r.component").where(sizes[0] & sizes[1])
+    return met.groupBy(F.col("l.hub").alias("a"), F.col("r.hub").alias("b")).agg(F.max(F.col("l.off") + F.col("r.off")).alias("off"))
 
 
-def _pairs(meetings: DataFrame) -> DataFrame:
-    return meetings.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+def _member_pairs(crowds: DataFrame, places: DataFrame) -> DataFrame:
+    """Pairs (a, b) of members of two crowds that can link, given how far their hubs are apart."""
+    members = places.select("hub", "set_id", "n", "off")
+    x, y = members.toDF("a", "x", "n", "x_off"), members.toDF("b", "y", "m", "y_off")
+    n, m = F.col("n"), F.col("m")
+    possible = (F.least(n, m) >= _needed(n, m)) & (F.col("apart") - F.col("x_off") - F.col("y_off") <= REACH)
+    return crowds.join(x, "a").join(y, "b").where(possible).select(F.col("x").alias("a"), F.col("y").alias("b"))
 
 
 def link_documents(documents: DataFrame) -> DataFrame:
@@ -208,46 +285,37 @@ def link_documents(documents: DataFrame) -> DataFrame:
     firsts = ids.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
 
     lists = stored(_short_lists(documents, _bucket_counts(summary)), "lists")
-    # Both sides of the join read the same shuffle, since both use the same columns.
-    entries = lists.select(F.explode("shingles").alias("shingle"), "set_id").repartition("shingle")
-    longer = entries.groupBy("shingle").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
-    entries = entries.join(longer.select("shingle"), "shingle").distinct()
-    entries = stored(entries.join(lists.select("set_id", "n").distinct(), "set_id"), "entries")
-
-    wanted = stored(firsts.join(entries.select("set_id").distinct(), "set_id"), "wanted")
-
-    def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in small(batches, 100):
-            yield pd.DataFrame({"set_id": batch["set_id"], "shingles": [np.sort(shingles(t).view(np.int64)) for t in batch["text"]]})
-
-    texts = documents.join(small_side(wanted), "doc_id").select("set_id", "text")
-    sets = stored(texts.mapInPandas(full_sets, "set_id long, shingles array<long>"), "sets")
-
-    tested, components = None, entries.select(F.col("set_id").alias("node"), F.col("set_id").alias("component")).limit(0)
-    for step in range(HUB_ROUNDS + 1):
-        grouped = entries.join(components, entries["set_id"] == components["node"], "left").select(
-            "shingle", "set_id", "n", F.coalesce("component", "set_id").alias("component")
-        )
-        if step < HUB_ROUNDS:
-            member = F.struct("set_id", "n", "component")
-            hubs = grouped.groupBy("shingle").agg(
-                F.min_by(member, F.xxhash64("set_id", F.lit(step))).alias("hub"), F.min("component").alias("low"), F.max("component").alias("high")
-            )
-            meetings = _closest(_meetings(hubs.where("low <> high").select("shingle", "hub.*"), grouped))
-        else:  # whatever is not in the largest group of its list meets the whole list
-            by_group = grouped.groupBy("shingle", "component").count()
-            largest = by_group.groupBy("shingle").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
-            meetings = _meetings(grouped.join(largest, "shingle").where("component <> largest").drop("largest"), grouped)
-        pairs = _pairs(meetings)
-        pairs = stored(pairs.join(tested, ["a", "b"], "left_anti") if tested is not None else pairs, f"pairs{step}")
-        tested = pairs if tested is None else tested.union(pairs)
-        found = stored(_verify(pairs, sets), f"links{step}")
-        components = connect(components.toDF("a", "b").union(found))
-
+    entries = stored(_shared_entries(lists), "entries")
+    shared = entries.groupBy("set_id").agg(F.count("*").alias("shared"))
+    met = lists.select("set_id", "n", "bits").join(small_side(shared), "set_id").groupBy("set_id").agg(*[F.first(c).alias(c) for c in ("n", "shared", "bits")])
+    nodes = stored(met.join(firsts, "set_id"), "nodes")
+
+    def placed(links: DataFrame | None) -> DataFrame:
+        """Each set with its group, its nearest hub and its distance from it."""
+        places = nodes.select("set_id", "n", "shared")
+        if links is None:
+            return places.withColumns({"component": F.col("set_id"), "hub": F.col("set_id"), "off": F.lit(0.0)})
+        hubs = links.groupBy(F.col("b").alias("set_id")).agg(F.min_by("a", F.struct("distance", "a")).alias("hub"), F.min("distance").alias("off"))
+        places = places.join(connect(links).withColumnRenamed("node", "set_id"), "set_id", "left").join(hubs, "set_id", "left")
+        return places.withColumns({"component": F.coalesce("component", "set_id"), "hub": F.coalesce("hub", "set_id"), "off": F.coalesce("off", F.lit(0.0))})
+
+    links, places = None, placed(None)
+    for step in range(HUB_ROUNDS):
+        pairs = _hub_pairs(entries.join(places, "set_id"), step)
+        found = _links(pairs, nodes, documents, f"{folder}/hubs{step}")
+        links = found if links is None else links.union(found)
+        places = stored(placed(links), f"places{step}")
+
+    crowds = stored(_crowd_pairs(entries.join(places, "set_id")), "crowds")
+    near = _apart(crowds, nodes).join(crowds, ["a", "b"]).where(F.col("apart") - F.col("off") <= REACH)
+    found = _links(_member_pairs(near.select("a", "b", "apart"), places), nodes, documents, f"{folder}/members")
+
+    groups = places.select(F.col("set_id").alias("a"), F.col("component").alias("b"))
+    components = connect(groups.union(found.select("a", "b"))).withColumnRenamed("node", "set_id")
     component = F.coalesce("component", "set_id").alias("component")
-    nodes = firsts.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").select("set_id", "doc_id", component)
-    least = nodes.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    labels = nodes.join(least, "component").select("set_id", "component_id")
+    linked = firsts.join(components, "set_id", "left").select("set_id", "doc_id", component)
+    least = linked.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    labels = linked.join(least, "component").select("set_id", "component_id")
     return ids.join(labels, "set_id", "left").select(
         "doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce(F.when(F.col("n") > 0, F.col("component_id")), "doc_id").alias("component_id")
     )

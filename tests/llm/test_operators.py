@@ -53,6 +53,44 @@ def test_documents_link_as_in_brute_force(spark):
     assert overlap.link_documents(documents(spark, texts).limit(0)).count() == 0
 
 
+def brute_groups(texts):
+    """Smallest index that each text reaches over links, from all pairs of sets of hashes."""
+    sets, group = [set(overlap.shingles(t).tolist()) for t in texts], list(range(len(texts)))
+    links = [(i, j) for i in range(len(sets)) for j in range(i) if sets[i] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]
+    for _ in texts:
+        before = list(group)
+        for i, j in links:
+            group[i] = group[j] = min(group[i], group[j])
+        if group == before:
+            break
+    return group
+
+
+def test_near_copies_without_a_common_original_are_linked(spark):
+    """Edited copies of a text that is missing itself, a chain of ever later versions, and texts that share one passage."""
+    rng = np.random.default_rng(4)
+    base = WORDS[:150]
+    copies = []
+    for i in range(120):
+        at = set(rng.integers(0, 150, 3).tolist())
+        copies.append(" ".join(f"new{i}x{k}" if k in at else w for k, w in enumerate(base)))
+    chain = [" ".join(WORDS[200 + 8 * i : 320 + 8 * i]) for i in range(12)]
+    passage = [" ".join(WORDS[:60] + [f"own{i}x{k}" for k in range(30)]) for i in range(40)]
+    texts = [*chain, *copies, *passage]
+    got = {r.doc_id: r.component_id for r in overlap.link_documents(documents(spark, texts)).collect()}
+    assert got == dict(enumerate(brute_groups(texts)))
+
+
+def test_bitmaps_never_overstate_how_sets_differ():
+    rng = np.random.default_rng(5)
+    for n, m, common in ((1, 1, 0), (5, 5, 5), (30, 33, 28), (500, 520, 480), (3000, 900, 100), (5000, 5000, 0)):
+        values = np.unique(rng.integers(0, 2**63, n + m, dtype=np.uint64))
+        x, y = values[:n], np.concatenate([values[:common], values[n : n + m - common]])
+        differ = len(np.setxor1d(x, y))
+        least = overlap.least_difference(overlap.parity(x), overlap.parity(y))
+        assert least <= differ and (least > 0) == (differ > 0)
+
+
 def test_reworded_passages_are_found_only_when_values_are_consistent(spark):
     item = "Yesterday the farmer called Tom sold 12 kg of apples to Anna for 30 dollars and then Tom went home with 5 boxes."
     reworded = item.replace("Tom", "Bob").replace("12 kg", "15 lb").replace("30", "99")
