@@ -47,7 +47,10 @@ def _parts(text: str) -> Iterator[str]:
             for match in regex.finditer(SPLIT_PATTERN, text, pos=at):
                 if cut > at and match.end() > at + LONGEST_PART:
                     break
-                cut = match.end()
+                if not match[0].isspace():  # white space at the end of a part would be split in another way
+                    cut = match.end()
+            if cut <= at:
+                break
         yield text[at:cut]
         at = cut
     yield text[at:]
