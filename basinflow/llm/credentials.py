@@ -99,16 +99,22 @@ def _may_be_random(candidate: str) -> bool:
 
 def _novel(text: str, taken: list[Span]) -> Iterator[Span]:
     """Incompressible strings in sensitive places that no pattern has found."""
-    sensitive = sorted(m.end() for m in SENSITIVE.finditer(text))
-    seen_to = 0
-    for end in sensitive:
+    covered = bytearray(len(text))
+    for _, start, stop in taken:
+        covered[start:stop] = b"\1" * (stop - start)
+    seen_to, ahead = 0, CANDIDATE.search(text)
+    for end in (m.end() for m in SENSITIVE.finditer(text)):
         # A string may begin after the sensitive word or be separated from it by a few characters.
-        for m in CANDIDATE.finditer(text, max(end, seen_to)):
+        while ahead:
+            if ahead.start() < max(end, seen_to):  # else it is still the next one, however many words point to it
+                ahead = CANDIDATE.search(text, max(end, seen_to))
+                continue
+            m = ahead
             if m.start() - end > CONTEXT_CHARS or "\n" in text[end : m.start()]:
                 break
             start, stop = seen = m.span()
             seen_to = stop
-            if any(s < stop and start < e for _, s, e in taken) or not _may_be_random(m[0]):
+            if 1 in covered[start:stop] or not _may_be_random(m[0]):
                 continue
             around = text[max(0, start - AROUND_CHARS) : start] + "\n" + text[stop : stop + AROUND_CHARS]
             if novelty(m[0], around) >= NOVELTY:

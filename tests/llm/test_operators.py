@@ -6,6 +6,7 @@ import hashlib
 import os
 import re
 import string
+import time
 
 import numpy as np
 import pytest
@@ -273,3 +274,24 @@ def test_forward_pass_finds_the_best_pieces(is_bpe):
         assert {w: score(g) for w, g in got.items()} == {w: score(b) for w, b in want.items()}
         return
     assert model.encode_words(words) == {w: b"".join(map(model._code, p)) for w, p in want.items()}
+
+
+def test_long_texts_without_spaces_are_cut_where_tokens_end(monkeypatch):
+    """Paragraphs set apart by empty lines, white space only, and one run of letters, all longer than a part."""
+    monkeypatch.setattr(attribution, "LONGEST_PART", 50)
+    split = attribution.regex.compile(attribution.SPLIT_PATTERN).findall
+    for length in range(40, 60):
+        text = ("\u3042" * length + "\u3002\n\n") * 5
+        parts = list(attribution._parts(text))
+        assert "".join(parts) == text and len(parts) > 1
+        assert [m for part in parts for m in split(part)] == split(text)
+    for text in ("\n" * 200, "a" * 200, "a" * 200 + "\n" * 200):
+        assert [m for part in attribution._parts(text) for m in split(part)] == split(text)
+
+
+def test_secret_scan_takes_time_in_proportion_to_the_text():
+    """Texts made up of sensitive words; each would search to the end if scans started anew at every word."""
+    started = time.process_time()
+    assert credentials.find_secrets("key " * 250_000) == []
+    assert len(credentials.find_secrets("password=hunter22x " * 20_000)) == 20_000
+    assert time.process_time() - started < 10
