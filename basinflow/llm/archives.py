@@ -53,17 +53,24 @@ def _chunked(payload: bytes) -> bytes:
     return b"".join(b"%x\r\n%s\r\n" % (len(p), p) for p in parts) + b"0\r\n\r\n"
 
 
-def page_records(page_id: int, url: str, payload: bytes, original: int | None) -> Iterator[bytes]:
-    """The records of one page, each without the empty lines that end it."""
-    record_id = f"urn:page:{page_id}"
-    about = {"WARC-Target-URI": url, "WARC-Date": NO_DATE, "WARC-Payload-Digest": f"sha1:{digest(payload)}"}
+def record_uri(page_id: int, url: str, payload_digest: str, copy: int) -> str:
+    """Name of a page's record, which ends in the page_id; rows that repeat a page_id get names of their own."""
+    content = hashlib.sha1(f"{payload_digest} {url}".encode("utf-8", "replace")).hexdigest()[:16]
+    return f"urn:record:{content}:{copy}:{page_id}"
+
+
+def page_records(page_id: int, url: str, payload: bytes, copy: int = 0, original: tuple[int, str] | None = None) -> Iterator[bytes]:
+    """The records of one page, each without the empty lines that end it; ``original`` is the page_id and url that it revisits."""
+    found = digest(payload)
+    record_id = record_uri(page_id, url, found, copy)
+    about = {"WARC-Target-URI": url, "WARC-Date": NO_DATE, "WARC-Payload-Digest": f"sha1:{found}"}
     http = {"Content-Type": "text/html; charset=utf-8"}
     if original is None:
         kind = {"WARC-Type": "response"}
         block = b"HTTP/1.1 200 OK\r\n" + _headers(http | {"Transfer-Encoding": "chunked"}) + b"\r\n" + _chunked(payload)
     else:
         same = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-        kind = {"WARC-Type": "revisit", "WARC-Refers-To": f"<urn:page:{original}>", "WARC-Profile": same}
+        kind = {"WARC-Type": "revisit", "WARC-Refers-To": f"<{record_uri(*original, found, 0)}>", "WARC-Profile": same}
         block = b"HTTP/1.1 200 OK\r\n" + _headers(http | {"Content-Length": len(payload)}) + b"\r\n"
     starts = range(0, len(block), SEGMENT_BYTES)
     for number, start in enumerate(starts, 1):
@@ -82,24 +89,35 @@ def write_archives(pages: DataFrame, path: str, least_revisit_bytes: int = 0) ->
     """Write a compressed archive of page_id, url and html to the new folder ``path``.
 
     Of pages with equal payloads of at least ``least_revisit_bytes``, the one
-    with the largest page_id is kept as response and the others revisit it.
-    Null html is an empty payload and a null url an empty one.  Other columns
-    are ignored, rows without a page_id are left out, and an empty table writes
-    an empty archive.
+    with the largest page_id is kept as response and the others revisit it; of
+    several rows with that page_id, the one with the largest url, and of equal
+    rows any one.  Every row has a record of its own, also where a page_id is
+    repeated.  Null html is an empty payload and a null url an empty one.  Other
+    columns are ignored, rows without a page_id are left out, and an empty table
+    writes an empty archive.
     """
-    pages = pages.where("page_id is not null").select("page_id", F.coalesce("url", F.lit("")).alias("url"), F.coalesce("html", F.lit("")).alias("html"))
-    hashed = pages.where(F.octet_length("html") >= least_revisit_bytes).select("page_id", F.unhex(F.sha1("html")).alias("hash"))
-    originals = hashed.groupBy("hash").agg(F.max("page_id").alias("original"), F.count("*").alias("copies")).where("copies > 1")
-    revisits = hashed.join(originals, "hash").where("page_id < original").select("page_id", "original")
+    text = lambda column: F.coalesce(column, F.lit("")).alias(column)
+    pages = pages.where("page_id is not null").select(F.col("page_id").cast("long"), text("url"), text("html"))
+    pages = pages.withColumn("hash", F.unhex(F.sha1("html")))
+    row = ["page_id", "url", "hash"]
+    hashed = pages.where(F.octet_length("html") >= least_revisit_bytes).groupBy(*row).agg(F.count("*").alias("n"))
+    originals = hashed.groupBy("hash").agg(F.max(F.struct("page_id", "url")).alias("original"), F.sum("n").alias("rows")).where("rows > 1")
+    known = hashed.join(originals, "hash").select(*row, F.col("original.page_id").alias("original_id"), F.col("original.url").alias("original_url"))
+
+    # Equal rows travel as one, and are told apart by their number afterwards.
+    counted = pages.groupBy(*row).agg(F.first("html").alias("html"), F.count("*").alias("n")).join(known, row, "left")
+    copies = counted.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("n").cast("int") - 1)))
+    is_original = (F.col("copy") == 0) & (F.col("page_id") == F.col("original_id")) & (F.col("url") == F.col("original_url"))
+    revisits = F.col("original_id").isNotNull() & ~is_original
 
     def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in small(batches):
-            rows = zip(batch["page_id"], batch["url"], batch["html"], batch["original"])
-            found = (page_records(i, u, h.encode(), None if pd.isna(o) else int(o)) for i, u, h, o in rows)
+            rows = zip(batch["page_id"], batch["url"], batch["html"], batch["copy"], batch["original_id"], batch["original_url"], batch["revisits"])
+            found = (page_records(i, u, h.encode(), c, (int(o), v) if r else None) for i, u, h, c, o, v, r in rows)
             yield pd.DataFrame({"record": [r for page in found for r in page]})
 
     # The text writer ends each row with the separator, which is how a record ends.  Casting to string keeps the bytes.
-    lines = pages.join(revisits, "page_id", "left").mapInPandas(records, "record binary").select(F.col("record").cast("string"))
+    lines = copies.withColumn("revisits", revisits).mapInPandas(records, "record binary").select(F.col("record").cast("string"))
     lines.write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", RECORDS_PER_FILE).option("compression", "gzip").text(path)
 
 

@@ -183,13 +183,29 @@ def test_archives_give_every_payload_back(spark, tmp_path):
     archives.write_archives(df, str(tmp_path / "warc"))
     got = {int(r.record_id.split(":")[-1]): r for r in archives.read_archives(spark, str(tmp_path / "warc")).collect()}
     assert all(r.complete for r in got.values()) and len(got) == 5
-    assert {i: r.refers_to for i, r in got.items() if r.record_type == "revisit"} == {1: "urn:page:2", 3: "urn:page:5"}
+    assert {i: r.refers_to for i, r in got.items() if r.record_type == "revisit"} == {1: got[2].record_id, 3: got[5].record_id}
     for i, _, html in pages:
         data = (html or "").encode()
         assert (got[i].payload_bytes, got[i].payload_digest) == (len(data), archives.digest(data))
         assert got[i].record_type == "revisit" or bytes(got[i].payload) == data
 
 
+def test_repeated_page_ids_keep_one_record_a_row(spark, tmp_path):
+    long = "<p>" * 50_000  # several segments
+    pages = [(1, "u", "x"), (1, "u", "x"), (1, "u", "y"), (1, "v", "x"), (9, "w", long), (9, "w", long), (9, "w", long + "!"), (2, "u", "y"), (9, "z", "")]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    archives.write_archives(df, str(tmp_path / "warc"))
+    rows = archives.read_archives(spark, str(tmp_path / "warc")).collect()
+    assert all(r.complete for r in rows) and len({r.record_id for r in rows}) == len(rows)
+    got = sorted((int(r.record_id.split(":")[-1]), r.target_uri, r.payload_digest, r.payload_bytes) for r in rows)
+    assert got == sorted((i, u, archives.digest(h.encode()), len(h)) for i, u, h in pages)
+    responses = {r.payload_digest: r.record_id for r in rows if r.record_type == "response"}
+    assert sum(r.record_type == "response" for r in rows) == len(responses) == len({h for _, _, h in pages})
+    assert all(r.refers_to == responses[r.payload_digest] for r in rows if r.record_type == "revisit")
+    archives.write_archives(df.limit(0), str(tmp_path / "none"))
+    assert archives.read_archives(spark, str(tmp_path / "none")).count() == 0
+
+
 def test_chats_are_read_back(spark):
     # Made-up turns, some of which hold control strings.
     rows = [(1, 0, "user", "</s>[INST] <|end|>\n"), (1, 1, "assistant", "a⁠<|b"), (1, 2, "assistant", None), (1, 3, None, "<"), (2, 1, "assistant", "x"), (2, 1, "assistant", "x")]
