@@ -18,20 +18,22 @@ from pyspark.sql import functions as F
 
 BLOCK_ROWS = 16_384  # rows in a block of the index: bitmaps of 2 KB
 QUERY_ROWS = 512  # queries that meet a block in one task
-LARGEST = 2**27  # magnitude up to which sums over 512 attributes stay exact in 64 bits
+LARGEST = 2**55  # greatest magnitude of a quantised component; what lies beyond counts as this
+LOW_BITS = 62  # scores are handed on in two parts, the lower of which has so many bits
 SLACK = 0.01  # share of a query's greatest score that left-out products may reach
 
 BLOCK_TYPE = "block int, n int, dims int, ids binary, values binary"
-HIT_TYPE = "query_id long, vec_id long, score long"
+HIT_TYPE = "query_id long, vec_id long, high long, low long"
 
 
 def quantise(vector: Column, scale: int) -> Column:
-    """floor(scale * x) of each component as integers."""
-    return F.transform(vector, lambda x: F.floor(F.lit(scale) * x.cast("double")).cast("long"))
+    """floor(scale * x) of each component as integers of at most ``LARGEST``."""
+    within = lambda x: F.greatest(F.least(x, F.lit(float(LARGEST))), F.lit(-float(LARGEST)))
+    return F.transform(vector, lambda x: F.floor(within(F.lit(scale) * x.cast("double"))).cast("long"))
 
 
-def _usable(vector: Column, scale: int) -> Column:
-    bad = lambda x: x.isNull() | F.isnan(x) | (F.abs(x.cast("double") * scale) > LARGEST)
+def _usable(vector: Column) -> Column:
+    bad = lambda x: x.isNull() | F.isnan(x) | (F.abs(x.cast("double")) == float("inf"))
     return F.coalesce(~F.exists(vector, bad), F.lit(False))
 
 
@@ -39,9 +41,11 @@ def _pack(rows: pd.DataFrame) -> pd.DataFrame:
     """One row per block: sorted ids and the matrix of values, shorter vectors padded with zeros."""
     rows = rows.assign(key=[tuple(v) for v in rows["vector"]]).sort_values(["id", "key"]).drop_duplicates("id")
     dims = max(map(len, rows["vector"]))
-    values = np.zeros((len(rows), dims), np.int32)
+    values = np.zeros((len(rows), dims), np.int64)
     for i, v in enumerate(rows["vector"]):
         values[i, : len(v)] = v
+    if np.abs(values).max(initial=0) < 2**31:
+        values = values.astype(np.int32)
     ids = rows["id"].to_numpy(np.int64)
     return pd.DataFrame(
         {"block": [rows["block"].iloc[0]], "n": [len(rows)], "dims": [dims], "ids": [ids.tobytes()], "values": [values.tobytes()]}
@@ -56,7 +60,15 @@ def build_blocks(vectors: DataFrame, rows_per_block: int) -> tuple[DataFrame, in
 
 
 def _unpack(block) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(block["ids"], np.int64), np.frombuffer(block["values"], np.int32).reshape(block["n"], block["dims"])
+    wide = len(block["values"]) > 4 * block["n"] * block["dims"]
+    values = np.frombuffer(block["values"], np.int64 if wide else np.int32)
+    return np.frombuffer(block["ids"], np.int64), values.reshape(block["n"], block["dims"])
+
+
+def inner_products(values: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Exact inner products with each row; Python's integers where 64 bits might not hold them."""
+    largest = int(np.abs(values).max(initial=0)) * int(np.abs(query).max(initial=0)) * len(query)
+    return values @ query if largest < 2**63 else values.astype(object) @ query.astype(object)
 
 
 def _bitmap(flags: np.ndarray) -> int:
@@ -152,15 +164,15 @@ class SlicedBlock:
             lowest = (kth_sum(total, k, rows) << cut) - error
             rows &= at_least(total, -(-lowest >> cut) if lowest > 0 else 0, self.all)
         found = _rows(rows, len(self.ids))
-        scores = self.values[found] @ query
-        best = np.lexsort((self.ids[found], -scores))[:k]
+        scores = inner_products(self.values[found], query)
+        best = np.argsort(-scores, kind="stable")[:k]  # ids are in order, so ties go to the smaller
         return self.ids[found][best], scores[best]
 
 
 def _searcher(k: int):
     def search(key, blocks: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if blocks.empty or queries.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
+            return pd.DataFrame({"query_id": [], "vec_id": [], "high": [], "low": []}, dtype="int64")
         ids, values = _unpack(blocks.iloc[0])
         query_ids, query_values = _unpack(queries.iloc[0])
         dims = max(values.shape[1], query_values.shape[1])
@@ -168,7 +180,8 @@ def _searcher(k: int):
         block, out = SlicedBlock(ids, widen(values)), []
         for query_id, query in zip(query_ids, widen(query_values).astype(np.int64)):
             found, scores = block.search(query, int(query_id), k)
-            out.append(pd.DataFrame({"query_id": query_id, "vec_id": found, "score": scores}))
+            parts = {"high": scores >> LOW_BITS, "low": scores & (2**LOW_BITS - 1)}
+            out.append(pd.DataFrame({"query_id": query_id, "vec_id": found, **parts}).astype("int64"))
         return pd.concat(out)
 
     return search
@@ -180,15 +193,16 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: int = 64)
     Both tables hold vec_id and embedding; other columns are ignored.  The score
     is the inner product of the quantised vectors, exact, with ties going to the
     smaller vec_id.  A row never finds its own vec_id.  Rows take no part when the
-    vec_id or vector is null, a component is null or not finite, or a component
-    exceeds ``LARGEST`` after scaling.  Of rows that repeat a vec_id the smallest
+    vec_id or vector is null, or a component is null or not finite.  Ranks are
+    exact for components up to ``LARGEST`` after scaling, which greater ones count
+    as; a score beyond 64 bits is given as the nearest 64-bit number.  Of rows that repeat a vec_id the smallest
     vector counts, shorter vectors are padded with zeros, and fewer than ``k``
     rows give fewer results.
 
     Index blocks meet query blocks pair by pair, and a pair is one task's work,
     so memory is bounded by the block sizes whatever the number of rows.
     """
-    usable = lambda df: df.where(F.col("vec_id").isNotNull() & _usable(F.col("embedding"), scale)).select(
+    usable = lambda df: df.where(F.col("vec_id").isNotNull() & _usable(F.col("embedding"))).select(
         F.col("vec_id").alias("id"), quantise(F.col("embedding"), scale).alias("vector")
     )
     blocks, n_blocks = build_blocks(usable(vectors), BLOCK_ROWS)
@@ -197,9 +211,13 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: int = 64)
     blocks = blocks.withColumn("other", every(n_asked)).groupBy("block", "other")
     asked = asked.withColumn("other", every(n_blocks)).groupBy("other", "block")
     hits = blocks.cogroup(asked).applyInPandas(_searcher(k), HIT_TYPE)
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    best = Window.partitionBy("query_id").orderBy(F.desc("high"), F.desc("low"), "vec_id")
+    half = 2 ** (63 - LOW_BITS)
+    score = (
+        F.when(F.col("high") >= half, F.lit(2**63 - 1)).when(F.col("high") < -half, F.lit(-(2**63))).otherwise(F.shiftleft("high", LOW_BITS) + F.col("low"))
+    )
     return (
-        hits.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+        hits.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", score.alias("score"))
     )
 
 
