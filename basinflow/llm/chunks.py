@@ -1,10 +1,11 @@
-"""Substring dedup by word windows.
-
-A passage is repeated when all its windows of 50 words are, so passages are
-found by counting windows.  Few windows are looked at: each has a fingerprint,
-the least hash of the shorter runs of words within it, which neighbours mostly
-have in common.  Only windows whose fingerprint occurs in another document are
-digested and counted one by one.
+"""Substring dedup by content-defined chunks.
+
+Texts are cut where a gear hash, which rolls over the last bytes, is the least
+among its neighbours.  Cuts depend on nothing but the text around them, so an
+insertion moves only the chunks next to it.  Cuts are so close that every passage
+of 50 words holds a whole chunk.  Chunks are compared by digest, and those that
+occur in several documents are seeds: only the windows of 50 words around them
+are digested and counted one by one, which gives the exact extent of a passage.
 """
 
 from __future__ import annotations
@@ -15,45 +16,50 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest
 
 from basinflow.llm.batches import small
 from basinflow.session import work_dir
 
 LEAST_WORDS = 50  # words that a repeated passage has at least
 
-WINDOW_TYPE = "doc_id long, fingerprint long, at int, start int, end int, digest_a long, digest_b long"
-
-# One random number for each byte, always the same ones, and an odd factor with its inverse modulo 2**64.
-BYTES = np.random.default_rng(20).integers(0, 2**64, 256, np.uint64)
-FACTOR = 0x9E3779B97F4A7C15
-INVERSE = pow(FACTOR, -1, 2**64)
+WINDOW_TYPE = "doc_id long, chunk long, at int, start int, end int, digest long"
 
+GEAR_BYTES = 16  # bytes that the rolling hash looks back; a power of two
+GEAR_WORDS = GEAR_BYTES // 2  # words that hold so many bytes at least, with what follows each
+GEAR = np.random.default_rng(20).integers(0, 2**64, 256, np.uint64)  # one random number for each byte, always the same ones
 
-def _powers(base: int, n: int) -> np.ndarray:
-    return np.multiply.accumulate(np.full(n, base, np.uint64))
 
-
-def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes from each start to its end, whatever stands around them."""
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTES[data] * _powers(FACTOR, len(data)), dtype=np.uint64)])
-    return (sums[ends] - sums[starts]) * _powers(INVERSE, len(data))[starts]
+def gear_hashes(data: np.ndarray) -> np.ndarray:
+    """The gear hash at each byte: the sum of the last bytes' numbers, each shifted by its distance."""
+    sums, covered = GEAR[data], 1
+    while covered < GEAR_BYTES:
+        sums[covered:] = sums[covered:] + (sums[:-covered] << np.uint64(covered))
+        covered *= 2
+    return sums
 
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
-    """The least of each ``width`` neighbouring values."""
-    covered = 1
+    """Place of the least of each ``width`` neighbouring values, the first of equal ones."""
+    places, covered = np.arange(len(values)), 1
     while covered < width:
         step = min(covered, width - covered)
-        values, covered = np.minimum(values[:-step], values[step:]), covered + step
-    return values
+        left, right = places[:-step], places[step:]
+        places, covered = np.where(values[right] < values[left], right, left), covered + step
+    return places
 
 
 class WordWindows:
     """All windows of ``n_words`` words in some texts, none of which reaches from one text into another.
 
-    ``row`` is the text of each window, ``at`` its first word and ``fingerprint``
-    its fingerprint.  Words are what stands between blanks and control characters.
+    ``row`` is the text of each window, ``at`` its first word and ``chunk`` the
+    digest of the first chunk that lies in it for certain.  Words are what stands
+    between blanks and control characters.
+
+    A cut is a word end whose gear hash is the least of some ``width`` neighbours.
+    The first and the last ``width`` word ends of a window, after those whose hash
+    looks back beyond it, each hold one.  Cuts between these two are the same
+    wherever the window's text occurs.
     """
 
     def __init__(self, texts: list[str | None], n_words: int):
@@ -70,47 +76,49 @@ class WordWindows:
         self.row, self.at = row[first], first - np.searchsorted(row, row[first])
         self.places = starts[first], ends[first + n_words - 1]
         self.start, self.end = (characters[p] - begins[self.row] for p in self.places)
-        run = (n_words + 1) // 2
-        self.fingerprint = np.zeros(0, np.int64)
+        self.chunk = np.zeros(0, np.int64)
         if len(first):
-            hashes = run_hashes(values, starts[: len(starts) - run + 1], ends[run - 1 :])
-            self.fingerprint = sliding_least(hashes, n_words - run + 1)[first].view(np.int64)
+            width = (n_words - GEAR_WORDS) // 2
+            least = sliding_least(gear_hashes(values)[ends - 1], width)
+            cuts = np.unique(least)
+            bounds = ends[cuts].tolist()
+            chunks = np.array([xxh3_64_intdigest(self.data[a:b]) for a, b in zip(bounds, bounds[1:])], np.uint64)
+            self.chunk = chunks[np.searchsorted(cuts, least[first + GEAR_WORDS])].view(np.int64)
 
     def digests(self, chosen: np.ndarray) -> np.ndarray:
-        """128-bit digests of the chosen windows, as two integers each."""
+        """64-bit digests of the chosen windows; with that of its chunk, 128 bits tell a window from others."""
         spans = zip(*(p[chosen].tolist() for p in self.places))
-        return np.frombuffer(b"".join([xxh3_128_digest(self.data[a:b]) for a, b in spans]), "<i8").reshape(-1, 2)
+        return np.array([xxh3_64_intdigest(self.data[a:b]) for a, b in spans], np.uint64).view(np.int64)
 
 
-def fingerprints(documents: DataFrame, n_words: int) -> DataFrame:
-    """The fingerprints of the windows of each text, neighbours with the same one taken together."""
+def seed_chunks(documents: DataFrame, n_words: int) -> DataFrame:
+    """The chunks of each text that windows are known by, neighbours with the same one taken together."""
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in small(batches):
             windows = WordWindows(batch["text"].tolist(), n_words)
-            new = np.diff(windows.fingerprint, prepend=0).astype(bool) | np.diff(windows.row, prepend=-1).astype(bool)
-            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[windows.row[new]], "fingerprint": windows.fingerprint[new]})
+            new = np.diff(windows.chunk, prepend=0).astype(bool) | np.diff(windows.row, prepend=-1).astype(bool)
+            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[windows.row[new]], "chunk": windows.chunk[new]})
 
-    return documents.mapInPandas(find, "doc_id long, fingerprint long")
+    return documents.mapInPandas(find, "doc_id long, chunk long")
 
 
 def digest_windows(documents: DataFrame, n_words: int) -> DataFrame:
-    """Place and digest of the windows of each text whose fingerprint is among those in its column ``shared``."""
+    """Place and digest of the windows of each text whose chunk is among those in its column ``shared``."""
 
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in small(batches):
             windows = WordWindows(batch["text"].tolist(), n_words)
-            # Fingerprints of the whole batch: one of another text only adds a window to be counted.
-            chosen = np.flatnonzero(np.isin(windows.fingerprint, np.concatenate(batch["shared"].tolist())))
-            halves = windows.digests(chosen)
-            places = {"fingerprint": windows.fingerprint[chosen], "at": windows.at[chosen], "start": windows.start[chosen], "end": windows.end[chosen]}
-            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[windows.row[chosen]], **places, "digest_a": halves[:, 0], "digest_b": halves[:, 1]})
+            # Chunks of the whole batch: one of another text only adds a window to be counted.
+            chosen = np.flatnonzero(np.isin(windows.chunk, np.concatenate(batch["shared"].tolist())))
+            places = {"chunk": windows.chunk[chosen], "at": windows.at[chosen], "start": windows.start[chosen], "end": windows.end[chosen]}
+            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[windows.row[chosen]], **places, "digest": windows.digests(chosen)})
 
     return documents.mapInPandas(digest, WINDOW_TYPE)
 
 
 def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """Passages that occur in more than one document, one row for each occurrence.
+    """Passages of at least ``least_words`` words (10 or more) that occur in more than one document, one row for each occurrence.
 
     Columns: doc_id; start and end in characters; n_words; first_doc_id, the
     smallest doc_id that holds the passage.  The copy in that document is the one
@@ -118,25 +126,27 @@ def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> D
     the blanks between them alike.  Where a passage goes on in fewer documents
     than it began in, the longer one has a row of its own, which overlaps the
     other.  Null and empty texts have no passages, and repeats within one document
-    alone are not reported.
+    alone are not reported.  Rows that repeat a doc_id count as one document, rows
+    without a doc_id are left out, other columns are ignored, and an empty table
+    gives an empty result.  Texts are read whole, whatever their length.
     """
     texts = documents.where("doc_id is not null").select("doc_id", "text")
-    path = work_dir(documents.sparkSession, "fingerprints")
-    fingerprints(texts, least_words).write.parquet(path)
+    path = work_dir(documents.sparkSession, "chunks")
+    seed_chunks(texts, least_words).write.parquet(path)
     known = documents.sparkSession.read.parquet(path)
-    shared = known.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    shared = known.join(shared, "fingerprint").groupBy("doc_id").agg(F.collect_set("fingerprint").alias("shared"))
+    shared = known.groupBy("chunk").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    shared = known.join(shared, "chunk").groupBy("doc_id").agg(F.collect_set("chunk").alias("shared"))
 
-    # Equal windows have equal fingerprints, and so do most neighbours: dealt out by fingerprint, both meet in one task.
-    windows = digest_windows(texts.join(shared, "doc_id"), least_words).repartition("fingerprint")
-    alike = Window.partitionBy("fingerprint", "digest_a", "digest_b")
+    # Equal windows are known by equal chunks, and so are most neighbours: dealt out by chunk, both meet in one task.
+    windows = digest_windows(texts.join(shared, "doc_id"), least_words).repartition("chunk")
+    alike = Window.partitionBy("chunk", "digest")
     first = F.min(F.struct("doc_id", "at")).over(alike)
     found = windows.select("*", first.alias("first"), F.max("doc_id").over(alike).alias("last_doc_id")).where("first.doc_id < last_doc_id")
 
     # Windows that overlap are one passage if they lie at the same distance in the first document, too.
     line = ["doc_id", F.col("first.doc_id").alias("first_doc_id"), (F.col("first.at") - F.col("at")).alias("distance")]
     extent = [F.min("start").alias("start"), F.max("end").alias("end"), F.min("at").alias("at"), F.max("last").alias("last")]
-    parts = found.withColumn("last", F.col("at")).groupBy("fingerprint", *line, F.floor(F.col("at") / least_words)).agg(*extent)
+    parts = found.withColumn("last", F.col("at")).groupBy("chunk", *line, F.floor(F.col("at") / least_words)).agg(*extent)
     in_order = Window.partitionBy("doc_id", "first_doc_id", "distance").orderBy("at")
     before = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.when(F.col("at") - before < least_words, 0).otherwise(1)
