@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import re
 import string
@@ -35,6 +36,19 @@ def test_top_k_equals_brute_force(spark):
         assert [(-r.score, r.vec_id) for r in sorted((r for r in found if r.query_id == q), key=lambda r: r.rank)] == want
 
 
+def test_large_components_are_scored_exactly(spark):
+    rows = [(0, [3e6, 1.0]), (1, [3e6, -1.0]), (2, [1e12, 0.5]), (3, [-1e12, 0.5]), (4, [0.25, 4e7]), (5, [float("inf"), 1.0]), (6, [1e12, 0.75]), (7, [2.0])]
+    rows += [(i, [i / 64, -i / 64]) for i in range(20, 60)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    known = {i: [math.floor(64 * x) for x in (*v, 0.0)[:2]] for i, v in rows if i != 5}
+    product = lambda a, b: sum(x * y for x, y in zip(known[a], known[b]))
+    for r in (found := vectors.top_k(df, df, k=3).collect()):
+        want = sorted((-product(r.query_id, i), i) for i in known if i != r.query_id)[r.rank - 1]
+        assert (r.vec_id, r.score) == (want[1], max(-(2**63), min(2**63 - 1, -want[0])))
+    assert len(found) == 3 * len(known)
+    assert vectors.top_k(df.limit(0), df.limit(0)).count() == 0
+
+
 def test_documents_link_as_in_brute_force(spark):
     base = [" ".join(WORDS[i : i + 60]) for i in (0, 100, 200)]
     changed = [" ".join("new" if i == at else w for i, w in enumerate(base[0].split())) for at in range(0, 60, 9)]
@@ -118,6 +132,23 @@ def test_passages_dense_in_values_are_found(spark):
     assert leaks(spark, items, [*items, changed, other]) == {(0, 0), (1, 1), (2, 1)}
 
 
+def test_tables_of_numbers_match_only_with_their_values(spark):
+    rng = np.random.default_rng(8)
+    numbers = lambda n: " ".join(map(str, rng.integers(0, 10**6, n)))
+    items = [numbers(20) for _ in range(10)]
+    texts = [numbers(1000) for _ in range(20)] + [f"{numbers(500)} {items[3]} {numbers(500)}", items[4], items[4]]
+    start = time.monotonic()
+    assert leaks(spark, items, texts) == {(20, 3), (21, 4), (22, 4)}
+    assert time.monotonic() - start < 20
+    assert leaks(spark, items, [None]) == leaks(spark, [None], texts[:1]) == set()
+
+
+def test_short_items_are_found_when_whole(spark):
+    items = ["Which river flows through Cologne?", "Where do 7 storks spend the winter?", "Who knows?"]
+    texts = ["Ask: " + items[1] + " Nobody.", items[1].replace("7", "8"), items[1][:-8], *items]
+    assert leaks(spark, items, texts) == {(0, 1), (4, 1)}
+
+
 def test_names_at_the_start_of_sentences_are_values(spark):
     item = "Tom has 5 apples. Tom buys 7 more apples. How many apples does Tom have?"
     texts = [" ".join(["so"] * n) + ". " + item.replace("Tom", "Anna") for n in range(4)]
@@ -146,6 +177,17 @@ def test_every_repeat_of_fifty_words_is_found(spark):
     assert sorted((r.doc_id, texts[r.doc_id][r.start : r.end], r.n_words, r.first_doc_id) for r in found) == want
 
 
+def test_short_words_and_odd_rows_hold_chunks_too(spark):
+    rng = np.random.default_rng(9)
+    text = lambda n: " ".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), n))
+    passages = [text(50) for _ in range(200)]
+    texts = [f"{text(n % 30)} {p} {text(n % 7)}".strip() for n, p in enumerate([*passages, *passages[::-1]])]
+    found = {(r.doc_id, r.first_doc_id) for r in chunks.repeated_passages(documents(spark, texts)).collect()}
+    assert found == {(i, min(i, 399 - i)) for i in range(400)}
+    repeated = spark.createDataFrame([(1, text(80))] * 2 + [(None, passages[0])] * 2, "doc_id long, text string")
+    assert chunks.repeated_passages(repeated).count() == chunks.repeated_passages(repeated.limit(0)).count() == 0
+
+
 def test_the_first_copy_of_each_part_is_kept(spark):
     rng = np.random.default_rng(6)
     text = lambda n: " ".join("".join(rng.choice(list("abcdefgh"), 6)) for _ in range(n))
