@@ -111,3 +111,16 @@ def test_tuning_covers_the_grid_and_marks_one_best(spark):
     assert top > 0.8 and [(p["reg_param"], p["elastic_net_param"], p["threshold"]) for p in points if p["best"]] == [first]
     folds = {r.pos: r.fold for r in cells.withColumn("fold", fold_of(1, 3)).collect()}
     assert folds == {i: int(hashlib.md5(f"1:h:{i}".encode()).hexdigest()[:8], 16) % 3 for i in range(600)}
+
+
+def test_tuning_shares_its_passes_between_fits(spark):
+    rng = random.Random(4)
+    rows = [("h", i, x + rng.gauss(0, 0.5), x) for i, x in enumerate(rng.gauss(3, 1) for _ in range(400))]
+    cells = spark.createDataFrame(rows, "huc string, pos long, label_source double, x double").coalesce(1)
+    context = spark.sparkContext
+    context.setJobGroup("tuning", "tuning")
+    try:
+        models.tune_depth(cells, ["x"], 3)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("tuning")) < 60  # 21 fits
