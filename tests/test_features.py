@@ -118,3 +118,11 @@ def test_utc_calendar_parts_ignore_the_session_zone(spark):
         assert r.d == dt.date(2024, 12, 31) and r.y == 2024 and r.e == dt.date(1969, 12, 31)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_crossed_features_are_complete_where_no_product_is_undefined(spark):
+    inf = float("inf")
+    df = spark.createDataFrame([(1.0, 2.0), (inf, 0.0), (0.0, -inf), (inf, inf), (0.0, 0.0), (3e38, 3e38)], "a float, b float")
+    products = feat.interaction_columns(["a", "b"]) | feat.square_columns(["a", "b"])
+    both = df.withColumns(products)
+    assert [r[0] for r in both.select(feat.is_complete(both) == feat.crossed_complete(["a", "b"])).collect()] == [True] * 6
