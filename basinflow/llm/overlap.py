@@ -6,13 +6,13 @@ are put aside.  Only those short lists are built and merged; the shuffle does
 the merging.  The long lists are never built: a candidate is looked up in them
 by binary search in its own sorted shingles.
 
-Every list is searched with hubs: one member of each list is its hub, a set is
-compared with the few hubs that it meets most often, and what links is joined.
-A linked set and its hub form a crowd.  Since one minus the Jaccard share is a
-metric, two crowds whose hubs lie far enough apart cannot hold a link, so whole
-crowds are compared by their hubs first, and members only where that leaves a
-link possible.  A group of near copies therefore costs about as many comparisons
-as it has members, and no link between two groups is lost.
+Where few sets share a list, they are compared with each other.  Many sets in one
+list are mostly copies of one text and would make as many comparisons as there are
+pairs, so each of them is compared with one other set only, its hub.  Two sets that do not
+both link with the hub can only link with each other if they differ from it in the
+same way.  So what each set has beyond the hub, or lacks, makes new lists, which
+are searched like the first ones.  A group of near copies therefore costs about as
+many comparisons as it has members, and no link is lost.
 
 Most comparisons need no shingles: each set has a short bitmap of the parity of
 its hashes, and the bits in which two bitmaps differ are a lower bound for the
@@ -21,11 +21,14 @@ shingles in which the sets differ.  Only pairs that pass it are compared in full
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -37,9 +40,10 @@ WORDS = 5  # words in a shingle
 SHARE = (80, 100)  # least intersection over union, as a fraction
 BUCKETS = 2**22  # counters that estimate how often a shingle occurs
 BLOCKS = 64  # parts in which the counters are added up
-HUB_ROUNDS = 2
-HUBS = 3  # hubs that a set is compared with in one round
-REACH = 1 - SHARE[0] / SHARE[1] + 1e-9  # largest distance of a link
+LONG = 16  # a list that more sets than this share is searched with hubs
+HUB_ROUNDS = 3
+BAND = 1.3  # hubs are chosen among sets of similar size; sets that link differ by a smaller factor
+CHUNK = 2**18  # shingles that are counted at once
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -84,18 +88,24 @@ def _needed(n: Column, m: Column) -> Column:
 def _summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Set id and size of each document, and at the end how often shingles fell into each bucket."""
     counts, held, size = np.zeros(BUCKETS, np.uint32), [], 0
+
+    def count() -> None:
+        buckets, times = np.unique(np.concatenate(held), return_counts=True)
+        counts[buckets] += times.astype(np.uint32)
+
     for batch in small(batches):
         sets = [shingles(t) for t in batch["text"]]
         yield pd.DataFrame({"doc_id": batch["doc_id"], "set_id": list(map(_set_id, sets)), "n": list(map(len, sets)), "block": -1, "counts": None})
         for found in sets:
             held.append((found % np.uint64(BUCKETS)).astype(np.int32))
             size += len(found)
-            if size > BUCKETS:
-                counts += np.bincount(np.concatenate(held), minlength=BUCKETS).astype(np.uint32)
+            if size > CHUNK:
+                count()
                 held, size = [], 0
     if held:
-        counts += np.bincount(np.concatenate(held), minlength=BUCKETS).astype(np.uint32)
-        parts = [zlib.compress(c.tobytes(), 1) for c in np.split(np.minimum(counts, 65535).astype(np.uint16), BLOCKS)]
+        count()
+    if counts.any():
+        parts = [zlib.compress(np.minimum(c, 65535).astype(np.uint16).tobytes(), 1) for c in np.split(counts, BLOCKS)]
         yield pd.DataFrame({"doc_id": None, "set_id": 0, "n": 0, "block": range(BLOCKS), "counts": parts})
 
 
@@ -116,9 +126,18 @@ def _bucket_counts(summary: DataFrame) -> np.ndarray:
     return total.ravel()
 
 
-def _short_lists(documents: DataFrame, counts: np.ndarray) -> DataFrame:
-    """Per set its rarest shingles: all but so many that no partner can do with the others alone."""
-    shared = documents.sparkSession.sparkContext.broadcast(counts)
+def _rarest(found: np.ndarray, n: int, counts: np.ndarray) -> np.ndarray:
+    """The rarest of the shingles ``found`` in a set of n: all but so many that no partner can do with the others alone."""
+    short = n - -(-n * SHARE[0] // SHARE[1]) + 1
+    if short >= len(found):
+        return found
+    order = counts[(found % np.uint64(BUCKETS)).astype(np.int64)].astype(np.uint64) << np.uint64(40) | found >> np.uint64(24)
+    # Shingles that tie with the last one belong to every such list.
+    return found[order <= np.partition(order, short - 1)[short - 1]]
+
+
+def _short_lists(documents: DataFrame, shared: Broadcast) -> DataFrame:
+    """Each set with its rarest shingles; ``shared`` holds how often shingles occur."""
 
     def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts, seen = shared.value, set()
@@ -130,12 +149,7 @@ def _short_lists(documents: DataFrame, counts: np.ndarray) -> DataFrame:
                 if n and set_id not in seen:
                     seen = seen if len(seen) < 500_000 else set()
                     seen.add(set_id)
-                    short = n - -(-n * SHARE[0] // SHARE[1]) + 1
-                    order = counts[(found % np.uint64(BUCKETS)).astype(np.int64)].astype(np.uint64) << np.uint64(40) | found >> np.uint64(24)
-                    chosen = np.argpartition(order, short - 1)[:short] if short < n else slice(None)
-                    if short < n:  # shingles that tie with the last one belong to every such list
-                        chosen = order <= order[chosen].max()
-                    rows.append((set_id, n, parity(found), found[chosen].view(np.int64)))
+                    rows.append((set_id, n, parity(found), _rarest(found, n, counts).view(np.int64)))
             yield pd.DataFrame(rows, columns=["set_id", "n", "bits", "shingles"])
 
     return documents.select("text").mapInPandas(rarest, "set_id long, n int, bits binary, shingles array<long>")
@@ -177,87 +191,115 @@ def connect(links: DataFrame) -> DataFrame:
     )
 
 
-def _apart(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The pairs (a, b) with ``apart``, the least distance that their bitmaps allow."""
+def _close(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs (a, b) that can link as far as their bitmaps tell."""
 
     def bound(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             differ = np.fromiter(map(least_difference, batch["x"], batch["y"]), np.int64, len(batch))
-            yield batch[["a", "b"]].assign(apart=2 * differ / (batch["n"] + batch["m"] + differ))
+            yield batch.loc[differ * sum(SHARE) <= (batch["n"] + batch["m"]) * (SHARE[1] - SHARE[0]), ["a", "b"]]
 
     x = nodes.select(F.col("set_id").alias("a"), "n", F.col("bits").alias("x"))
     y = nodes.select(F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("bits").alias("y"))
-    return pairs.select("a", "b").join(x, "a").join(y, "b").mapInPandas(bound, "a long, b long, apart double")
-
+    return pairs.select("a", "b").join(x, "a").join(y, "b").mapInPandas(bound, "a long, b long")
 
-def _links(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, folder: str) -> DataFrame:
-    """The pairs (a, b) that link, with their distance; pairs that pass the bitmaps are compared in full.
 
-    Tables of this step are written to ``folder``.
-    """
-    spark = documents.sparkSession
+def _with_sets(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, folder: str) -> DataFrame:
+    """The pairs (a, b) with all shingles of both, x and y; ``pairs`` is a stored table, and sets are written to ``folder``."""
 
     def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in small(batches, 100):
             yield pd.DataFrame({"set_id": batch["set_id"], "found": [shingles(t).tobytes() for t in batch["text"]]})
 
-    def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for a, b, x, y in zip(batch["a"], batch["b"], batch["x"], batch["y"]):
-                x, y = sorted((np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)), key=len)
-                common = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
-                either = len(x) + len(y) - common
-                if common * SHARE[1] >= SHARE[0] * either:
-                    rows.append((a, b, 1 - common / either))
-            yield pd.DataFrame(rows, columns=["a", "b", "distance"])
-
-    _apart(pairs, nodes).where(F.col("apart") <= REACH).write.parquet(f"{folder}/close")
-    close = spark.read.parquet(f"{folder}/close")
-    needed = close.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(nodes.select("set_id", "doc_id"), "set_id")
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(nodes.select("set_id", "doc_id"), "set_id")
     texts = documents.join(small_side(needed), "doc_id").select("set_id", "text")
     texts.mapInPandas(full_sets, "set_id long, found binary").write.parquet(f"{folder}/sets")
-    sets = spark.read.parquet(f"{folder}/sets")
-    with_x = close.join(sets.select(F.col("set_id").alias("a"), F.col("found").alias("x")), "a")
-    with_y = with_x.join(sets.select(F.col("set_id").alias("b"), F.col("found").alias("y")), "b")
-    with_y.select("a", "b", "x", "y").mapInPandas(probe, "a long, b long, distance double").write.parquet(f"{folder}/links")
-    return spark.read.parquet(f"{folder}/links")
+    sets = documents.sparkSession.read.parquet(f"{folder}/sets")
+    with_x = pairs.join(sets.select(F.col("set_id").alias("a"), F.col("found").alias("x")), "a")
+    return with_x.join(sets.select(F.col("set_id").alias("b"), F.col("found").alias("y")), "b").select("a", "b", "x", "y")
 
 
-def _hub_pairs(entries: DataFrame, step: int) -> DataFrame:
-    """Each set b with the hubs a of other groups that it meets most often.
+def _linked(n: int, m: int, common: int) -> bool:
+    return common * SHARE[1] >= SHARE[0] * (n + m - common)
 
-    The first hubs are the sets with the most shared shingles, which is what the
-    original of a group of edited copies has; later ones are any other members.
-    """
-    order = F.struct("shared", "set_id") if step == 0 else F.struct(F.xxhash64("set_id", F.lit(step)))
-    hubs = entries.groupBy("shingle").agg(
-        F.max_by(F.struct("set_id", "n", "component"), order).alias("hub"), F.min("component").alias("low"), F.max("component").alias("high")
-    )
-    hubs = hubs.where("low < high").select("shingle", F.col("hub.set_id").alias("a"), F.col("hub.n").alias("m"), F.col("hub.component").alias("other"))
+
+def _probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The pairs that link, by all their shingles."""
+    for batch in batches:
+        keep = []
+        for x, y in zip(batch["x"], batch["y"]):
+            x, y = sorted((np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)), key=len)
+            common = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
+            keep.append(_linked(len(x), len(y), common))
+        yield batch.loc[keep, ["a", "b"]]
+
+
+def _list_pairs(entries: DataFrame) -> DataFrame:
+    """Pairs (a, b) of sets that share a list and can link by their sizes, but for two that both link with the hub of the list."""
+    x = entries.select("list", F.col("set_id").alias("a"), "n", F.col("outside").alias("x_outside"))
+    y = entries.select("list", F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("outside").alias("y_outside"))
     n, m = F.col("n"), F.col("m")
-    meetings = entries.join(hubs, "shingle").where("component <> other").where(F.least(n, m) >= _needed(n, m))
-    often = Window.partitionBy("b").orderBy(F.desc("count"), "a")
-    counted = meetings.groupBy("a", F.col("set_id").alias("b")).count()
-    return counted.withColumn("place", F.row_number().over(often)).where(F.col("place") <= HUBS).select("a", "b")
+    return x.join(y, "list").where("a < b and (x_outside or y_outside)").where(F.least(n, m) >= _needed(n, m)).select("a", "b")
 
 
-def _crowd_pairs(entries: DataFrame) -> DataFrame:
-    """Pairs of hubs (a, b) of different groups whose crowds share a list, and how far members lie from both hubs together."""
-    crowds = entries.groupBy("shingle", "component", "hub").agg(F.min("n").alias("low"), F.max("n").alias("high"), F.max("off").alias("off"))
-    left, right = crowds.alias("l"), crowds.alias("r")
-    sizes = [F.col(f"{x}.high") * SHARE[1] >= F.col(f"{y}.low") * SHARE[0] for x, y in ("lr", "rl")]
-    met = left.join(right, "shingle").where("l.component < r.component").where(sizes[0] & sizes[1])
-    return met.groupBy(F.col("l.hub").alias("a"), F.col("r.hub").alias("b")).agg(F.max(F.col("l.off") + F.col("r.off")).alias("off"))
+def _hub_pairs(entries: DataFrame) -> DataFrame:
+    """Each set a of long lists with its hubs b; all sets of similar size in a list have one in common.
 
+    A list elects the set that is in most long lists, as the original of a group of edited copies is.  An elected
+    set gives way to the one that most of its own lists elect, so that nearly all lists of a group have the same hub.
+    """
+    band = F.floor(F.log("n") / math.log(BAND))
+    sized = entries.join(entries.groupBy("set_id").count(), "set_id").select("list", "set_id", "count", band.alias("band"))
+    # An elected set may be two bands away, so that sets on both sides of a limit elect the same one.
+    around = sized.withColumn("band", F.explode(F.sequence(F.col("band") - 2, F.col("band") + 3)))
+    elected = around.groupBy("list", "band").agg(F.max_by("set_id", F.struct("count", "set_id")).alias("elected"))
+    searched = sized.withColumn("band", F.explode(F.array("band", F.col("band") + 1)))
+    votes = searched.join(elected, ["list", "band"]).groupBy("set_id", "elected").count()
+    hubs = votes.groupBy(F.col("set_id").alias("elected")).agg(F.max_by("elected", F.struct("count", "elected")).alias("b"))
+    return votes.join(hubs, "elected").where("set_id <> b").select(F.col("set_id").alias("a"), "b").distinct()
+
+
+def _differences(pairs: DataFrame, shared: Broadcast) -> DataFrame:
+    """How each set a differs from its hub b, as entries of new lists, and a row of kind ``link`` if it links with it.
+
+    Take two sets of which one does not link with the hub.  If they link with each other, they
+
+    - share a shingle that the hub has not, among the rarest ones of both (kind ``extra``), or
+    - lack the same shingles of the hub.  Then the one that does not link with it lacks (kind ``lacking``) at least
+      one of the few shingles that are listed for the other (kind ``missed``).  Which ones are listed is free, so
+      these are the most frequent, which the fewest copies lack.
+    """
 
-def _member_pairs(crowds: DataFrame, places: DataFrame) -> DataFrame:
-    """Pairs (a, b) of members of two crowds that can link, given how far their hubs are apart."""
-    members = places.select("hub", "set_id", "n", "off")
-    x, y = members.toDF("a", "x", "n", "x_off"), members.toDF("b", "y", "m", "y_off")
-    n, m = F.col("n"), F.col("m")
-    possible = (F.least(n, m) >= _needed(n, m)) & (F.col("apart") - F.col("x_off") - F.col("y_off") <= REACH)
-    return crowds.join(x, "a").join(y, "b").where(possible).select(F.col("x").alias("a"), F.col("y").alias("b"))
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = shared.value
+        for batch in small(batches, 100):
+            rows, values = [], []
+            for a, b, x, y in zip(batch["a"], batch["b"], batch["x"], batch["y"]):
+                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+                extra, lacking = np.setdiff1d(x, y, True), np.setdiff1d(y, x, True)
+                n, more, less = len(x), len(extra), len(lacking)
+                outside = not _linked(n, len(y), n - more)
+                found = {"extra": _rarest(extra, n, counts)} if outside else {"link": np.zeros(1, np.uint64), "extra": _rarest(extra, n, counts)}
+                if more * SHARE[1] <= n * (SHARE[1] - SHARE[0]):  # else a partner has to share some of the extra ones
+                    listed = max(0, less - (more * SHARE[0] + less * SHARE[1]) // sum(SHARE))
+                    often = np.argsort(counts[(lacking % np.uint64(BUCKETS)).astype(np.int64)], kind="stable")[less - listed :]
+                    found |= {"missed": lacking[often], "lacking": lacking} if outside else {"missed": lacking[often]}
+                rows += [(kind, b, a, n, more, less, outside, len(part)) for kind, part in found.items()]
+                values += found.values()
+            if rows:
+                table = pd.DataFrame(rows, columns=["kind", "hub", "set_id", "n", "more", "less", "outside", "size"])
+                yield table.loc[table.index.repeat(table.pop("size"))].assign(shingle=np.concatenate(values).view(np.int64))
+
+    return pairs.mapInPandas(compare, "kind string, hub long, set_id long, n int, more int, less int, outside boolean, shingle long")
+
+
+def _lacking_pairs(differences: DataFrame) -> DataFrame:
+    """Pairs (a, b) of sets that lack the same shingle of their hub and can link without sharing any that it has not."""
+    x = differences.where("kind = 'lacking'").select("hub", "shingle", F.col("set_id").alias("a"), "n", "more", "less")
+    y = differences.where("kind = 'missed'").select("hub", "shingle", F.col("set_id").alias("b"), *[F.col(c).alias(f"{c}_b") for c in ("n", "more", "less")])
+    apart = F.col("more") + F.col("more_b") + F.abs(F.col("less") - F.col("less_b"))
+    possible = apart * sum(SHARE) <= (F.col("n") + F.col("n_b")) * (SHARE[1] - SHARE[0])
+    return x.join(y, ["hub", "shingle"]).where("a <> b").where(possible).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
 def link_documents(documents: DataFrame) -> DataFrame:
@@ -284,34 +326,38 @@ def link_documents(documents: DataFrame) -> DataFrame:
     ids = summary.where("block < 0").select("doc_id", "set_id", "n")
     firsts = ids.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
 
-    lists = stored(_short_lists(documents, _bucket_counts(summary)), "lists")
+    counts = spark.sparkContext.broadcast(_bucket_counts(summary))
+    lists = stored(_short_lists(documents, counts), "lists")
     entries = stored(_shared_entries(lists), "entries")
     shared = entries.groupBy("set_id").agg(F.count("*").alias("shared"))
     met = lists.select("set_id", "n", "bits").join(small_side(shared), "set_id").groupBy("set_id").agg(*[F.first(c).alias(c) for c in ("n", "shared", "bits")])
     nodes = stored(met.join(firsts, "set_id"), "nodes")
 
-    def placed(links: DataFrame | None) -> DataFrame:
-        """Each set with its group, its nearest hub and its distance from it."""
-        places = nodes.select("set_id", "n", "shared")
-        if links is None:
-            return places.withColumns({"component": F.col("set_id"), "hub": F.col("set_id"), "off": F.lit(0.0)})
-        hubs = links.groupBy(F.col("b").alias("set_id")).agg(F.min_by("a", F.struct("distance", "a")).alias("hub"), F.min("distance").alias("off"))
-        places = places.join(connect(links).withColumnRenamed("node", "set_id"), "set_id", "left").join(hubs, "set_id", "left")
-        return places.withColumns({"component": F.coalesce("component", "set_id"), "hub": F.coalesce("hub", "set_id"), "off": F.coalesce("off", F.lit(0.0))})
-
-    links, places = None, placed(None)
+    entries = entries.join(nodes.select("set_id", "n"), "set_id").select(F.col("shingle").alias("list"), "set_id", "n", F.lit(True).alias("outside"))
+    # Tables are stored in each round, so that plans stay small.
+    pairs, links, compared = [], [], None
     for step in range(HUB_ROUNDS):
-        pairs = _hub_pairs(entries.join(places, "set_id"), step)
-        found = _links(pairs, nodes, documents, f"{folder}/hubs{step}")
-        links = found if links is None else links.union(found)
-        places = stored(placed(links), f"places{step}")
-
-    crowds = stored(_crowd_pairs(entries.join(places, "set_id")), "crowds")
-    near = _apart(crowds, nodes).join(crowds, ["a", "b"]).where(F.col("apart") - F.col("off") <= REACH)
-    found = _links(_member_pairs(near.select("a", "b", "apart"), places), nodes, documents, f"{folder}/members")
-
-    groups = places.select(F.col("set_id").alias("a"), F.col("component").alias("b"))
-    components = connect(groups.union(found.select("a", "b"))).withColumnRenamed("node", "set_id")
+        sizes = entries.groupBy("list").agg(F.count("*").alias("size"), F.max("outside").alias("open"))
+        long = small_side(stored(sizes.where(F.col("size") > LONG), f"long{step}"))
+        pairs.append(stored(_list_pairs(entries.join(long, "list", "left_anti")).distinct(), f"pairs{step}"))
+        searched = stored(entries.join(long.where("open"), "list").select(entries.columns), f"searched{step}")
+        hubs = stored(_hub_pairs(searched), f"hubs{step}")
+        if compared:  # sets that were all compared with a hub before need no second search
+            fresh = hubs.join(compared, ["a", "b"], "left_anti").select("b").distinct()
+            hubs = stored(hubs.join(fresh, "b", "left_semi").select("a", "b"), f"fresh{step}")
+        if hubs.isEmpty():
+            break
+        compared = compared.union(hubs) if compared else hubs
+        differences = stored(_differences(_with_sets(hubs, nodes, documents, f"{folder}/round{step}"), counts), f"differences{step}")
+        links.append(differences.where("kind = 'link'").select(F.col("set_id").alias("a"), F.col("hub").alias("b")))
+        pairs.append(stored(_lacking_pairs(differences).distinct(), f"lacking{step}"))
+        entries = differences.where("kind = 'extra'").select(F.xxhash64("hub", "shingle").alias("list"), "set_id", "n", "outside")
+    else:
+        pairs.append(stored(_list_pairs(entries).distinct(), "pairs"))
+
+    close = stored(_close(reduce(DataFrame.union, pairs).distinct(), nodes), "close")
+    links.append(stored(_with_sets(close, nodes, documents, folder).mapInPandas(_probe, "a long, b long"), "links"))
+    components = connect(reduce(DataFrame.union, links)).withColumnRenamed("node", "set_id")
     component = F.coalesce("component", "set_id").alias("component")
     linked = firsts.join(components, "set_id", "left").select("set_id", "doc_id", component)
     least = linked.groupBy("component").agg(F.min("doc_id").alias("component_id"))

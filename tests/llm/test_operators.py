@@ -96,6 +96,28 @@ def test_near_copies_without_a_common_original_are_linked(spark):
     assert got == dict(enumerate(brute_groups(texts)))
 
 
+def test_copies_just_outside_the_share_are_not_compared_with_the_whole_group(spark, monkeypatch):
+    """Copies of one text, cut, shortened, lengthened or reworded a little or too much to link, and copies of such copies."""
+    rng = np.random.default_rng(6)
+
+    def edited(words, edits):
+        for _ in range(edits):
+            at, kind = int(rng.integers(0, len(words))), rng.integers(0, 4)
+            new = [[], [f"new{rng.integers(0, 400)}"], [f"new{rng.integers(0, 400)}", words[at]], words[at : at + 1]][kind]
+            words = words[:at] + new + words[at + 1 :]
+        return words[: len(words) - int(rng.integers(0, 12))] if rng.integers(0, 3) == 0 else words
+
+    base = WORDS[:150]
+    near, far = [edited(base, int(n)) for n in rng.integers(1, 5, 150)], [edited(base, int(n)) for n in rng.integers(5, 12, 150)]
+    cut = [base[i : i + int(n)] for i, n in enumerate(rng.integers(90, 125, 25))]
+    texts = [" ".join(t) for t in [*far, base, *near, *cut, *[edited(t, 3) for t in far[:60]]]]
+    compared, close = [], overlap._close
+    monkeypatch.setattr(overlap, "_close", lambda pairs, nodes: compared.append(pairs.count()) or close(pairs, nodes))
+    got = {r.doc_id: r.component_id for r in overlap.link_documents(documents(spark, texts)).collect()}
+    assert got == dict(enumerate(brute_groups(texts)))
+    assert sum(compared) < 10 * len(texts)  # there are some 75,000 pairs
+
+
 def test_bitmaps_never_overstate_how_sets_differ():
     rng = np.random.default_rng(5)
     for n, m, common in ((1, 1, 0), (5, 5, 5), (30, 33, 28), (500, 520, 480), (3000, 900, 100), (5000, 5000, 0)):
