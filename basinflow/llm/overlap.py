@@ -242,17 +242,17 @@ def _list_pairs(entries: DataFrame) -> DataFrame:
     return x.join(y, "list").where("a < b and (x_outside or y_outside)").where(F.least(n, m) >= _needed(n, m)).select("a", "b")
 
 
-def _hub_pairs(entries: DataFrame, nodes: DataFrame) -> DataFrame:
+def _hub_pairs(entries: DataFrame, ranks: DataFrame) -> DataFrame:
     """Each set a of long lists with its hubs b; all sets of similar size in a list have one in common.
 
-    A list elects the set with the most shared shingles, as the original of a group of edited copies is.  An elected
+    A list elects the set that was in most long lists at first, as the original of a group of edited copies is.  An elected
     set gives way to the one that most of its own lists elect, so that nearly all lists of a group have the same hub.
     """
     band = F.floor(F.log("n") / math.log(BAND))
-    sized = entries.join(nodes.select("set_id", "shared"), "set_id").select("list", "set_id", "shared", band.alias("band"))
+    sized = entries.join(ranks, "set_id").select("list", "set_id", "count", band.alias("band"))
     # An elected set may be two bands away, so that sets on both sides of a limit elect the same one.
     around = sized.withColumn("band", F.explode(F.sequence(F.col("band") - 2, F.col("band") + 3)))
-    elected = around.groupBy("list", "band").agg(F.max_by("set_id", F.struct("shared", "set_id")).alias("elected"))
+    elected = around.groupBy("list", "band").agg(F.max_by("set_id", F.struct("count", "set_id")).alias("elected"))
     searched = sized.withColumn("band", F.explode(F.array("band", F.col("band") + 1)))
     votes = searched.join(elected, ["list", "band"]).groupBy("set_id", "elected").count()
     hubs = votes.groupBy(F.col("set_id").alias("elected")).agg(F.max_by("elected", F.struct("count", "elected")).alias("b"))
@@ -341,7 +341,8 @@ def link_documents(documents: DataFrame) -> DataFrame:
         long = small_side(stored(sizes.where(F.col("size") > LONG), f"long{step}"))
         pairs.append(stored(_list_pairs(entries.join(long, "list", "left_anti")).distinct(), f"pairs{step}"))
         searched = stored(entries.join(long.where("open"), "list").select(entries.columns), f"searched{step}")
-        hubs = stored(_hub_pairs(searched, nodes), f"hubs{step}")
+        ranks = ranks if compared else searched.groupBy("set_id").count()
+        hubs = stored(_hub_pairs(searched, ranks), f"hubs{step}")
         if compared:  # sets that were all compared with a hub before need no second search
             fresh = hubs.join(compared, ["a", "b"], "left_anti").select("b").distinct()
             hubs = stored(hubs.join(fresh, "b", "left_semi").select("a", "b"), f"fresh{step}")
